@@ -21,8 +21,12 @@ from roomrates.operators.sizing import broadcast_if_small
 STANDARD_CURRENCIES = ("USD", "EUR", "GBP", "AED", "CHF", "JPY")
 # Only this exact direction text sorts descending.
 DESCENDING = "desc"
-# Upper bound on distinct (sort key, direction) pairs taken from saved views.
-MAX_VIEW_ORDERINGS = 10_000
+# Upper bounds on the distinct currency codes of the view and on the distinct orderings the
+# saved views ask for; both are small control sets read on the driver.
+MAX_CURRENCY_CODES = 10_000
+MAX_VIEW_ORDERINGS = 1_000
+# Bound on the (view, ordering, page range) rows broadcast to the ranked view.
+MAX_VIEWS = 100_000
 
 
 def multi_currency_products(listing: DataFrame) -> DataFrame:
@@ -90,20 +94,31 @@ def currency_coverage(products: DataFrame) -> DataFrame:
     )
 
 
-def _view_orderings(views: DataFrame) -> list[tuple[str | None, bool]]:
-    """Distinct (sort key, descending) pairs of the saved views; a small control table."""
-    pairs = (
-        views.select(
-            F.col("sort_by"),
-            F.coalesce(F.col("sort_direction") == F.lit(DESCENDING), F.lit(False)).alias("desc"),
-        )
-        .distinct()
-        .limit(MAX_VIEW_ORDERINGS + 1)
-        .collect()
-    )
+def _known_codes(products: DataFrame) -> list[str]:
+    codes = products.select(F.explode(F.map_keys("prices")).alias("c")).distinct().limit(MAX_CURRENCY_CODES + 1)
+    found = [r["c"] for r in codes.collect()]
+    if len(found) > MAX_CURRENCY_CODES:
+        raise ValueError(f"more than {MAX_CURRENCY_CODES} distinct currency codes")
+    return found
+
+
+def _view_ordering(views: DataFrame, known: list[str]) -> DataFrame:
+    """Each view's effective ordering: its sort key when some room holds it, with the direction.
+
+    A key no room holds orders every room by id, whatever the direction, so all such views
+    share one ordering (NULL key, ascending).
+    """
+    holds = F.col("sort_by").isin(known) if known else F.lit(False)
+    key = F.when(holds, F.col("sort_by"))
+    desc = F.when(holds, F.coalesce(F.col("sort_direction") == F.lit(DESCENDING), F.lit(False))).otherwise(False)
+    return views.select("*", key.alias("_key"), desc.alias("_desc"))
+
+
+def _orderings(keyed_views: DataFrame) -> list[tuple[str | None, bool]]:
+    pairs = keyed_views.select("_key", "_desc").distinct().limit(MAX_VIEW_ORDERINGS + 1).collect()
     if len(pairs) > MAX_VIEW_ORDERINGS:
         raise ValueError(f"more than {MAX_VIEW_ORDERINGS} distinct view orderings")
-    return sorted(((r["sort_by"], bool(r["desc"])) for r in pairs), key=lambda p: (p[0] is None, p[0] or "", p[1]))
+    return sorted(((r["_key"], bool(r["_desc"])) for r in pairs), key=lambda p: (p[0] is None, p[0] or "", p[1]))
 
 
 def multi_currency_pages(products: DataFrame, views: DataFrame) -> DataFrame:
@@ -113,7 +128,8 @@ def multi_currency_pages(products: DataFrame, views: DataFrame) -> DataFrame:
     the rest; ties and the tail go by product_id. Positions are 0-based. A negative page or
     size, size 0 or a page past the end yields no rows.
     """
-    orderings = _view_orderings(views)
+    keyed_views = _view_ordering(views, _known_codes(products))
+    orderings = _orderings(keyed_views)
     if not orderings:
         return products.limit(0).select(
             F.lit(None).cast("long").alias("view_id"), F.lit(None).cast("long").alias("position"), *products.columns
@@ -143,23 +159,24 @@ def multi_currency_pages(products: DataFrame, views: DataFrame) -> DataFrame:
     ranked = positioned.join(F.broadcast(starts), "ordering").select(
         "ordering", (F.col("_global") - F.col("_start")).alias("position"), *products.columns
     )
-    view_keys = views.select(
-        "view_id",
-        F.col("sort_by"),
-        F.coalesce(F.col("sort_direction") == F.lit(DESCENDING), F.lit(False)).alias("desc"),
-        (F.col("page").cast("long") * F.col("size").cast("long")).alias("_first"),
-        F.col("size").cast("long").alias("_size"),
-        F.col("page"),
-    ).where((F.col("page") >= 0) & (F.col("size") > 0))
     ordering_ids = products.sparkSession.createDataFrame(
-        [(i, key, desc) for i, (key, desc) in enumerate(orderings)], "ordering int, sort_by string, desc boolean"
+        [(i, key, desc) for i, (key, desc) in enumerate(orderings)], "ordering int, _okey string, _odesc boolean"
+    )
+    view_keys = (
+        keyed_views.where((F.col("page") >= 0) & (F.col("size") > 0))
+        .join(
+            F.broadcast(ordering_ids),
+            keyed_views["_key"].eqNullSafe(ordering_ids["_okey"]) & (keyed_views["_desc"] == ordering_ids["_odesc"]),
+        )
+        .select(
+            "view_id",
+            "ordering",
+            (F.col("page").cast("long") * F.col("size").cast("long")).alias("_first"),
+            F.col("size").cast("long").alias("_size"),
+        )
     )
-    view_keys = view_keys.join(
-        F.broadcast(ordering_ids),
-        view_keys["sort_by"].eqNullSafe(ordering_ids["sort_by"]) & (view_keys["desc"] == ordering_ids["desc"]),
-    ).select("view_id", "ordering", "_first", "_size")
     pages = ranked.join(
-        broadcast_if_small(view_keys),
+        broadcast_if_small(view_keys, MAX_VIEWS),
         (ranked["ordering"] == view_keys["ordering"])
         & (ranked["position"] >= view_keys["_first"])
         & (ranked["position"] < view_keys["_first"] + view_keys["_size"]),

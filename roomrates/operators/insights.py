@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roomrates.functions.rates import rate_3dp
+from roomrates.functions.rates import demand_label, price_multiplier, rate_3dp
 from roomrates.operators.ordering import top_n
 
 TOP = 20
@@ -153,3 +153,36 @@ def approx_top_booked_rooms(bookings: DataFrame, share: float = 0.01) -> DataFra
     return counts.where(F.col("approx_bookings") >= F.lit(threshold)).select(
         "product_id", F.col("approx_bookings").cast("long").alias("approx_bookings")
     )
+
+
+def cluster_price_review(clustered: DataFrame, prices: DataFrame, metrics: DataFrame) -> DataFrame:
+    """Per cluster and currency: priced rows, mean current and recommended price, label, multiplier.
+
+    Joins each room-night row to its cleaned prices (repeats multiply) and prices it by its
+    cluster's booking rate, so a pricing team can review the effect of the ladders cluster by
+    cluster without adding across currencies.
+    """
+    rooms = clustered.where(F.col("id").isNotNull()).select("id", "cluster_key")
+    priced = prices.where(F.col("currency").isNotNull() & F.col("product_id").isNotNull())
+    joined = rooms.join(priced, rooms["id"] == priced["product_id"], "inner")
+    agg = joined.groupBy("cluster_key", "currency").agg(
+        F.count(F.lit(1)).alias("price_rows"),
+        F.sum("price").alias("_sum"),
+    )
+    rates = metrics.select("cluster_key", "booking_rate")
+    with_rates = agg.join(rates, "cluster_key", "left")
+    multiplier = price_multiplier(F.col("booking_rate"))
+    return with_rates.select(
+        "cluster_key",
+        "currency",
+        "price_rows",
+        "booking_rate",
+        demand_label(F.col("booking_rate")).alias("pricing_recommendation"),
+        multiplier.alias("price_multiplier"),
+        (F.col("_sum").cast("double") / F.col("price_rows").cast("double")).alias("avg_current_price"),
+        (F.col("_sum") * multiplier).cast("decimal(38,4)").cast("double").alias("_rec_sum"),
+    ).select(
+        "cluster_key", "currency", "price_rows", "booking_rate", "pricing_recommendation", "price_multiplier",
+        "avg_current_price",
+        (F.col("_rec_sum") / F.col("price_rows").cast("double")).alias("avg_recommended_price"),
+    )

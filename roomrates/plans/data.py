@@ -18,6 +18,10 @@ from roomrates.operators.ordering import reliable_checkpoint
 from roomrates.operators.sizing import broadcast_if_small
 from roomrates.sources.tables import read_raw_parquet, read_request_table
 
+# Clusters are bounded by the attribute domains (months x types x beds x grades x pool flags);
+# up to this many rows the cluster rates are broadcast into the listing.
+MAX_BROADCAST_CLUSTERS = 250_000
+
 
 class RoomData:
     """Typed room tables and derived demand tables for one folder of raw extracts."""
@@ -70,7 +74,7 @@ class RoomData:
     def cluster_rates(self) -> DataFrame:
         """Booking rate per cluster, materialised and broadcast when its size allows."""
         rates = reliable_checkpoint(self.metrics.select("cluster_key", "booking_rate"))
-        return broadcast_if_small(rates)
+        return broadcast_if_small(rates, MAX_BROADCAST_CLUSTERS)
 
     @cached_property
     def listing(self) -> DataFrame:

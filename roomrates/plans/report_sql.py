@@ -462,6 +462,24 @@ WHERE tpr.currency IS NOT NULL
 GROUP BY cp.cluster_key, tpr.currency
 """
 
+CLUSTER_PRICE_REVIEW_SQL = TYPED_TABLES_SQL + f"""
+SELECT cluster_key, currency, price_rows, booking_rate, {_LABEL} AS pricing_recommendation, price_multiplier,
+       avg_current_price,
+       CAST(CAST(price_sum * price_multiplier AS DECIMAL(38,4)) AS DOUBLE) / CAST(price_rows AS DOUBLE) AS avg_recommended_price
+FROM (
+  SELECT a.*, cm.booking_rate,
+         CAST(CASE WHEN coalesce(cm.booking_rate, 0.5) >= 0.8 THEN 1.20 WHEN coalesce(cm.booking_rate, 0.5) >= 0.6 THEN 1.10
+                   WHEN coalesce(cm.booking_rate, 0.5) >= 0.4 THEN 1.05 ELSE 0.95 END AS DECIMAL(3,2)) AS price_multiplier
+  FROM (
+    SELECT cp.cluster_key, tpr.currency, count(*) AS price_rows, sum(tpr.price) AS price_sum,
+           CAST(sum(tpr.price) AS DOUBLE) / CAST(count(*) AS DOUBLE) AS avg_current_price
+    FROM cp JOIN tpr ON tpr.product_id = cp.id
+    WHERE tpr.currency IS NOT NULL
+    GROUP BY cp.cluster_key, tpr.currency
+  ) a LEFT JOIN cm USING (cluster_key)
+)
+"""
+
 REPEATED_CURRENCY_PRICES_SQL = TYPED_TABLES_SQL + """
 SELECT product_id, currency, count(*) AS price_rows, count(DISTINCT price) AS distinct_prices,
        min(price) AS min_price, max(price) AS max_price
@@ -542,6 +560,7 @@ REPORT_SQL: dict[str, str] = {
     "pool_premium": POOL_PREMIUM_SQL,
     "price_spread_by_cluster": PRICE_SPREAD_BY_CLUSTER_SQL,
     "repeated_currency_prices": REPEATED_CURRENCY_PRICES_SQL,
+    "cluster_price_review": CLUSTER_PRICE_REVIEW_SQL,
     "merge_booking_updates": MERGE_BOOKING_UPDATES_SQL,
     "export_csv_extracts": EXPORT_CSV_EXTRACTS_SQL,
     "stream_daily_bookings": STREAM_DAILY_BOOKINGS_SQL,

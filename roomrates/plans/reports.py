@@ -352,6 +352,11 @@ def price_spread_by_cluster(spark: SparkSession, base: str) -> DataFrame:
     return insights.price_spread_by_cluster(d.clustered, d.prices)
 
 
+def cluster_price_review(spark: SparkSession, base: str) -> DataFrame:
+    d = RoomData(spark, base)
+    return insights.cluster_price_review(d.clustered, d.prices, d.metrics)
+
+
 def repeated_currency_prices(spark: SparkSession, base: str) -> DataFrame:
     return insights.repeated_currency_prices(RoomData(spark, base).prices)
 
