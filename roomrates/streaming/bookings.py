@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roomrates.operators import demand, load
+from roomrates.operators.ordering import reliable_checkpoint
 from roomrates.sources.tables import RAW_COLUMNS, raw_schema
 
 RAW_BOOKING_COLUMNS = list(RAW_COLUMNS["bookings"])
@@ -79,19 +80,63 @@ def stream_cluster_metrics(
 ) -> StreamingQuery:
     """Keep ``output`` holding the cluster metrics of every booking seen so far.
 
-    The stream keeps, in its state store, the booking counts of every (room-night id, arrival
-    day) it has seen. Each batch receives all of those absolute counts and recomputes the
-    metrics against the static clustered room-nights, so clusters no booking reached are
-    included and a replayed batch writes the same table again.
+    Every count is kept additively per cluster in the state store, so a batch costs only its
+    new bookings (joined to the static room-night rows) and one small row per cluster:
+
+    * matched pairs and their status counts grow with each booking that meets room-night rows;
+    * booked rows count the room-night rows whose (id, arrival day) has been booked at least
+      once, found by de-duplicating bookings on that key;
+    * instances = room-night rows + matched pairs - booked rows, since a row yields one joined
+      row per matching booking, or one when it has none.
+
+    Each batch rewrites the whole table from absolute totals joined to the static row counts,
+    so clusters no booking reached are present and a replayed batch writes the same rows.
     """
-    typed = load.type_bookings(raw)
-    booked = demand.booked_room_nights(typed)
+    typed = load.type_bookings(raw).where(F.col("product_id").isNotNull() & F.col("arrival_date").isNotNull())
+    rooms = clustered.where(F.col("id").isNotNull() & F.col("arrival_date").isNotNull()).select(
+        F.col("id").alias("_room_id"), F.col("arrival_date").alias("_room_day"), "cluster_key"
+    )
+    status = F.col("confirmation_status")
+
+    def to_rooms(df: DataFrame) -> DataFrame:
+        on = (df["product_id"] == rooms["_room_id"]) & (df["arrival_date"] == rooms["_room_day"])
+        return df.join(rooms, on, "inner")
+
+    pairs = to_rooms(typed).select(
+        "cluster_key",
+        F.lit(1).alias("pairs"),
+        status.isNotNull().cast("int").alias("with_status"),
+        (status == demand.CONFIRMED).cast("int").alias("confirmed"),
+        (status == demand.PENDING).cast("int").alias("pending"),
+        (status == demand.CANCELLED).cast("int").alias("cancelled"),
+        F.lit(0).alias("booked_rows"),
+    )
+    firsts = to_rooms(typed.dropDuplicates(["product_id", "arrival_date"])).select(
+        "cluster_key",
+        *[F.lit(0).alias(c) for c in ("pairs", "with_status", "confirmed", "pending", "cancelled")],
+        F.lit(1).alias("booked_rows"),
+    )
+    counts = pairs.unionByName(firsts).groupBy("cluster_key").agg(
+        *[F.sum(c).alias(c) for c in ("pairs", "with_status", "confirmed", "pending", "cancelled", "booked_rows")]
+    )
+    # One small row per cluster, materialised once rather than recomputed by every batch.
+    room_rows = reliable_checkpoint(clustered.groupBy("cluster_key").agg(F.count("id").alias("room_rows")))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        counts = demand.room_night_demand_from_booked(clustered, batch)
-        demand.metrics_from_counts(counts, ["cluster_key"]).write.mode("overwrite").parquet(output)
+        joined = room_rows.join(batch, "cluster_key", "left")
+        value = {c: F.coalesce(F.col(c), F.lit(0)).cast("long") for c in
+                 ("pairs", "with_status", "confirmed", "pending", "cancelled", "booked_rows")}
+        per_cluster = joined.select(
+            "cluster_key",
+            (F.col("room_rows") + value["pairs"] - value["booked_rows"]).alias("instances"),
+            value["with_status"].alias("with_status"),
+            value["confirmed"].alias("confirmed"),
+            value["pending"].alias("pending"),
+            value["cancelled"].alias("cancelled"),
+        )
+        demand.metrics_from_counts(per_cluster, ["cluster_key"]).write.mode("overwrite").parquet(output)
 
-    writer = booked.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish)
+    writer = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish)
     return _run(writer, trigger_once)
 
 
