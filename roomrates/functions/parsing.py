@@ -16,6 +16,9 @@ INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 
 PRICE_TYPE = "decimal(10,2)"
+# Characters counted as surrounding white space: space, tab, line feed, carriage return, form
+# feed and vertical tab.
+WHITE_SPACE = " \t\n\r\f\u000b"
 
 
 def _col(c: str | Column) -> Column:
@@ -24,13 +27,17 @@ def _col(c: str | Column) -> Column:
 
 def trimmed(c: str | Column) -> Column:
     """The value with surrounding white space removed."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def strict_date(c: str | Column) -> Column:
-    """``yyyy-MM-dd`` naming a real calendar day, else NULL (2025-02-31, 2025/03/04, 2025 fail)."""
+    """``yyyy-MM-dd`` naming a real calendar day, else NULL (2025-02-31, 2025/03/04, 2025 fail).
+
+    Once the layout is exact, Spark's ISO date cast does the calendar check; it is much cheaper
+    than a pattern-driven parser.
+    """
     t = trimmed(c)
-    return F.when(t.rlike(ISO_DATE_PATTERN), F.try_to_date(t, "yyyy-MM-dd"))
+    return F.when(t.rlike(ISO_DATE_PATTERN), t.try_cast("date"))
 
 
 def strict_int(c: str | Column) -> Column:

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roomrates.operators.ordering import with_global_position
+from roomrates.operators.ordering import reliable_checkpoint, with_global_position
 from roomrates.operators.sizing import broadcast_if_small
 
 # The six standard currency codes given their own pivot columns.
@@ -128,6 +128,8 @@ def multi_currency_pages(products: DataFrame, views: DataFrame) -> DataFrame:
     the rest; ties and the tail go by product_id. Positions are 0-based. A negative page or
     size, size 0 or a page past the end yields no rows.
     """
+    # The view is read three times (codes, orderings, positions); materialise it once.
+    products = reliable_checkpoint(products)
     keyed_views = _view_ordering(views, _known_codes(products))
     orderings = _orderings(keyed_views)
     if not orderings:

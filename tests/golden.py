@@ -63,6 +63,8 @@ FILTER_REQUESTS = [
     (3, " regional_manager", ["North Tower", None], ["Single"], [1], None, None, "2024-02-29", "2024-02-29", None),
     (4, None, ["annex a"], None, None, None, None, None, None, None),
     (5, "regional_manager", None, None, [2], None, ["No"], "2024-03-01", "2024-01-01", None),
+    (6, "pricing_manager", ["Annex A", "Annex A"], None, [2, 2, None], None, None, None, None, None),
+    (7, "reporting_user", [], None, None, [3, 4], None, None, "2024-12-31", ["EUR", "USD", "EUR"]),
 ]
 VIEW_SCHEMA = "view_id bigint, sort_by string, sort_direction string, page int, size int"
 CURRENCY_VIEWS = [

@@ -87,8 +87,11 @@ def test_filter_requests(spark, base):
     assert sorted(rows[2]) == [("Annex A", "P1", "USD"), ("Annex A", "P2", "USD")]
     assert sorted(rows[3]) == [("North Tower", "P3", "EUR")]
     assert 4 not in rows and 5 not in rows
+    # Repeated list values never repeat a match.
+    assert sorted(rows[6]) == [("Annex A", "P1", "EUR"), ("Annex A", "P1", "USD"), ("Annex A", "P2", "USD")]
+    assert sorted(rows[7]) == [("North Tower", "P3", "EUR"), ("North Tower", "P4", "USD"), ("North Tower", "P4", "USD")]
     totals = {r.request_id: (r.listing_rows, r.buildings) for r in reports.listing_totals(spark, base).collect()}
-    assert totals == {1: (10, 2), 2: (2, 1), 3: (1, 1), 4: (0, 0), 5: (0, 0)}
+    assert totals == {1: (10, 2), 2: (2, 1), 3: (1, 1), 4: (0, 0), 5: (0, 0), 6: (3, 1), 7: (3, 1)}
 
 
 def test_role_resolution(spark, base):
@@ -100,6 +103,7 @@ def test_role_resolution(spark, base):
     assert got[3] == ("pricing_manager", ["building", "room_type", "beds", "grade"])
     assert got[4][0] == "pricing_manager"
     assert got[5] == ("regional_manager", ["building", "room_type"])
+    assert got[7] == ("reporting_user", ["building", "room_type", "currency"])
     role_rows = {}
     for r in reports.role_filtered_listing(spark, base).collect():
         role_rows.setdefault(r.request_id, []).append(r.product_id)
