@@ -52,10 +52,22 @@ def ingest_tables(
     return spark.createDataFrame(report, REPORT_SCHEMA)
 
 
-def ingest_csv(spark: SparkSession, input_base: str, output: str, processed_at: dt.datetime | None = None) -> DataFrame:
-    """Load ``<input_base>/<table>.csv`` extracts (files or folders)."""
+def ingest_csv(
+    spark: SparkSession,
+    input_base: str,
+    output: str,
+    processed_at: dt.datetime | None = None,
+    multi_line: bool = False,
+) -> DataFrame:
+    """Load ``<input_base>/<table>.csv`` extracts (files or folders).
+
+    ``multi_line`` admits quoted line breaks at the cost of reading each file in one task.
+    """
     return ingest_tables(
-        spark, lambda t: read_raw_csv(spark, f"{input_base.rstrip('/')}/{t}.csv", t), output, processed_at
+        spark,
+        lambda t: read_raw_csv(spark, f"{input_base.rstrip('/')}/{t}.csv", t, multi_line),
+        output,
+        processed_at,
     )
 
 

@@ -55,11 +55,13 @@ def read_raw_parquet(spark: SparkSession, base: str, table: str) -> DataFrame:
     return bind_by_position(spark.read.parquet(table_path(base, table)), table)
 
 
-def read_raw_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
+def read_raw_csv(spark: SparkSession, path: str, table: str, multi_line: bool = False) -> DataFrame:
     """Read one CSV extract with a header row; values stay text, untrimmed.
 
-    The header is skipped and columns bind by position. Rows with a wrong field count fail
-    the read instead of being padded with NULLs.
+    The header is skipped and columns bind by position. Quoted values may hold commas and
+    doubled quotes. Rows with a wrong field count fail the read instead of being padded with
+    NULLs. ``multi_line`` allows quoted line breaks, but then each file is read by a single task,
+    so leave it off for large extracts that have none.
     """
     return (
         spark.read.option("header", True)
@@ -68,7 +70,9 @@ def read_raw_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
         .option("enforceSchema", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
+        .option("quote", '"')
+        .option("escape", '"')
         .schema(raw_schema(table))
         .csv(path)
     )
