@@ -34,14 +34,18 @@ def type_products(raw: DataFrame) -> DataFrame:
     )
 
 
-def type_bookings(raw: DataFrame) -> DataFrame:
-    """Typed bookings without the load stamp; exact re-sends and repeated ids stay."""
+def type_bookings(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed bookings without the load stamp; exact re-sends and repeated ids stay.
+
+    ``keep`` names extra columns of ``raw`` to carry through after the typed ones.
+    """
     return raw.select(
         "id",
         "product_id",
         strict_date("creation_date").alias("creation_date"),
         "confirmation_status",
         strict_date("arrival_date").alias("arrival_date"),
+        *keep,
     )
 
 

@@ -433,7 +433,7 @@ def stream_load_bookings(spark: SparkSession, base: str) -> DataFrame:
     folder = run_folder(spark, "stream-load-bookings")
     out = f"{folder}/bookings"
     _finish(booking_streams.stream_load_bookings(_stream_source(spark, base), out, f"{folder}/checkpoint"))
-    return spark.read.parquet(out)
+    return spark.read.parquet(out).drop("load_batch")
 
 
 def stream_daily_bookings(spark: SparkSession, base: str) -> DataFrame:

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roomrates.operators import demand, load
-from roomrates.operators.ordering import reliable_checkpoint
 from roomrates.sources.tables import RAW_COLUMNS, raw_schema
 
 RAW_BOOKING_COLUMNS = list(RAW_COLUMNS["bookings"])
@@ -41,13 +40,28 @@ def stream_load_bookings(
 ) -> StreamingQuery:
     """Append typed bookings to ``output``, dropping exact re-sends however late they arrive.
 
-    Re-sends are recognised on all five raw values, so deduplication keeps one state entry per
-    distinct raw row; rows sharing only an id are all kept. ``processed_at`` is the batch time.
+    Re-sends are recognised on all five raw values. The stream counts rows per distinct raw row
+    with a streaming aggregation, which combines copies inside each task before the shuffle, and
+    records the first and latest batch time that saw each row. Every batch appends only the rows
+    first seen in it, typed, with that batch time as ``processed_at``; rows sharing only an id
+    are all kept. Each batch writes its own ``load_batch=<id>`` folder with overwrite, so a
+    replayed batch replaces its own output instead of adding a copy.
     """
-    deduped = raw.dropDuplicates(RAW_BOOKING_COLUMNS)
-    typed = load.type_bookings(deduped).select("*", F.current_timestamp().alias("processed_at"))
-    writer = typed.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
-    return _run(writer.option("path", output), trigger_once)
+    # In a stream, current_timestamp() is the time of the batch that reads the row.
+    stamped = raw.withColumn("_batch_time", F.current_timestamp())
+    seen = stamped.groupBy(*RAW_BOOKING_COLUMNS).agg(
+        F.min("_batch_time").alias("_first_seen"),
+        F.max("_batch_time").alias("_last_seen"),
+    )
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        # Every row of this output was updated by the batch, so its latest time is the batch time.
+        first = batch.where(F.col("_first_seen") == F.col("_last_seen"))
+        typed = load.type_bookings(first.withColumnRenamed("_first_seen", "processed_at"), keep=("processed_at",))
+        typed.write.mode("overwrite").parquet(f"{output.rstrip('/')}/load_batch={batch_id}")
+
+    writer = seen.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(publish)
+    return _run(writer, trigger_once)
 
 
 def stream_daily_bookings(raw: DataFrame, output: str, checkpoint: str, trigger_once: bool = True) -> StreamingQuery:
@@ -80,63 +94,20 @@ def stream_cluster_metrics(
 ) -> StreamingQuery:
     """Keep ``output`` holding the cluster metrics of every booking seen so far.
 
-    Every count is kept additively per cluster in the state store, so a batch costs only its
-    new bookings (joined to the static room-night rows) and one small row per cluster:
-
-    * matched pairs and their status counts grow with each booking that meets room-night rows;
-    * booked rows count the room-night rows whose (id, arrival day) has been booked at least
-      once, found by de-duplicating bookings on that key;
-    * instances = room-night rows + matched pairs - booked rows, since a row yields one joined
-      row per matching booking, or one when it has none.
-
-    Each batch rewrites the whole table from absolute totals joined to the static row counts,
-    so clusters no booking reached are present and a replayed batch writes the same rows.
+    The stream counts bookings per (room-night id, arrival day) in its state store; that
+    aggregation combines rows inside each task before the shuffle, so a room-night holding a
+    large share of the bookings costs one row per task. Each batch receives the absolute counts
+    of every booked key and joins them, one row per key, to the static room-night rows, so the
+    join never sees raw bookings. Clusters no booking reached are present, and a replayed batch
+    writes the same table again.
     """
-    typed = load.type_bookings(raw).where(F.col("product_id").isNotNull() & F.col("arrival_date").isNotNull())
-    rooms = clustered.where(F.col("id").isNotNull() & F.col("arrival_date").isNotNull()).select(
-        F.col("id").alias("_room_id"), F.col("arrival_date").alias("_room_day"), "cluster_key"
-    )
-    status = F.col("confirmation_status")
-
-    def to_rooms(df: DataFrame) -> DataFrame:
-        on = (df["product_id"] == rooms["_room_id"]) & (df["arrival_date"] == rooms["_room_day"])
-        return df.join(rooms, on, "inner")
-
-    pairs = to_rooms(typed).select(
-        "cluster_key",
-        F.lit(1).alias("pairs"),
-        status.isNotNull().cast("int").alias("with_status"),
-        (status == demand.CONFIRMED).cast("int").alias("confirmed"),
-        (status == demand.PENDING).cast("int").alias("pending"),
-        (status == demand.CANCELLED).cast("int").alias("cancelled"),
-        F.lit(0).alias("booked_rows"),
-    )
-    firsts = to_rooms(typed.dropDuplicates(["product_id", "arrival_date"])).select(
-        "cluster_key",
-        *[F.lit(0).alias(c) for c in ("pairs", "with_status", "confirmed", "pending", "cancelled")],
-        F.lit(1).alias("booked_rows"),
-    )
-    counts = pairs.unionByName(firsts).groupBy("cluster_key").agg(
-        *[F.sum(c).alias(c) for c in ("pairs", "with_status", "confirmed", "pending", "cancelled", "booked_rows")]
-    )
-    # One small row per cluster, materialised once rather than recomputed by every batch.
-    room_rows = reliable_checkpoint(clustered.groupBy("cluster_key").agg(F.count("id").alias("room_rows")))
+    booked = demand.booked_room_nights(load.type_bookings(raw))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        joined = room_rows.join(batch, "cluster_key", "left")
-        value = {c: F.coalesce(F.col(c), F.lit(0)).cast("long") for c in
-                 ("pairs", "with_status", "confirmed", "pending", "cancelled", "booked_rows")}
-        per_cluster = joined.select(
-            "cluster_key",
-            (F.col("room_rows") + value["pairs"] - value["booked_rows"]).alias("instances"),
-            value["with_status"].alias("with_status"),
-            value["confirmed"].alias("confirmed"),
-            value["pending"].alias("pending"),
-            value["cancelled"].alias("cancelled"),
-        )
-        demand.metrics_from_counts(per_cluster, ["cluster_key"]).write.mode("overwrite").parquet(output)
+        counts = demand.room_night_demand_from_booked(clustered, batch)
+        demand.metrics_from_counts(counts, ["cluster_key"]).write.mode("overwrite").parquet(output)
 
-    writer = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish)
+    writer = booked.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish)
     return _run(writer, trigger_once)
 
 

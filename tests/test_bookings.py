@@ -59,7 +59,7 @@ def test_stream_load_resumes_without_loss_or_repeats(spark, odd_dir, scratch):
     _land(spark, pieces[2], landing, "batch2")
     q = streams.stream_load_bookings(source(), out, ckpt)
     q.awaitTermination()
-    got = spark.read.parquet(out).drop("processed_at")
+    got = spark.read.parquet(out).drop("processed_at", "load_batch")
     want = load.type_bookings(read_raw_parquet(spark, odd_dir, "bookings").dropDuplicates(list(RAW_COLUMNS["bookings"])))
     assert _sorted(got) == _sorted(want)
 
