@@ -29,19 +29,6 @@ LISTING_COLUMNS = (
     "currency",
     "booking_rate",
 )
-PRICED_COLUMNS = (
-    "building_name",
-    "product_id",
-    "room_name",
-    "beds",
-    "room_type",
-    "private_pool",
-    "currency",
-    "current_price",
-    "booking_rate",
-    "price_multiplier",
-    "recommended_price",
-)
 SUMMARY_FIELDS = (
     "product_id",
     "room_name",

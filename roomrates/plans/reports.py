@@ -75,28 +75,34 @@ def load_prices(spark: SparkSession, base: str) -> DataFrame:
 
 
 def clustered_products(spark: SparkSession, base: str) -> DataFrame:
+    """Every typed room-night with its cluster key (arrival month, type, beds, grade, pool)."""
     return RoomData(spark, base).clustered
 
 
 def cluster_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Room-night rows with an id per cluster, repeats included."""
     return demand.cluster_summary(RoomData(spark, base).clustered)
 
 
 def top_clusters_by_size(spark: SparkSession, base: str) -> DataFrame:
+    """The twenty clusters with the most room-night rows, numbered from 1."""
     summary = demand.cluster_summary(RoomData(spark, base).clustered)
     return top_n(summary, [F.col("product_count").desc(), F.col("cluster_key").asc()], TOP)
 
 
 def products_with_bookings(spark: SparkSession, base: str) -> DataFrame:
+    """Each room-night row paired with the bookings of its id and arrival day, or one empty row."""
     d = RoomData(spark, base)
     return demand.products_with_bookings(d.clustered, d.bookings)
 
 
 def cluster_metrics(spark: SparkSession, base: str) -> DataFrame:
+    """Booking counts, booking rate and confirmation rate per cluster."""
     return RoomData(spark, base).metrics
 
 
 def top_clusters_by_booking_rate(spark: SparkSession, base: str) -> DataFrame:
+    """The twenty clusters with the highest booking rate (NULL last), numbered from 1."""
     metrics = RoomData(spark, base).metrics.select(
         "cluster_key", "booking_rate", "total_bookings", "total_product_instances"
     )
@@ -110,19 +116,23 @@ def demand_insights(spark: SparkSession, base: str) -> DataFrame:
 
 
 def price_multipliers(spark: SparkSession, base: str) -> DataFrame:
+    """Each cluster's demand label and price multiplier side by side."""
     return demand.price_multipliers(RoomData(spark, base).metrics)
 
 
 def demand_tier_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Clusters, room-night rows and bookings per demand label."""
     d = RoomData(spark, base)
     return demand.demand_tier_counts(demand.pricing_insights(d.metrics), demand.cluster_summary(d.clustered))
 
 
 def monthly_demand(spark: SparkSession, base: str) -> DataFrame:
+    """Booking rate and cancellation share per arrival month."""
     return demand.monthly_demand(RoomData(spark, base).demand_counts)
 
 
 def booking_lead_time_by_cluster(spark: SparkSession, base: str) -> DataFrame:
+    """How many days ahead matched bookings are made, per cluster."""
     return demand.booking_lead_time_by_cluster(RoomData(spark, base).demand_counts)
 
 
@@ -130,34 +140,42 @@ def booking_lead_time_by_cluster(spark: SparkSession, base: str) -> DataFrame:
 
 
 def product_listing(spark: SparkSession, base: str) -> DataFrame:
+    """The flat listing: room-night x building link x price, with the cluster's booking rate."""
     return RoomData(spark, base).listing
 
 
 def recommended_prices(spark: SparkSession, base: str) -> DataFrame:
+    """What each listed room-night should cost in each currency, given demand for rooms like it."""
     return RoomData(spark, base).priced
 
 
 def price_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Percentage change to the recommended price, its size and direction, per listing row."""
     return listing.price_changes(RoomData(spark, base).priced)
 
 
 def price_report(spark: SparkSession, base: str) -> DataFrame:
+    """Display-ready text for each priced listing row."""
     return listing.price_report(RoomData(spark, base).priced)
 
 
 def listing_sorted(spark: SparkSession, base: str) -> DataFrame:
+    """The listing numbered in display order: building, room name, id, currency, price."""
     return listing.listing_sorted(RoomData(spark, base).listing)
 
 
 def building_room_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Listing rows and distinct room-nights per building."""
     return listing.building_room_counts(RoomData(spark, base).listing)
 
 
 def building_groups(spark: SparkSession, base: str) -> DataFrame:
+    """Priced listing rows nested under their building, buildings in name order."""
     return listing.building_groups(RoomData(spark, base).priced)
 
 
 def price_uplift_by_building(spark: SparkSession, base: str) -> DataFrame:
+    """Current and recommended revenue per building and currency."""
     return listing.price_uplift_by_building(RoomData(spark, base).priced)
 
 
@@ -165,11 +183,13 @@ def price_uplift_by_building(spark: SparkSession, base: str) -> DataFrame:
 
 
 def filtered_listing(spark: SparkSession, base: str) -> DataFrame:
+    """For each saved filter request, the listing rows passing all of its active filters."""
     d = RoomData(spark, base)
     return requests.filtered_listing(d.listing, d.requests("filter_requests"))
 
 
 def filtered_building_groups(spark: SparkSession, base: str) -> DataFrame:
+    """For each saved filter request, its priced rows nested by building."""
     d = RoomData(spark, base)
     rows = requests.filtered_listing(d.listing, d.requests("filter_requests"))
     priced = listing.recommended_prices(rows, keep=("request_id",))
@@ -177,15 +197,18 @@ def filtered_building_groups(spark: SparkSession, base: str) -> DataFrame:
 
 
 def resolve_request_roles(spark: SparkSession, base: str) -> DataFrame:
+    """The effective role of each saved request and the filters that role may use."""
     return requests.resolve_request_roles(RoomData(spark, base).requests("filter_requests"))
 
 
 def role_filtered_listing(spark: SparkSession, base: str) -> DataFrame:
+    """For each saved request, the listing filtered by only the filters its role may use."""
     d = RoomData(spark, base)
     return requests.filtered_listing(d.listing, requests.role_scoped_requests(d.requests("filter_requests")))
 
 
 def listing_totals(spark: SparkSession, base: str) -> DataFrame:
+    """Listing rows and distinct buildings each saved filter request returns, zero included."""
     d = RoomData(spark, base)
     return requests.listing_totals(d.listing, d.requests("filter_requests"))
 
@@ -194,23 +217,28 @@ def listing_totals(spark: SparkSession, base: str) -> DataFrame:
 
 
 def multi_currency_products(spark: SparkSession, base: str) -> DataFrame:
+    """One row per listed room-night with a currency-to-price map."""
     return currency.multi_currency_products(RoomData(spark, base).listing)
 
 
 def multi_currency_pages(spark: SparkSession, base: str) -> DataFrame:
+    """For each saved currency view, its page of room-nights sorted by one currency's price."""
     d = RoomData(spark, base)
     return currency.multi_currency_pages(currency.multi_currency_products(d.listing), d.requests("currency_views"))
 
 
 def distinct_currencies(spark: SparkSession, base: str) -> DataFrame:
+    """The sorted currency codes present in the multi-currency view."""
     return currency.distinct_currencies(currency.multi_currency_products(RoomData(spark, base).listing))
 
 
 def currency_pivot(spark: SparkSession, base: str) -> DataFrame:
+    """Room-night by currency price table for the six standard currencies."""
     return currency.currency_pivot(currency.multi_currency_products(RoomData(spark, base).listing))
 
 
 def currency_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """How many room-nights and currency codes the multi-currency view covers."""
     return currency.currency_coverage(currency.multi_currency_products(RoomData(spark, base).listing))
 
 
@@ -240,6 +268,7 @@ def export_multi_currency_json(spark: SparkSession, base: str) -> DataFrame:
 
 
 def export_csv_extracts(spark: SparkSession, base: str) -> DataFrame:
+    """Writes the four raw extracts back to CSV with their original headers; reports rows written."""
     d = RoomData(spark, base)
     raw = {t: d.raw(t) for t in ROOM_TABLES}
     return exports.export_csv_extracts(spark, raw, run_folder(spark, "csv-extracts"))
@@ -256,6 +285,7 @@ GROUP BY confirmation_status
 
 
 def adhoc_sql(spark: SparkSession, base: str, sql: str = DEFAULT_ADHOC_SQL) -> DataFrame:
+    """Runs caller SQL over the typed tables registered under their own names."""
     d = RoomData(spark, base)
     tables = {"products": d.products, "bookings": d.bookings, "buildings": d.buildings, "prices": d.prices}
     return run_sql(spark, sql, tables)
@@ -273,35 +303,42 @@ def ingest_room_tables(spark: SparkSession, base: str) -> DataFrame:
 
 
 def raw_value_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Raw values that do not fit their declared type or length, with the rows holding each."""
     d = RoomData(spark, base)
     return audits.raw_value_audit({t: d.raw(t) for t in ROOM_TABLES})
 
 
 def key_audit(spark: SparkSession, base: str) -> DataFrame:
+    """NULL or repeated room-night and booking ids, and NULL building names."""
     d = RoomData(spark, base)
     return audits.key_audit(d.raw("products"), d.raw("bookings"), d.raw("buildings"))
 
 
 def foreign_key_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Bookings and raw prices naming a room-night absent from products."""
     d = RoomData(spark, base)
     return audits.foreign_key_audit(d.raw("products"), d.raw("bookings"), d.raw("prices"))
 
 
 def building_link_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Room-nights linked to no building or to more than one."""
     d = RoomData(spark, base)
     return audits.building_link_audit(d.raw("products"), d.raw("buildings"))
 
 
 def booking_date_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Bookings whose dates are missing, reversed or more than a year apart."""
     return audits.booking_date_audit(RoomData(spark, base).bookings)
 
 
 def unmatched_bookings(spark: SparkSession, base: str) -> DataFrame:
+    """Why each booking row does or does not reach a room-night in the demand join."""
     d = RoomData(spark, base)
     return audits.unmatched_bookings(d.products, d.bookings)
 
 
 def raw_row_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Rows per input table, for load reports and empty-input guards."""
     d = RoomData(spark, base)
     tables = {t: d.raw(t) for t in ROOM_TABLES}
     tables.update({t: d.requests(t) for t in REQUEST_TABLES})
@@ -312,16 +349,19 @@ def raw_row_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def conformed_products(spark: SparkSession, base: str) -> DataFrame:
+    """Room-nights with a boolean pool flag and one building name."""
     d = RoomData(spark, base)
     return conform.conformed_products(d.products, d.buildings)
 
 
 def conformed_prices(spark: SparkSession, base: str) -> DataFrame:
+    """Cleaned price rows with the recommended price stored to two places."""
     d = RoomData(spark, base)
     return conform.conformed_prices(d.prices, d.clustered, d.cluster_rates)
 
 
 def building_dimension(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct building names with a dense surrogate id in name order."""
     return conform.building_dimension(RoomData(spark, base).buildings)
 
 
@@ -329,47 +369,57 @@ def building_dimension(spark: SparkSession, base: str) -> DataFrame:
 
 
 def top_booked_rooms(spark: SparkSession, base: str) -> DataFrame:
+    """The twenty room-night ids with the most booking rows, exposing the hot key."""
     return insights.top_booked_rooms(RoomData(spark, base).bookings)
 
 
 def building_booking_status(spark: SparkSession, base: str) -> DataFrame:
+    """Status mix of matched bookings per building."""
     d = RoomData(spark, base)
     return insights.building_booking_status(d.demand_counts, d.buildings)
 
 
 def building_monthly_demand(spark: SparkSession, base: str) -> DataFrame:
+    """Cluster-style booking rate per building and arrival month."""
     d = RoomData(spark, base)
     return insights.building_monthly_demand(d.demand_counts, d.buildings)
 
 
 def pool_premium(spark: SparkSession, base: str) -> DataFrame:
+    """Mean price with and without a private pool per grade and currency."""
     d = RoomData(spark, base)
     return insights.pool_premium(d.products, d.prices)
 
 
 def price_spread_by_cluster(spark: SparkSession, base: str) -> DataFrame:
+    """Price rows, range and mean per cluster and currency."""
     d = RoomData(spark, base)
     return insights.price_spread_by_cluster(d.clustered, d.prices)
 
 
 def cluster_price_review(spark: SparkSession, base: str) -> DataFrame:
+    """Per cluster and currency: demand label, multiplier and mean current vs recommended price."""
     d = RoomData(spark, base)
     return insights.cluster_price_review(d.clustered, d.prices, d.metrics)
 
 
 def repeated_currency_prices(spark: SparkSession, base: str) -> DataFrame:
+    """Room-nights priced more than once in the same currency."""
     return insights.repeated_currency_prices(RoomData(spark, base).prices)
 
 
 def approx_distinct_rooms_per_building(spark: SparkSession, base: str) -> DataFrame:
+    """Link rows and an estimate of distinct room-nights per building."""
     return insights.approx_distinct_rooms_per_building(RoomData(spark, base).buildings)
 
 
 def approx_price_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate median and 90th percentile price per currency."""
     return insights.approx_price_quantiles(RoomData(spark, base).prices)
 
 
 def approx_top_booked_rooms(spark: SparkSession, base: str) -> DataFrame:
+    """Room-night ids holding at least one percent of all booking rows."""
     return insights.approx_top_booked_rooms(RoomData(spark, base).bookings)
 
 
@@ -382,6 +432,7 @@ def merge_booking_updates(spark: SparkSession, base: str) -> DataFrame:
 
 
 def late_booking_report(spark: SparkSession, base: str) -> DataFrame:
+    """Booking rows that land long after rows created later."""
     return bookings.late_booking_report(RoomData(spark, base).bookings)
 
 
@@ -408,10 +459,12 @@ def generate_bookings(spark: SparkSession, base: str) -> DataFrame:
 
 
 def generate_buildings(spark: SparkSession, base: str) -> DataFrame:
+    """One synthetic building per synthetic room-night, as many as the products extract."""
     return generate.generate_buildings(spark, max(1, _rows(RoomData(spark, base).raw("products"))), SEED)
 
 
 def generate_prices(spark: SparkSession, base: str) -> DataFrame:
+    """One to three synthetic prices per synthetic room-night, as many as the products extract."""
     return generate.generate_prices(spark, max(1, _rows(RoomData(spark, base).raw("products"))), SEED)
 
 
@@ -437,6 +490,7 @@ def stream_load_bookings(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_daily_bookings(spark: SparkSession, base: str) -> DataFrame:
+    """Streams the bookings extract into running counts per creation day and status."""
     folder = run_folder(spark, "stream-daily-bookings")
     out = f"{folder}/daily"
     _finish(booking_streams.stream_daily_bookings(_stream_source(spark, base), out, f"{folder}/checkpoint"))
@@ -444,6 +498,7 @@ def stream_daily_bookings(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_cluster_metrics(spark: SparkSession, base: str) -> DataFrame:
+    """Streams the bookings extract into continuously updated cluster metrics."""
     folder = run_folder(spark, "stream-cluster-metrics")
     out = f"{folder}/metrics"
     clustered = RoomData(spark, base).clustered
@@ -454,6 +509,7 @@ def stream_cluster_metrics(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_weekly_bookings_watermarked(spark: SparkSession, base: str) -> DataFrame:
+    """Streams the bookings extract into weekly counts closed by a watermark."""
     folder = run_folder(spark, "stream-weekly-bookings")
     out = f"{folder}/weekly"
     _finish(booking_streams.stream_weekly_bookings(_stream_source(spark, base), out, f"{folder}/checkpoint"))
