@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from roomrates.operators import demand, listing, load
 from roomrates.operators.ordering import reliable_checkpoint
 from roomrates.operators.sizing import broadcast_if_small
+from roomrates.plans.demand_job import table_paths
 from roomrates.sources.tables import read_raw_parquet, read_request_table
 
 # Clusters are bounded by the attribute domains (months x types x beds x grades x pool flags);
@@ -24,12 +25,23 @@ MAX_BROADCAST_CLUSTERS = 250_000
 
 
 class RoomData:
-    """Typed room tables and derived demand tables for one folder of raw extracts."""
-
-    def __init__(self, spark: SparkSession, base: str, processed_at: dt.datetime | None = None):
+    """Typed room tables and derived demand tables for one folder of raw extracts.
+
+    ``demand_dir`` names the output folder of an earlier demand job; when given, the listing
+    reads the stored cluster metrics instead of measuring demand again.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        base: str,
+        processed_at: dt.datetime | None = None,
+        demand_dir: str | None = None,
+    ):
         self.spark = spark
         self.base = base
         self.processed_at = processed_at
+        self.demand_dir = demand_dir
 
     def raw(self, table: str) -> DataFrame:
         return read_raw_parquet(self.spark, self.base, table)
@@ -68,12 +80,16 @@ class RoomData:
 
     @cached_property
     def metrics(self) -> DataFrame:
+        if self.demand_dir:
+            return self.spark.read.parquet(table_paths(self.demand_dir).cluster_metrics)
         return demand.metrics_from_counts(self.demand_counts, ["cluster_key"])
 
     @cached_property
     def cluster_rates(self) -> DataFrame:
         """Booking rate per cluster, materialised and broadcast when its size allows."""
-        rates = reliable_checkpoint(self.metrics.select("cluster_key", "booking_rate"))
+        rates = self.metrics.select("cluster_key", "booking_rate")
+        if not self.demand_dir:
+            rates = reliable_checkpoint(rates)
         return broadcast_if_small(rates, MAX_BROADCAST_CLUSTERS)
 
     @cached_property

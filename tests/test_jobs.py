@@ -107,3 +107,12 @@ def test_json_documents(spark, base):
 def test_adhoc_sql(spark, base):
     rows = reports.adhoc_sql(spark, base, "SELECT count(*) AS n FROM bookings WHERE product_id = 'P1'").collect()
     assert rows[0].n == 2
+
+
+def test_listing_can_read_stored_demand_tables(spark, base, scratch):
+    from roomrates.plans.data import RoomData
+
+    demand_job.run_demand_job_from_raw(spark, base, f"{scratch}/demand")
+    stored = RoomData(spark, base, demand_dir=f"{scratch}/demand").priced
+    fresh = RoomData(spark, base).priced
+    assert sorted(stored.collect(), key=repr) == sorted(fresh.collect(), key=repr)
