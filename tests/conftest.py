@@ -26,7 +26,7 @@ def spark():
     session = build_session(
         app_name="roomrates-tests",
         master="local[4]",
-        shuffle_partitions=4,
+        shuffle_partitions=2,
         conf={"spark.checkpoint.dir": tempfile.mkdtemp(prefix="roomrates-test-ckpt-")},
     )
     yield session
