@@ -57,3 +57,37 @@ def diff(spark_result, duck_result, limit: int = 5) -> str | None:
     only_s = list((s - d).elements())[:limit]
     only_d = list((d - s).elements())[:limit]
     return f"rows differ: spark={len(s_rows)} duckdb={len(d_rows)}\n only spark: {only_s}\n only duckdb: {only_d}"
+
+
+def diff_in_duckdb(df, base: str, sql: str, limit: int = 5) -> str | None:
+    """Compare a Spark result with a reference statement as multisets, inside DuckDB.
+
+    The Spark rows travel as Arrow; both sides are compared with ``EXCEPT ALL`` in each
+    direction, doubles rounded to nine places.
+    """
+    import pyarrow as pa
+
+    table = df.toArrow()
+    con = duckdb.connect()
+    for t in RAW_TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{base}/{t}.parquet')")
+    con.register("spark_result", table)
+    con.execute(f"CREATE TEMP TABLE reference_result AS {sql}")
+    ref_names = [r[0] for r in con.execute("DESCRIBE reference_result").fetchall()]
+    if table.column_names != ref_names:
+        return f"columns differ: spark={table.column_names} duckdb={ref_names}"
+
+    def select(source):
+        cols = []
+        for field in table.schema:
+            name = f'"{field.name}"'
+            cols.append(f"round({name}, 9) AS {name}" if pa.types.is_floating(field.type) else name)
+        return f"SELECT {', '.join(cols)} FROM {source}"
+
+    only_spark = con.execute(f"{select('spark_result')} EXCEPT ALL {select('reference_result')}").fetchall()
+    only_ref = con.execute(f"{select('reference_result')} EXCEPT ALL {select('spark_result')}").fetchall()
+    if not only_spark and not only_ref:
+        return None
+    n_ref = con.execute("SELECT count(*) FROM reference_result").fetchall()[0][0]
+    return (f"rows differ: spark={table.num_rows} duckdb={n_ref}\n only spark: {only_spark[:limit]}\n"
+            f" only duckdb: {only_ref[:limit]}")
