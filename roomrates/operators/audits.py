@@ -39,7 +39,7 @@ TYPE_CHECKS: dict[tuple[str, str], object] = {
 POOL_FLAGS = ("Yes", "No")
 
 
-def _checks(table: str) -> list[Column]:
+def _value_checks(table: str) -> list[Column]:
     checks = []
     for (t, column), rule in TYPE_CHECKS.items():
         if t == table:
@@ -80,7 +80,7 @@ def raw_value_audit(raw_tables: dict[str, DataFrame]) -> DataFrame:
     """Raw values that do not fit their declared type or length, with the rows holding each."""
     parts = []
     for table, df in raw_tables.items():
-        checks = _checks(table)
+        checks = _value_checks(table)
         if not checks:
             continue
         exploded = df.select(F.explode(F.array(*checks)).alias("c")).where(F.col("c.bad"))
