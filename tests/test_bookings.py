@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from compare import diff, duckdb_rows, spark_rows
 from roomrates.operators import bookings, load
+from roomrates.operators.ordering import reliable_checkpoint
 from roomrates.plans import report_sql, reports
 from roomrates.sources.tables import RAW_COLUMNS, read_raw_parquet
 from roomrates.streaming import bookings as streams
@@ -24,7 +25,8 @@ def test_merge_is_order_and_replay_independent(spark, odd_dir):
     parts = typed.randomSplit([0.3, 0.3, 0.4], seed=11)
     current = None
     for part in [parts[2], parts[0], parts[0], parts[1], parts[2]]:
-        current = bookings.merge_booking_updates(current, part)
+        # Each merged table is stored before the next batch, as an upsert job would.
+        current = reliable_checkpoint(bookings.merge_booking_updates(current, part))
     assert _sorted(current) == once
     ids = [r[0] for r in once]
     assert len(ids) == len(set(ids))
