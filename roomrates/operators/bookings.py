@@ -11,13 +11,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomrates.operators.demand import CANCELLED, CONFIRMED, PENDING
+from roomrates.operators.ordering import with_global_position
+from roomrates.operators.sizing import broadcast_if_small
 
 BOOKING_COLUMNS = ("id", "product_id", "creation_date", "confirmation_status", "arrival_date")
 # Status precedence when rows share a booking id, highest first; any other non-NULL text ranks
 # below these, and NULL lowest.
 STATUS_PRECEDENCE = (CANCELLED, CONFIRMED, PENDING)
-# Bits of monotonically_increasing_id() that hold the row index within a partition.
-_LOCAL_INDEX_BITS = 33
+# Bound on the per-block maxima broadcast back to the rows.
+MAX_BLOCKS = 1_000_000
 
 
 def status_rank(status: Column) -> Column:
@@ -44,27 +46,31 @@ def merge_booking_updates(current: DataFrame | None, batch: DataFrame) -> DataFr
     return best.select("id", *[F.col(f"_best.{c}").alias(c) for c in BOOKING_COLUMNS[1:]])
 
 
-def late_booking_report(bookings_in_file_order: DataFrame, min_days_late: int = 7) -> DataFrame:
-    """Booking rows that arrive at least ``min_days_late`` days after a row created later.
+def late_booking_report(
+    bookings: DataFrame,
+    order: list[Column],
+    min_days_late: int = 7,
+    rows_per_block: int = 5_000_000,
+) -> DataFrame:
+    """Booking rows that land at least ``min_days_late`` days after a row created later.
 
-    ``bookings_in_file_order`` must be read straight from the extract so that partition order
-    and row order follow the file. Each row is compared with the latest creation_date among all
-    rows before it: a running maximum within each partition plus the maximum of all earlier
-    partitions (one small row per partition), so no single task sees the whole table.
+    ``order`` is the landing order, such as (file name, row index within the file). Each row
+    is compared with the latest creation_date among all rows landed before it. Rows get exact
+    positions from a distributed sort; the running maximum is taken within blocks of
+    ``rows_per_block`` consecutive positions, and each block adds the maximum of all earlier
+    blocks (one small row per block), so no task holds more than one block.
     """
-    numbered = bookings_in_file_order.select(*BOOKING_COLUMNS).withColumn(
-        "arrival_position", F.monotonically_increasing_id()
+    positioned = with_global_position(bookings, order, position="arrival_position")
+    block = F.floor((F.col("arrival_position") - 1) / F.lit(rows_per_block)).cast("long").alias("_block")
+    blocked = positioned.select("*", block)
+    block_max = blocked.groupBy("_block").agg(F.max("creation_date").alias("_block_max"))
+    earlier = block_max.select(
+        "_block",
+        F.max("_block_max").over(Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)).alias("_prior_max"),
     )
-    part = F.shiftright(F.col("arrival_position"), _LOCAL_INDEX_BITS)
-    numbered = numbered.withColumn("_part", part)
-    part_max = numbered.groupBy("_part").agg(F.max("creation_date").alias("_part_max"))
-    before = part_max.select(
-        "_part",
-        F.max("_part_max").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)).alias("_prior_max"),
-    )
-    within = Window.partitionBy("_part").orderBy("arrival_position").rowsBetween(Window.unboundedPreceding, -1)
-    running = numbered.withColumn("_running_max", F.max("creation_date").over(within))
-    joined = running.join(F.broadcast(before), "_part")
+    within = Window.partitionBy("_block").orderBy("arrival_position").rowsBetween(Window.unboundedPreceding, -1)
+    running = blocked.withColumn("_running_max", F.max("creation_date").over(within))
+    joined = running.join(broadcast_if_small(earlier, MAX_BLOCKS), "_block")
     latest = F.greatest(F.col("_running_max"), F.col("_prior_max"))
     days_late = F.datediff(latest, F.col("creation_date"))
     return joined.select(

@@ -30,7 +30,7 @@ from roomrates.plans.data import RoomData
 from roomrates.plans.demand_job import run_demand_job
 from roomrates.plans.ingest import ingest_parquet
 from roomrates.sources.sinks import run_folder, write_parquet
-from roomrates.sources.tables import REQUEST_TABLES, ROOM_TABLES
+from roomrates.sources.tables import REQUEST_TABLES, ROOM_TABLES, read_raw_parquet_in_landing_order
 from roomrates.streaming import bookings as booking_streams
 
 TOP = 20
@@ -433,7 +433,9 @@ def merge_booking_updates(spark: SparkSession, base: str) -> DataFrame:
 
 def late_booking_report(spark: SparkSession, base: str) -> DataFrame:
     """Booking rows that land long after rows created later."""
-    return bookings.late_booking_report(RoomData(spark, base).bookings)
+    raw = read_raw_parquet_in_landing_order(spark, base, "bookings")
+    typed = load.type_bookings(raw, keep=("landing_file", "landing_row"))
+    return bookings.late_booking_report(typed, [F.col("landing_file"), F.col("landing_row")])
 
 
 # Generators sized by the given tables --------------------------------------------------------

@@ -8,6 +8,7 @@ wrong number of columns fails.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Column names of each raw extract, in file order, and the header line each CSV file carries.
@@ -55,6 +56,19 @@ def read_raw_parquet(spark: SparkSession, base: str, table: str) -> DataFrame:
     return bind_by_position(spark.read.parquet(table_path(base, table)), table)
 
 
+def read_raw_parquet_in_landing_order(spark: SparkSession, base: str, table: str) -> DataFrame:
+    """A raw extract with its landing order: ``landing_file`` and ``landing_row`` (row index in file)."""
+    src = spark.read.parquet(table_path(base, table))
+    names = RAW_COLUMNS[table]
+    if len(src.columns) != len(names):
+        raise ValueError(f"{table}: expected {len(names)} columns {list(names)}, found {len(src.columns)}")
+    return src.select(
+        *[src[c].cast("string").alias(n) for c, n in zip(src.columns, names)],
+        F.col("_metadata.file_name").alias("landing_file"),
+        F.col("_metadata.row_index").alias("landing_row"),
+    )
+
+
 def read_raw_csv(spark: SparkSession, path: str, table: str, multi_line: bool = False) -> DataFrame:
     """Read one CSV extract with a header row; values stay text, untrimmed.
 

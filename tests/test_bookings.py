@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import random
 
@@ -91,16 +92,18 @@ def test_late_booking_report_against_brute_force(spark):
     rows = []
     for i in range(400):
         day = 1 + i // 20 if rng.random() > 0.1 else max(1, 1 + i // 20 - rng.randint(1, 15))
-        rows.append((f"BK{i:04d}", "RM1", f"2025-01-{min(day, 28):02d}" if day <= 28 else f"2025-02-{day - 28:02d}",
-                     "Confirmed", "2025-03-01"))
-    df = spark.createDataFrame(rows, "id string, product_id string, creation_date string, "
-                                     "confirmation_status string, arrival_date string").repartition(1)
-    typed = load.type_bookings(df).repartition(4).sortWithinPartitions("id").coalesce(4)
-    got = {r.id: r.days_late for r in bookings.late_booking_report(typed, min_days_late=3).collect()}
-    in_order = sorted(typed.withColumn("_p", F.monotonically_increasing_id()).collect(), key=lambda r: r._p)
+        created = f"2025-01-{day:02d}" if day <= 28 else f"2025-02-{day - 28:02d}"
+        rows.append((i, f"BK{i:04d}", "RM1", created, "Confirmed", "2025-03-01"))
+    # Landing order is the seq column; the rows are deliberately spread over shuffled partitions.
+    df = spark.createDataFrame(rows, "seq int, id string, product_id string, creation_date string, "
+                                     "confirmation_status string, arrival_date string").repartition(7)
+    typed = load.type_bookings(df, keep=("seq",))
+    got = {r.id: (r.arrival_position, r.days_late)
+           for r in bookings.late_booking_report(typed, [F.col("seq")], min_days_late=3, rows_per_block=37).collect()}
     want, latest = {}, None
-    for r in in_order:
-        if latest is not None and (latest - r.creation_date).days >= 3:
-            want[r.id] = (latest - r.creation_date).days
-        latest = r.creation_date if latest is None else max(latest, r.creation_date)
+    for seq, bid, _, created, _, _ in rows:
+        d = dt.date.fromisoformat(created)
+        if latest is not None and (latest - d).days >= 3:
+            want[bid] = (seq + 1, (latest - d).days)
+        latest = d if latest is None else max(latest, d)
     assert got == want
