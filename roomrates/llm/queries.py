@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomrates.llm import byte_bpe, exact_dedup, line_dedup
+from roomrates.llm import byte_bpe, exact_dedup, line_dedup, packing
 from roomrates.llm.common import read_table, sha256_hex
 
 # The split pattern that goes with the byte-level rank files.
@@ -45,3 +45,9 @@ def byte_bpe_tokens(spark: SparkSession, base_dir: str, tokenizer_dir: str | Non
         sha256_hex("ids").alias("ids_sha256"),
         sha256_hex("decoded").alias("decoded_sha256"),
     )
+
+
+def packed_sequences(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each document's tokens lie when all are packed into sequences of 4096 tokens."""
+    definition = _vocabulary_file("word_bpe_49k.json", tokenizer_dir).decode()
+    return packing.pack_documents(read_table(spark, base_dir, "documents"), definition)
