@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomrates.llm import byte_bpe, exact_dedup, line_dedup, packing
+from roomrates.llm import bit_sliced, byte_bpe, exact_dedup, line_dedup, packing
 from roomrates.llm.common import read_table, sha256_hex
 
 # The split pattern that goes with the byte-level rank files.
@@ -51,3 +51,8 @@ def packed_sequences(spark: SparkSession, base_dir: str, tokenizer_dir: str | No
     """Where each document's tokens lie when all are packed into sequences of 4096 tokens."""
     definition = _vocabulary_file("word_bpe_49k.json", tokenizer_dir).decode()
     return packing.pack_documents(read_table(spark, base_dir, "documents"), definition)
+
+
+def similar_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The twenty most similar vectors of every twentieth vector, by exact integer inner product."""
+    return bit_sliced.top_products(read_table(spark, base_dir, "embeddings"))
