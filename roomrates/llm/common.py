@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +28,21 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def share_package_path(spark: SparkSession) -> None:
+    """Let Python workers import this package from where the calling process has it.
+
+    It matters where they run on the same machine or a shared file system; elsewhere the package
+    comes with ``--py-files`` and the unknown folder does no harm.
+    """
+    root = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+    environment = spark.sparkContext.environment
+    paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
+    if root not in paths:
+        environment["PYTHONPATH"] = os.pathsep.join([*paths, root])
+
+
 def read_table(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
+    share_package_path(spark)
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{table}.parquet")
 
 

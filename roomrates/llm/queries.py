@@ -8,15 +8,23 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomrates.llm import bit_sliced, byte_bpe, exact_dedup, line_dedup, packing
+from roomrates.llm import bit_sliced, byte_bpe, exact_dedup, line_dedup, packing, quality
 from roomrates.llm.common import read_table, sha256_hex
 
 # The split pattern that goes with the byte-level rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# A document counts as good from this score on.
+GOOD_QUALITY = 0.3
+
+
+def held_out(doc_id: str = "doc_id") -> Column:
+    """Every fifth document by a checksum of its id; its label is for testing only."""
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 5 == 0, F.lit(False))
+
 
 def _vocabulary_file(name: str, tokenizer_dir: str | None) -> bytes:
     """A file of the public tokenizers' folder, by default the one TOKENIZER_DIR names."""
@@ -56,3 +64,12 @@ def packed_sequences(spark: SparkSession, base_dir: str, tokenizer_dir: str | No
 def similar_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """The twenty most similar vectors of every twentieth vector, by exact integer inner product."""
     return bit_sliced.top_products(read_table(spark, base_dir, "embeddings"))
+
+
+def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How good each document's text is, by the labels of similar documents."""
+    documents, labels = (read_table(spark, base_dir, table) for table in ("documents", "labels"))
+    model = quality.fit_quality(documents, labels.where(~held_out()))
+    return quality.score_quality(documents, model).select(
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= GOOD_QUALITY).cast("int").alias("predicted")
+    )
