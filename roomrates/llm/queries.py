@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomrates.llm import bit_sliced, byte_bpe, exact_dedup, line_dedup, packing, quality
+from roomrates.llm import bit_sliced, byte_bpe, exact_dedup, line_dedup, packing, quality, secrets
 from roomrates.llm.common import read_table, sha256_hex
 
 # The split pattern that goes with the byte-level rank files.
@@ -73,3 +73,22 @@ def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.score_quality(documents, model).select(
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= GOOD_QUALITY).cast("int").alias("predicted")
     )
+
+
+def secret_spans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where each document holds credentials, by fixed patterns and by the trained tagger."""
+    documents = read_table(spark, base_dir, "documents")
+    found = secrets.find_secrets(documents, secrets.fit_tagger(documents))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id",
+        *map(count, ("assign", "access", "hex")),
+        sha256_hex(listed(F.filter("spans", lambda x: x["kind"] != "tagged"))).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
