@@ -33,7 +33,7 @@ def canonical_lines(text: Column) -> Column:
     text = F.lower(text)
     for spelling, usual in EQUIVALENT.items():
         text = F.replace(text, F.lit(spelling), F.lit(usual))
-    lines = F.transform(F.split(F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", " "), "\n", -1), F.btrim)
+    lines = F.transform(F.split(F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", " "), "\n", -1), lambda line: F.btrim(line))
     return F.filter(lines, lambda line: (line != "") & ~line.rlike(COPYRIGHT_LINE))
 
 

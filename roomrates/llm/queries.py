@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomrates.llm import bit_sliced, byte_bpe, exact_dedup, license_scan, line_dedup, packing, quality, secrets
+from roomrates.llm import bit_sliced, byte_bpe, exact_dedup, license_scan, line_dedup, near_dedup, packing, quality, secrets
 from roomrates.llm.common import read_table, sha256_hex
 
 # The split pattern that goes with the byte-level rank files.
@@ -97,3 +97,8 @@ def secret_spans(spark: SparkSession, base_dir: str) -> DataFrame:
 def licenses(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which documents are licence texts or carry licence notices."""
     return license_scan.find_licenses(read_table(spark, base_dir, "documents"))
+
+
+def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of documents that are nearly the same, and which one of each stays."""
+    return near_dedup.near_duplicates(read_table(spark, base_dir, "documents"))
