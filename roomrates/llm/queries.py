@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomrates.llm import bit_sliced, byte_bpe, exact_dedup, license_scan, line_dedup, near_dedup, packing, quality, secrets
+from roomrates.llm import bit_sliced, byte_bpe, exact_dedup, license_scan, line_dedup, near_dedup, packing, passage_dedup, quality, secrets
 from roomrates.llm.common import read_table, sha256_hex
 
 # The split pattern that goes with the byte-level rank files.
@@ -102,3 +102,9 @@ def licenses(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of documents that are nearly the same, and which one of each stays."""
     return near_dedup.near_duplicates(read_table(spark, base_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many words of each document lie in passages that occur earlier, and what is left of it."""
+    left = passage_dedup.drop_repeated_passages(read_table(spark, base_dir, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", sha256_hex("text").alias("kept_sha256"))
