@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roomrates.llm.common import WHITE_SPACE, ascii_lower, whole_text
+from roomrates.llm.common import WHITE_SPACE, ascii_lower, stored, whole_text
 
 
 def line_key(line: Column) -> Column:
@@ -24,23 +26,27 @@ def drop_repeated_lines(
     text_column: str = "text",
     min_documents: int = 5,
     min_length: int = 40,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Drop lines whose key at least ``min_documents`` documents hold.
 
-    Returns the id, ``text`` (the lines that stay, in order), ``n_lines`` and ``n_dropped``. Keys
+    Returns the id, ``text`` (the lines that stay, in order), ``n_lines``, ``n_dropped`` and the
+    columns named in ``keep`` as they are. Keys
     shorter than ``min_length`` characters never count. The document with the largest id keeps its
     copies of the line. A missing or empty text is one empty line. Ids are taken as unique; rows
     without an id keep their text.
 
     Lines are counted by hash with partial aggregation, each once per document, so a line found
-    everywhere costs one row per task. Only positions travel back to the texts.
+    everywhere costs one row per task. The repeated keys are stored, so that Spark knows their size
+    and broadcasts them, or splits the rows of a very common line over several tasks. Only
+    positions travel back to the texts.
     """
-    texts = documents.select(F.col(id_column).alias("doc_id"), whole_text(text_column).alias("_text"))
+    texts = documents.select(F.col(id_column).alias("doc_id"), whole_text(text_column).alias("_text"), *keep)
     lines = F.split(F.col("_text"), "\n", -1)
     keys = F.transform(lines, line_key)
     long_enough = F.char_length("_key") >= min_length
 
-    frequent = (
+    frequent = stored(
         texts.where(F.col("doc_id").isNotNull())
         .select("doc_id", F.explode(F.array_distinct(keys)).alias("_key"))
         .where(long_enough)
@@ -48,7 +54,8 @@ def drop_repeated_lines(
         .groupBy("_h1", "_h2")
         .agg(F.count(F.lit(1)).alias("_documents"), F.max("doc_id").alias("_last"))
         .where(F.col("_documents") >= min_documents)
-        .drop("_documents")
+        .drop("_documents"),
+        "repeated-lines",
     )
     dropped = (
         texts.select("doc_id", F.posexplode(keys).alias("_pos", "_key"))
@@ -71,5 +78,6 @@ def drop_repeated_lines(
             .alias("text"),
             count.cast("long").alias("n_lines"),
             F.coalesce(F.size("_dropped"), F.lit(0)).cast("long").alias("n_dropped"),
+            *keep,
         )
     )

@@ -161,3 +161,19 @@ def score_quality(documents: DataFrame, model: QualityModel, id_column: str = "d
     texts = documents.select(F.col(id_column).alias("doc_id"), whole_text(text_column).alias("_text"))
     id_type = texts.schema["doc_id"].dataType.simpleString()
     return texts.mapInArrow(score, f"doc_id {id_type}, score double")
+
+
+def drop_bad_texts(documents: DataFrame, model: QualityModel, least: float, text_column: str = "text") -> DataFrame:
+    """The rows, with all their columns, whose text scores ``least`` or more."""
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+    at = documents.columns.index(text_column)
+
+    def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        terms = _Terms()
+        for batch in batches:
+            for start in range(0, batch.num_rows, 500):
+                part = batch.slice(start, 500)
+                texts = [text or "" for text in part.column(at).to_pylist()]
+                yield part.filter(pa.array(shared.value.score(term_counts(texts, terms)) >= least))
+
+    return documents.mapInArrow(keep, documents.schema)

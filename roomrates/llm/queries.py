@@ -26,7 +26,7 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 5 == 0, F.lit(False))
 
 
-def _vocabulary_file(name: str, tokenizer_dir: str | None) -> bytes:
+def vocabulary_file(name: str, tokenizer_dir: str | None = None) -> bytes:
     """A file of the public tokenizers' folder, by default the one TOKENIZER_DIR names."""
     with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name), "rb") as file:
         return file.read()
@@ -45,7 +45,7 @@ def repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def byte_bpe_tokens(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Token counts and digests of every document in byte-level BPE, and of the text decoded again."""
-    rank_file = _vocabulary_file("byte_bpe_50k.tiktoken", tokenizer_dir)
+    rank_file = vocabulary_file("byte_bpe_50k.tiktoken", tokenizer_dir)
     encoded = byte_bpe.encode_texts(read_table(spark, base_dir, "documents"), rank_file, SPLIT_PATTERN)
     return encoded.select(
         "doc_id",
@@ -57,7 +57,7 @@ def byte_bpe_tokens(spark: SparkSession, base_dir: str, tokenizer_dir: str | Non
 
 def packed_sequences(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each document's tokens lie when all are packed into sequences of 4096 tokens."""
-    definition = _vocabulary_file("word_bpe_49k.json", tokenizer_dir).decode()
+    definition = vocabulary_file("word_bpe_49k.json", tokenizer_dir).decode()
     return packing.pack_documents(read_table(spark, base_dir, "documents"), definition)
 
 

@@ -182,3 +182,24 @@ def find_secrets(
     id_type = texts.schema["doc_id"].dataType.simpleString()
     columns = f"doc_id {id_type}, spans array<struct<kind:string,start:int,end:int>>" + ", text string" * with_text
     return texts.mapInArrow(partial(_scan, shared=shared, with_text=with_text), columns)
+
+
+def mask_secrets(documents: DataFrame, tagger: SecretTagger, text_column: str = "text") -> DataFrame:
+    """The rows with all their columns, and every secret in the text masked; a missing text stays missing."""
+    shared = documents.sparkSession.sparkContext.broadcast(tagger)
+    at = documents.columns.index(text_column)
+
+    def mask(text: str | None) -> str | None:
+        if not text:
+            return text
+        known = pattern_spans(text)
+        return masked(text, known + tagged_spans(text, shared.value, known))
+
+    def replace(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 1000):
+                part = batch.slice(start, 1000)
+                texts = pa.array([mask(text) for text in part.column(at).to_pylist()], part.schema.field(at).type)
+                yield part.set_column(at, part.schema.field(at), texts)
+
+    return documents.mapInArrow(replace, documents.schema)
