@@ -83,7 +83,7 @@ def _spread(level: Callable, window: int, buckets: int, keep_first: bool):
                     continue
                 places, first, single = sort_runs(tuple(map(np.concatenate, zip(*found))))
                 bucket = (places[0][:, 0] % np.uint64(buckets)).astype(np.int64)
-                yield _packed(places, ~first if keep_first else ~single, bucket, True)
+                yield _packed(places, ~first if keep_first else ~single, bucket[:1].repeat(len(bucket)), True)
                 yield _packed(places, first, bucket, False)
 
     return spread
@@ -137,9 +137,9 @@ def _repeated(texts: DataFrame, level: Callable, window: int, width: int, keep_f
     """``doc_id`` and the sorted positions of its runs that are repeated (or only those that are not the first)."""
     tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     dealt = texts.mapInArrow(
-        _spread(level, window, 4 * tasks, keep_first), "bucket long, settled boolean, hashes binary, ids binary, starts binary"
+        _spread(level, window, tasks, keep_first), "bucket long, settled boolean, hashes binary, ids binary, starts binary"
     )
-    found = dealt.repartition(tasks, "bucket").mapInArrow(_gather(width, keep_first), "doc_id long, start int")
+    found = dealt.repartitionById(tasks, F.col("bucket").cast("int")).mapInArrow(_gather(width, keep_first), "doc_id long, start int")
     return found.groupBy("doc_id").agg(F.collect_set("start").alias("starts"))
 
 
