@@ -31,7 +31,7 @@ REGION_SIZE = 2048
 LEAST_EQUAL = 32
 # Partners that a document is first compared with, the likeliest ones. Every pair whose documents
 # are still apart after that follows.
-FIRST_PARTNERS = 4
+FIRST_PARTNERS = 3
 
 _random = np.random.default_rng(20)
 _FLIPS = _random.integers(0, 1 << 32, VALUES, dtype=np.uint32)
@@ -127,21 +127,29 @@ def _region_members(unique: DataFrame) -> DataFrame:
 def likely_pairs(groups: np.ndarray, sketches: np.ndarray, most: int | None) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of a region's documents, in different groups, whose signatures agree well enough.
 
-    With ``most``, each document is paired only with so many of those before it, the likeliest.
+    With ``most``, each document is paired only with so many of those before it, the likeliest and
+    of these the first. Every document that is in any pair without it is in one with it, too.
     """
     left, right = [], []
+    partner = np.full(len(groups), -1)
     for start in range(0, len(groups), 64):
         rows = slice(start, start + 64)
-        equal = (sketches[rows, None, :] == sketches[None, : start + 64, :]).sum(axis=2, dtype=np.uint8)
+        equal = (sketches[rows, None, :] == sketches[None, : start + 64, :]).sum(axis=2, dtype=np.int64)
         earlier = np.arange(equal.shape[1]) < np.arange(start, start + len(equal))[:, None]
         equal[~earlier | (groups[rows, None] == groups[None, : start + 64])] = 0
-        if most is not None and equal.shape[1] > most:
-            least = np.partition(equal, -most, axis=1)[:, -most, None]
-            equal[equal < least] = 0
         a, b = np.nonzero(equal >= LEAST_EQUAL)
+        if most is not None and equal.shape[1] > most:
+            partner[b] = a + start
+            rank = equal * len(groups) - np.arange(equal.shape[1])
+            best = np.argpartition(-rank, most - 1, axis=1)[:, :most]
+            a, at = np.nonzero(np.take_along_axis(equal, best, axis=1) >= LEAST_EQUAL)
+            b = best[a, at]
         left.append(a + start)
         right.append(b)
-    return np.concatenate(left), np.concatenate(right)
+    a, b = np.concatenate(left), np.concatenate(right)
+    partner[a] = partner[b] = -1
+    missed = np.flatnonzero(partner >= 0)
+    return np.append(a, partner[missed]), np.append(b, missed)
 
 
 def _compare(most: int | None):
@@ -176,16 +184,13 @@ def _as_tables(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches([batch])
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full shingle sets are alike enough."""
-    pairs = stored(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = stored(texts.join(wanted, "doc_id", "left_semi").mapInArrow(_shingles, "doc_id long, shingles array<long>"), "sets")
     side = {name: sets.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"of_{name}")) for name in "ab"}
     shared = F.size(F.array_intersect("of_a", "of_b"))
     return (
-        pairs.join(side["a"], "a")
-        .join(side["b"], "b")
+        pairs.join(side["a"].hint("merge"), "a")
+        .join(side["b"].hint("merge"), "b")
         .withColumn("shared", shared)
         .where(100 * F.col("shared") >= percent * (F.size("of_a") + F.size("of_b") - F.col("shared")))
         .select("a", "b")
@@ -217,7 +222,7 @@ def near_duplicates(
     sketches = unique.select("doc_id", "sketch")
 
     members = _region_members(unique)
-    labels = None
+    labels = tried = sets = None
     for most in (FIRST_PARTNERS, None):
         rows = members.join(sketches, "doc_id")
         if labels is None:
@@ -230,8 +235,18 @@ def near_duplicates(
             apart = apart.where("low < high").select("region")
             rows = named.join(apart, "region").join(sketches, "doc_id")
         rows = rows.select("region", "doc_id", "component", "sketch")
-        pairs = rows.repartition("region").sortWithinPartitions("region").mapInArrow(_compare(most), "a long, b long")
-        links = _confirmed(pairs, texts, percent)
+        rows = rows.repartition("region").sortWithinPartitions("region", "doc_id")
+        pairs = rows.mapInArrow(_compare(most), "a long, b long")
+        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        if tried is None:
+            tried = pairs = stored(pairs, "pairs")
+            # The sets of every document that has a likely partner; they serve both rounds.
+            wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+            wanted = texts.join(wanted.hint("shuffle_hash"), "doc_id", "left_semi")
+            sets = stored(wanted.mapInArrow(_shingles, "doc_id long, shingles array<long>"), "sets")
+        else:
+            pairs = pairs.join(tried, ["a", "b"], "left_anti")
+        links = _confirmed(pairs, sets, percent)
         if labels is None:
             labels = connected_components(links)
         else:
