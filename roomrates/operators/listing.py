@@ -212,12 +212,15 @@ def building_groups(priced: DataFrame, group_keys: tuple[str, ...] = ()) -> Data
     grouped = priced.groupBy(*group_keys, "building_name").agg(
         F.sort_array(F.collect_list(_summary_struct())).alias("_sorted")
     )
-    w = Window.partitionBy(*group_keys).orderBy(F.col("building_name").asc_nulls_last()) if group_keys else (
-        Window.orderBy(F.col("building_name").asc_nulls_last())
-    )
-    return grouped.select(
+    # Only the distinct names are numbered together; the arrays stay where they were built.
+    w = Window.partitionBy(*group_keys).orderBy(F.col("building_name").asc_nulls_last())
+    keys = [*group_keys, "building_name"]
+    names = priced.select(*keys).distinct().withColumn("_position", F.row_number().over(w).cast("int"))
+    names = names.select("_position", *[F.col(k).alias(f"_name_{k}") for k in keys])
+    same = [F.col(k).eqNullSafe(F.col(f"_name_{k}")) for k in keys]
+    return grouped.join(names, same).select(
         *group_keys,
-        F.row_number().over(w).cast("int").alias("position"),
+        F.col("_position").alias("position"),
         "building_name",
         _strip_sort_keys(F.col("_sorted")).alias("products"),
     )

@@ -96,6 +96,16 @@ class RoomData:
     def listing(self) -> DataFrame:
         return listing.product_listing(self.clustered, self.buildings, self.prices, self.cluster_rates)
 
+    @cached_property
+    def unrated_listing(self) -> DataFrame:
+        """The same listing for reports that use no booking rate.
+
+        Its rates are not measured beforehand, so Spark drops them, and the scan of all bookings
+        behind them, from plans that never read them.
+        """
+        rates = self.metrics.select("cluster_key", "booking_rate")
+        return listing.product_listing(self.clustered, self.buildings, self.prices, rates)
+
     @cached_property
     def priced(self) -> DataFrame:
         return listing.recommended_prices(self.listing)

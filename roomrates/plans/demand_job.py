@@ -40,21 +40,24 @@ def table_paths(output: str) -> DemandTables:
 
 
 def run_demand_job(
-    spark: SparkSession, products: DataFrame, bookings: DataFrame, output: str
+    spark: SparkSession, products: DataFrame, bookings: DataFrame, output: str, single_file: bool = False
 ) -> DataFrame:
-    """Build and store the demand tables from typed products and bookings; return the insights."""
+    """Build and store the demand tables from typed products and bookings; return the insights.
+
+    ``single_file`` writes each per-cluster table as one sorted file, for people who open it by hand.
+    """
     if products.isEmpty():
         raise EmptyProductsError("products has no rows")
     paths = table_paths(output)
     clustered = demand.clustered_products(products)
     write_parquet(clustered, paths.clustered_products)
     stored_clusters = spark.read.parquet(paths.clustered_products)
-    write_parquet(demand.cluster_summary(stored_clusters), paths.cluster_summary, single_file=True,
+    write_parquet(demand.cluster_summary(stored_clusters), paths.cluster_summary, single_file=single_file,
                   sort_by=["cluster_key"])
-    write_parquet(demand.cluster_metrics(stored_clusters, bookings), paths.cluster_metrics, single_file=True,
+    write_parquet(demand.cluster_metrics(stored_clusters, bookings), paths.cluster_metrics, single_file=single_file,
                   sort_by=["cluster_key"])
     metrics = spark.read.parquet(paths.cluster_metrics)
-    write_parquet(demand.pricing_insights(metrics), paths.pricing_insights, single_file=True,
+    write_parquet(demand.pricing_insights(metrics), paths.pricing_insights, single_file=single_file,
                   sort_by=["cluster_key"])
     return spark.read.parquet(paths.pricing_insights)
 

@@ -2,7 +2,8 @@
 
 Each table is read, typed by position, stamped with one load time for the run, cleaned (prices
 above zero only) and written with overwrite, so a re-run replaces the output. An empty input
-writes nothing and keeps any earlier output; a failing table is reported and the others still
+file writes nothing and keeps any earlier output, while a table whose rows are all cleaned away is
+written empty; a failing table is reported and the others still
 load. The job returns one report row per table: name, status (``written``, ``empty`` or
 ``failed``), rows written and the error message.
 """

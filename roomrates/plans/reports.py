@@ -166,7 +166,7 @@ def listing_sorted(spark: SparkSession, base: str) -> DataFrame:
 
 def building_room_counts(spark: SparkSession, base: str) -> DataFrame:
     """Listing rows and distinct room-nights per building."""
-    return listing.building_room_counts(RoomData(spark, base).listing)
+    return listing.building_room_counts(RoomData(spark, base).unrated_listing)
 
 
 def building_groups(spark: SparkSession, base: str) -> DataFrame:
@@ -210,7 +210,7 @@ def role_filtered_listing(spark: SparkSession, base: str) -> DataFrame:
 def listing_totals(spark: SparkSession, base: str) -> DataFrame:
     """Listing rows and distinct buildings each saved filter request returns, zero included."""
     d = RoomData(spark, base)
-    return requests.listing_totals(d.listing, d.requests("filter_requests"))
+    return requests.listing_totals(d.unrated_listing, d.requests("filter_requests"))
 
 
 # Multi-currency view -------------------------------------------------------------------------
@@ -218,28 +218,28 @@ def listing_totals(spark: SparkSession, base: str) -> DataFrame:
 
 def multi_currency_products(spark: SparkSession, base: str) -> DataFrame:
     """One row per listed room-night with a currency-to-price map."""
-    return currency.multi_currency_products(RoomData(spark, base).listing)
+    return currency.multi_currency_products(RoomData(spark, base).unrated_listing)
 
 
 def multi_currency_pages(spark: SparkSession, base: str) -> DataFrame:
     """For each saved currency view, its page of room-nights sorted by one currency's price."""
     d = RoomData(spark, base)
-    return currency.multi_currency_pages(currency.multi_currency_products(d.listing), d.requests("currency_views"))
+    return currency.multi_currency_pages(currency.multi_currency_products(d.unrated_listing), d.requests("currency_views"))
 
 
 def distinct_currencies(spark: SparkSession, base: str) -> DataFrame:
     """The sorted currency codes present in the multi-currency view."""
-    return currency.distinct_currencies(currency.multi_currency_products(RoomData(spark, base).listing))
+    return currency.distinct_currencies(currency.multi_currency_products(RoomData(spark, base).unrated_listing))
 
 
 def currency_pivot(spark: SparkSession, base: str) -> DataFrame:
     """Room-night by currency price table for the six standard currencies."""
-    return currency.currency_pivot(currency.multi_currency_products(RoomData(spark, base).listing))
+    return currency.currency_pivot(currency.multi_currency_products(RoomData(spark, base).unrated_listing))
 
 
 def currency_coverage(spark: SparkSession, base: str) -> DataFrame:
     """How many room-nights and currency codes the multi-currency view covers."""
-    return currency.currency_coverage(currency.multi_currency_products(RoomData(spark, base).listing))
+    return currency.currency_coverage(currency.multi_currency_products(RoomData(spark, base).unrated_listing))
 
 
 # Exports -------------------------------------------------------------------------------------
@@ -258,7 +258,7 @@ def export_building_groups_json(spark: SparkSession, base: str) -> DataFrame:
 
 def export_multi_currency_json(spark: SparkSession, base: str) -> DataFrame:
     """Writes one JSON document per multi-currency room-night and returns the documents."""
-    docs = exports.multi_currency_documents(currency.multi_currency_products(RoomData(spark, base).listing))
+    docs = exports.multi_currency_documents(currency.multi_currency_products(RoomData(spark, base).unrated_listing))
     path = f"{run_folder(spark, 'multi-currency-json')}/documents"
     stored = f"{path}-table"
     write_parquet(docs, stored)
@@ -474,7 +474,8 @@ def generate_prices(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _stream_source(spark: SparkSession, base: str) -> DataFrame:
-    return booking_streams.read_booking_stream(spark, base, file_pattern="bookings.parquet")
+    """The bookings extract, a single file or a folder of files."""
+    return booking_streams.read_booking_stream(spark, f"{base.rstrip('/')}/bookings.parquet")
 
 
 def _finish(query) -> None:

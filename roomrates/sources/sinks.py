@@ -2,7 +2,7 @@
 
 Writers overwrite by default, so a re-run replaces its output instead of adding a second copy,
 and count the rows they write with an observation collected during the write itself (no second
-pass over the data). An empty table is not written at all, so earlier output stays.
+pass over the data). An empty result replaces earlier output like any other.
 """
 
 from __future__ import annotations
@@ -29,13 +29,11 @@ def write_parquet(
     sort_by: list[str] | None = None,
     partition_by: list[str] | None = None,
 ) -> int:
-    """Write ``df`` as Parquet and return the rows written; an empty frame writes nothing (0).
+    """Write ``df`` as Parquet and return the rows written; an empty frame writes an empty table.
 
     ``single_file`` gathers the table into one file, which suits only small results such as
     per-cluster tables; large tables keep their partitioning.
     """
-    if df.isEmpty():
-        return 0
     out = df
     if single_file:
         out = out.repartition(1)

@@ -8,7 +8,7 @@ absolute values, which makes a replayed batch harmless.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -120,15 +120,20 @@ def stream_weekly_bookings(
     rows older than the watermark are dropped. Weeks start on Monday.
     """
     typed = load.type_bookings(raw).where(F.col("creation_date").isNotNull())
-    event_time = F.col("creation_date").cast("timestamp")
+    # Windows are cut in UTC, so days become and leave timestamps there, whatever the session's zone.
+    event_time = F.timestamp_seconds(F.unix_date("creation_date").cast("long") * 86400)
+
+    def day(moment: str) -> Column:
+        return F.date_from_unix_date((F.unix_seconds(moment) / 86400).cast("int"))
+
     weekly = (
         typed.select(event_time.alias("created_at"))
         .withWatermark("created_at", lateness)
         .groupBy(F.window("created_at", "7 days", startTime="4 days"))
         .agg(F.count(F.lit(1)).alias("bookings"))
         .select(
-            F.col("window.start").cast("date").alias("week_start"),
-            F.date_sub(F.col("window.end").cast("date"), 1).alias("week_end"),
+            day("window.start").alias("week_start"),
+            F.date_sub(day("window.end"), 1).alias("week_end"),
             "bookings",
         )
     )
