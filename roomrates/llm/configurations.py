@@ -11,8 +11,8 @@ from collections.abc import Iterator
 import numpy as np
 
 # Configurations that the linear program mixes at most, and the lengths priced at a time.
-LP_STEPS = 1000
-PRICED_LENGTHS = 160
+LP_STEPS = 500
+PRICED_LENGTHS = 100
 # Share of what a configuration could take of its scarcest length that one step takes.
 LP_SHARE = 0.8
 # How strongly a length's price falls as more of it is covered.
@@ -81,13 +81,18 @@ def solve_program(counts: dict[int, int], capacity: int) -> list[tuple[Configura
 
 
 def fullest_configuration(counts: dict[int, int], capacity: int) -> Configuration:
-    """The longest length left with the lengths that fill the rest best."""
+    """The longest length left with lengths that fill the rest best, long ones first.
+
+    Short pieces are kept for later, when they are needed to fill what nothing else fits.
+    """
     longest = max(counts)
     rest = dict(counts)
     rest[longest] -= 1
     reachable, steps = 1, []
-    mask = (1 << (capacity - longest + 1)) - 1
-    for length in sorted(rest):
+    mask, full = (1 << (capacity - longest + 1)) - 1, 1 << (capacity - longest)
+    for length in sorted(rest, reverse=True):
+        if reachable & full:
+            break
         for bundle in _copies(rest[length], length, capacity - longest):
             steps.append((length, bundle, reachable))
             reachable |= (reachable << (length * bundle)) & mask
