@@ -196,6 +196,30 @@ def filtered_building_groups(spark: SparkSession, base: str) -> DataFrame:
     return listing.building_groups(priced, group_keys=("request_id",))
 
 
+# The offer that the summer price review looks at: suites of the two main houses.
+SUMMER_SUITES = requests.ListingFilter(
+    buildings=("Harbour Wing", "Cedar Hall"),
+    room_types=("Suite", "Junior Suite"),
+    grades=(4, 5),
+    arrival_from="2025-06-01",
+    arrival_to="2025-08-31",
+)
+
+
+def prices_for_request(
+    spark: SparkSession, base: str, request: requests.ListingFilter = SUMMER_SUITES
+) -> DataFrame:
+    """What each room that passes one caller's filters should cost.
+
+    The filters choose rows only; booking rates always come from all rooms and bookings.
+    """
+    priced = listing.recommended_prices(requests.filter_listing(RoomData(spark, base).listing, request))
+    return priced.select(
+        "building_name", "product_id", "room_name", "beds", "room_type", "private_pool",
+        "current_price", "recommended_price", "currency",
+    )
+
+
 def resolve_request_roles(spark: SparkSession, base: str) -> DataFrame:
     """The effective role of each saved request and the filters that role may use."""
     return requests.resolve_request_roles(RoomData(spark, base).requests("filter_requests"))
