@@ -29,6 +29,9 @@ VALUES = TREES * DEPTHS[0]
 REGION_SIZE = 2048
 # Equal signature values from which on a pair is confirmed: 4.4 standard deviations under 0.75.
 LEAST_EQUAL = 32
+# Bits of a shingle set's profile. Each shingle sets one, so a bit that only one of two sets has
+# stands for a shingle that they do not share.
+PROFILE_BITS = 2048
 # Partners that a document is first compared with, the likeliest ones. Every pair whose documents
 # are still apart after that follows.
 FIRST_PARTNERS = 3
@@ -47,6 +50,24 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return out
 
 
+def profile(shingles: np.ndarray) -> np.ndarray:
+    """Which bits the members of a shingle set fall on, as 64-bit words."""
+    bits = np.zeros(PROFILE_BITS, dtype=np.uint8)
+    bits[(shingles % np.uint64(PROFILE_BITS)).astype(np.int64)] = 1
+    return np.packbits(bits).view(np.uint64)
+
+
+def may_be_alike(
+    profiles: np.ndarray, sizes: np.ndarray, a: np.ndarray, b: np.ndarray, percent: int
+) -> np.ndarray:
+    """Which pairs can reach a similarity of ``percent``; no pair that does is ruled out."""
+    of_a, of_b = profiles[a], profiles[b]
+    only_a = np.bitwise_count(of_a & ~of_b).sum(axis=1, dtype=np.int64)
+    only_b = np.bitwise_count(of_b & ~of_a).sum(axis=1, dtype=np.int64)
+    shared = np.minimum(sizes[a] - only_a, sizes[b] - only_b)
+    return 100 * shared >= percent * (sizes[a] + sizes[b] - shared)
+
+
 def regions(signatures: np.ndarray, depth: int) -> np.ndarray:
     """The region of each signature (row) in each tree (column) at some depth."""
     out = np.broadcast_to(mix(np.arange(1, TREES + 1, dtype=np.uint64) * np.uint64(depth + 1)), (len(signatures), TREES))
@@ -57,7 +78,7 @@ def regions(signatures: np.ndarray, depth: int) -> np.ndarray:
 
 
 def _describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Size, digest, signature and first regions of each text's shingle set."""
+    """Size, digest, signature, profile and first regions of each text's shingle set."""
     words = WordHashes()
     for batch in batches:
         for start in range(0, batch.num_rows, 1000):
@@ -70,9 +91,11 @@ def _describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pa.array([each.tobytes() and np.array([each.sum(), mix(each).sum()]).tobytes() for each in sets], pa.binary()),
                 pa.array([row.tobytes() for row in signed], pa.binary()),
                 pa.array([row.tobytes() for row in signed.astype(np.uint8)], pa.binary()),  # enough to compare
+                pa.array([profile(each).tobytes() for each in sets], pa.binary()),
                 pa.array(list(regions(signed, DEPTHS[0])), pa.list_(pa.int64())),
             ]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "digest", "signature", "sketch", "regions"])
+            names = ["doc_id", "n_shingles", "digest", "signature", "sketch", "profile", "regions"]
+            yield pa.RecordBatch.from_arrays(columns, names)
 
 
 def _shingles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,8 +147,11 @@ def _region_members(unique: DataFrame) -> DataFrame:
     return stored(members, "region-members")
 
 
-def likely_pairs(groups: np.ndarray, sketches: np.ndarray, most: int | None) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of a region's documents, in different groups, whose signatures agree well enough.
+def likely_pairs(
+    groups: np.ndarray, sketches: np.ndarray, profiles: np.ndarray, sizes: np.ndarray, most: int | None, percent: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a region's documents, in different groups, whose signatures agree well enough and
+    whose profiles allow a similarity of ``percent``.
 
     With ``most``, each document is paired only with so many of those before it, the likeliest and
     of these the first. Every document that is in any pair without it is in one with it, too.
@@ -138,6 +164,9 @@ def likely_pairs(groups: np.ndarray, sketches: np.ndarray, most: int | None) ->
         earlier = np.arange(equal.shape[1]) < np.arange(start, start + len(equal))[:, None]
         equal[~earlier | (groups[rows, None] == groups[None, : start + 64])] = 0
         a, b = np.nonzero(equal >= LEAST_EQUAL)
+        alike = may_be_alike(profiles, sizes, a + start, b, percent)
+        equal[a[~alike], b[~alike]] = 0
+        a, b = a[alike], b[alike]
         if most is not None and equal.shape[1] > most:
             partner[b] = a + start
             rank = equal * len(groups) - np.arange(equal.shape[1])
@@ -152,7 +181,7 @@ def likely_pairs(groups: np.ndarray, sketches: np.ndarray, most: int | None) ->
     return np.append(a, partner[missed]), np.append(b, missed)
 
 
-def _compare(most: int | None):
+def _compare(most: int | None, percent: int):
     """Read regions in order and pair their documents; a region may go on in the next batch."""
 
     def pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,9 +198,12 @@ def _compare(most: int | None):
                 starts, ends = starts[:-1], ends[:-1]
             ids, groups = table["doc_id"].to_numpy(), table["component"].to_numpy()
             sketches = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(-1, VALUES)
+            profiles = np.frombuffer(b"".join(table["profile"].to_pylist()), np.uint64).reshape(len(ids), -1)
+            sizes = table["n_shingles"].to_numpy()
             a, b = [ids[:0]], [ids[:0]]
             for start, end in zip(starts.tolist(), ends.tolist()):
-                x, y = likely_pairs(groups[start:end], sketches[start:end], most)
+                here = slice(start, end)
+                x, y = likely_pairs(groups[here], sketches[here], profiles[here], sizes[here], most, percent)
                 a.append(ids[start:end][x])
                 b.append(ids[start:end][y])
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], ["a", "b"])
@@ -213,13 +245,13 @@ def near_duplicates(
     texts = documents.select(
         F.col(id_column).cast("long").alias("doc_id"), whole_text(text_column).cast("binary").alias("_text")
     )
-    columns = "doc_id long, n_shingles long, digest binary, signature binary, sketch binary, regions array<long>"
+    columns = "doc_id long, n_shingles long, digest binary, signature binary, sketch binary, profile binary, regions array<long>"
     described = stored(texts.mapInArrow(_describe, columns), "signatures")
     first = described.where("n_shingles > 0").groupBy("n_shingles", "digest").agg(F.min("doc_id").alias("first_id"))
     first = stored(first, "equal-sets")
     unique = described.join(first.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
     unique = stored(unique.dropDuplicates(["doc_id"]), "unique-sets")
-    sketches = unique.select("doc_id", "sketch")
+    sketches = unique.select("doc_id", "n_shingles", "sketch", "profile")
 
     members = _region_members(unique)
     labels = tried = sets = None
@@ -234,9 +266,9 @@ def near_duplicates(
             apart = named.groupBy("region").agg(F.min("component").alias("low"), F.max("component").alias("high"))
             apart = apart.where("low < high").select("region")
             rows = named.join(apart, "region").join(sketches, "doc_id")
-        rows = rows.select("region", "doc_id", "component", "sketch")
+        rows = rows.select("region", "doc_id", "component", "n_shingles", "sketch", "profile")
         rows = rows.repartition("region").sortWithinPartitions("region", "doc_id")
-        pairs = rows.mapInArrow(_compare(most), "a long, b long")
+        pairs = rows.mapInArrow(_compare(most, percent), "a long, b long")
         pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         if tried is None:
             tried = pairs = stored(pairs, "pairs")
