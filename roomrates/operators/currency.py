@@ -5,28 +5,24 @@ Prices in different currencies are independent amounts; nothing converts between
 Scale: the listing is already hash-partitioned by room-night id after its joins, so folding it
 to one row per room-night adds no shuffle, and each room-night's map holds only its own few
 prices. Pages of the view are cut from exact global positions computed by a distributed sort
-(see ``ordering.with_global_position``), so a page far down the order never funnels the whole
-view through one task, and a page past the end is simply empty.
+(see ``ordering.with_global_position``) of ids and prices alone; names and maps are looked up for
+the rooms on a page. A page far down the order never funnels the whole view through one task, and
+a page past the end is simply empty.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomrates.operators.ordering import reliable_checkpoint, with_global_position
-from roomrates.operators.sizing import broadcast_if_small
 
 # The six standard currency codes given their own pivot columns.
 STANDARD_CURRENCIES = ("USD", "EUR", "GBP", "AED", "CHF", "JPY")
 # Only this exact direction text sorts descending.
 DESCENDING = "desc"
-# Upper bounds on the distinct currency codes of the view and on the distinct orderings the
-# saved views ask for; both are small control sets read on the driver.
-MAX_CURRENCY_CODES = 10_000
-MAX_VIEW_ORDERINGS = 1_000
-# Bound on the (view, ordering, page range) rows broadcast to the ranked view.
-MAX_VIEWS = 100_000
+# Neighbouring positions that are matched with pages together.
+POSITIONS_PER_BLOCK = 10_000
 
 
 def multi_currency_products(listing: DataFrame) -> DataFrame:
@@ -83,42 +79,35 @@ def currency_pivot(products: DataFrame, currencies: tuple[str, ...] = STANDARD_C
 def currency_coverage(products: DataFrame) -> DataFrame:
     """Room-nights, priced room-nights and distinct currency codes of the view, in one row."""
     exploded = products.select(
-        "product_id",
-        (F.size("prices") > 0).alias("_priced"),
-        F.explode_outer(F.map_keys("prices")).alias("_currency"),
+        F.posexplode_outer(F.map_keys("prices")).alias("_place", "_currency")
     )
+    # Every room-night is one row of the view, so its first exploded row stands for it.
     return exploded.agg(
-        F.countDistinct("product_id").alias("products"),
-        F.countDistinct(F.when(F.col("_priced"), F.col("product_id"))).alias("priced_products"),
+        F.count_if(F.coalesce(F.col("_place"), F.lit(0)) == 0).alias("products"),
+        F.count_if(F.col("_place") == 0).alias("priced_products"),
         F.countDistinct("_currency").alias("currencies"),
     )
 
 
-def _known_codes(products: DataFrame) -> list[str]:
-    codes = products.select(F.explode(F.map_keys("prices")).alias("c")).distinct().limit(MAX_CURRENCY_CODES + 1)
-    found = [r["c"] for r in codes.collect()]
-    if len(found) > MAX_CURRENCY_CODES:
-        raise ValueError(f"more than {MAX_CURRENCY_CODES} distinct currency codes")
-    return found
-
-
-def _view_ordering(views: DataFrame, known: list[str]) -> DataFrame:
-    """Each view's effective ordering: its sort key when some room holds it, with the direction.
+def _page_requests(products: DataFrame, views: DataFrame) -> DataFrame:
+    """Each view that can have rows, with its ordering and the first and last position of its page.
 
-    A key no room holds orders every room by id, whatever the direction, so all such views
-    share one ordering (NULL key, ascending).
+    An ordering is a currency code that some room holds after ``+`` or, for descending prices,
+    ``-``. Any other sort key orders all rooms by id, which is the empty ordering.
     """
-    holds = F.col("sort_by").isin(known) if known else F.lit(False)
-    key = F.when(holds, F.col("sort_by"))
-    desc = F.when(holds, F.coalesce(F.col("sort_direction") == F.lit(DESCENDING), F.lit(False))).otherwise(False)
-    return views.select("*", key.alias("_key"), desc.alias("_desc"))
-
-
-def _orderings(keyed_views: DataFrame) -> list[tuple[str | None, bool]]:
-    pairs = keyed_views.select("_key", "_desc").distinct().limit(MAX_VIEW_ORDERINGS + 1).collect()
-    if len(pairs) > MAX_VIEW_ORDERINGS:
-        raise ValueError(f"more than {MAX_VIEW_ORDERINGS} distinct view orderings")
-    return sorted(((r["_key"], bool(r["_desc"])) for r in pairs), key=lambda p: (p[0] is None, p[0] or "", p[1]))
+    codes = products.select(F.explode(F.map_keys("prices")).alias("_code")).distinct()
+    sign = F.when(F.col("sort_direction") == DESCENDING, "-").otherwise("+")
+    first = F.col("page").cast("long") * F.col("size")
+    return (
+        views.where((F.col("page") >= 0) & (F.col("size") > 0))
+        .join(codes, F.col("sort_by") == F.col("_code"), "left")
+        .select(
+            "view_id",
+            F.coalesce(F.concat(sign, "_code"), F.lit("")).alias("ordering"),
+            first.alias("_first"),
+            (first + F.col("size") - 1).alias("_last"),
+        )
+    )
 
 
 def multi_currency_pages(products: DataFrame, views: DataFrame) -> DataFrame:
@@ -128,59 +117,39 @@ def multi_currency_pages(products: DataFrame, views: DataFrame) -> DataFrame:
     the rest; ties and the tail go by product_id. Positions are 0-based. A negative page or
     size, size 0 or a page past the end yields no rows.
     """
-    # The view is read three times (codes, orderings, positions); materialise it once.
+    # The view is read for codes, positions and names; materialise it once.
     products = reliable_checkpoint(products)
-    keyed_views = _view_ordering(views, _known_codes(products))
-    orderings = _orderings(keyed_views)
-    if not orderings:
-        return products.limit(0).select(
-            F.lit(None).cast("long").alias("view_id"), F.lit(None).cast("long").alias("position"), *products.columns
-        )
-    spec = F.array(
-        *[
-            F.struct(
-                F.lit(i).alias("ordering"),
-                F.lit(key).cast("string").alias("sort_by"),
-                F.lit(desc).alias("desc"),
-            )
-            for i, (key, desc) in enumerate(orderings)
-        ]
-    )
-    per_ordering = products.select("*", F.explode(spec).alias("_o"))
-    price = F.try_element_at("prices", F.col("_o.sort_by"))
-    signed = F.when(F.col("_o.desc"), -price).otherwise(price)
-    keyed = per_ordering.select(
-        F.col("_o.ordering").alias("ordering"),
+    asked = reliable_checkpoint(_page_requests(products, views))
+    orderings = asked.agg(F.collect_set("ordering")).scalar()
+    code = F.when(F.col("ordering") != "", F.expr("substring(ordering, 2)"))
+    price = F.try_element_at("prices", code)
+    keyed = products.select("product_id", "prices", F.explode(orderings).alias("ordering")).select(
+        "ordering",
         price.isNull().alias("_tail"),
-        signed.alias("_signed"),
-        *products.columns,
+        F.when(F.col("ordering").startswith("-"), -price).otherwise(price).alias("_signed"),
+        "product_id",
     )
-    order = [F.col("ordering"), F.col("_tail"), F.col("_signed").asc_nulls_last(), F.col("product_id").asc_nulls_last()]
+    order = [F.col("ordering"), F.col("_tail"), F.col("_signed").asc_nulls_last(), F.col("product_id")]
     positioned = with_global_position(keyed, order, position="_global", start=0)
     starts = positioned.groupBy("ordering").agg(F.min("_global").alias("_start"))
-    ranked = positioned.join(F.broadcast(starts), "ordering").select(
-        "ordering", (F.col("_global") - F.col("_start")).alias("position"), *products.columns
+    # Pages meet positions by blocks, so that no ordering is gathered in one task.
+    blocks = (
+        asked.join(starts, "ordering")
+        .select("view_id", "_start", (F.col("_start") + F.col("_first")).alias("_from"),
+                (F.col("_start") + F.col("_last")).alias("_to"), "ordering")
+        .select("*", F.explode(F.sequence(_block("_from"), _block("_to"))).alias("_block"))
+        .withColumnRenamed("ordering", "_ordering")
     )
-    ordering_ids = products.sparkSession.createDataFrame(
-        [(i, key, desc) for i, (key, desc) in enumerate(orderings)], "ordering int, _okey string, _odesc boolean"
+    on_page = (
+        (F.col("_block") == _block("_global"))
+        & (F.col("_ordering") == F.col("ordering"))
+        & F.col("_global").between(F.col("_from"), F.col("_to"))
     )
-    view_keys = (
-        keyed_views.where((F.col("page") >= 0) & (F.col("size") > 0))
-        .join(
-            F.broadcast(ordering_ids),
-            keyed_views["_key"].eqNullSafe(ordering_ids["_okey"]) & (keyed_views["_desc"] == ordering_ids["_odesc"]),
-        )
-        .select(
-            "view_id",
-            "ordering",
-            (F.col("page").cast("long") * F.col("size").cast("long")).alias("_first"),
-            F.col("size").cast("long").alias("_size"),
-        )
-    )
-    pages = ranked.join(
-        broadcast_if_small(view_keys, MAX_VIEWS),
-        (ranked["ordering"] == view_keys["ordering"])
-        & (ranked["position"] >= view_keys["_first"])
-        & (ranked["position"] < view_keys["_first"] + view_keys["_size"]),
+    chosen = positioned.join(blocks, on_page).select(
+        "view_id", (F.col("_global") - F.col("_start")).alias("position"), "product_id"
     )
-    return pages.select("view_id", "position", *products.columns)
+    return chosen.join(products, "product_id").select("view_id", "position", *products.columns)
+
+
+def _block(position: str) -> Column:
+    return F.floor(F.col(position) / POSITIONS_PER_BLOCK)

@@ -14,7 +14,7 @@ room-nights found by an anti join against the distinct booked keys.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomrates.functions.rates import demand_label, price_multiplier, rate_3dp
@@ -216,6 +216,37 @@ def monthly_demand(counts: DataFrame) -> DataFrame:
     )
 
 
+def booking_pace(products: DataFrame, bookings: DataFrame) -> DataFrame:
+    """Bookings of each arrival month by whole weeks between booking and arrival.
+
+    Counts matched bookings with a status that were made no later than the arrival day.
+    ``bookings_so_far`` adds those made earlier, and ``share_so_far`` is their part of the month.
+    Bookings are counted per room-night and week before they meet the room-nights.
+    """
+    days = F.datediff("arrival_date", "creation_date")
+    weeks = F.floor(days / 7).cast("int").alias("weeks_before")
+    made = (
+        bookings.where(F.col("product_id").isNotNull() & F.col("confirmation_status").isNotNull() & (days >= 0))
+        .groupBy(F.col("product_id").alias("id"), "arrival_date", weeks)
+        .agg(F.count(F.lit(1)).alias("_bookings"))
+    )
+    rooms = products.groupBy("id", "arrival_date").agg(F.count(F.lit(1)).alias("_rooms"))
+    month = F.date_format("arrival_date", "yyyy-MM").alias("arrival_month")
+    weekly = rooms.join(made, ["id", "arrival_date"]).groupBy(month, "weeks_before").agg(
+        F.sum(F.col("_bookings") * F.col("_rooms")).alias("new_bookings")
+    )
+    # A month has one row per week by now.
+    whole_month = Window.partitionBy("arrival_month")
+    so_far = F.sum("new_bookings").over(whole_month.orderBy(F.col("weeks_before").desc()))
+    return weekly.select(
+        "arrival_month",
+        "weeks_before",
+        "new_bookings",
+        so_far.alias("bookings_so_far"),
+        rate_3dp(so_far, F.sum("new_bookings").over(whole_month)).alias("share_so_far"),
+    )
+
+
 def booking_lead_time_by_cluster(counts: DataFrame) -> DataFrame:
     """Matched, dated bookings per cluster with min, max and mean lead days."""
     agg = counts.where(F.col("dated") > 0).groupBy("cluster_key").agg(

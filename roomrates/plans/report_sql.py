@@ -166,6 +166,18 @@ FROM (
 )
 """
 
+BOOKING_PACE_SQL = TYPED_TABLES_SQL + f""", made AS (
+  SELECT strftime(arrival_date, '%Y-%m') AS arrival_month, CAST((arrival_date - creation_date) // 7 AS INT) AS weeks_before
+  FROM pwb WHERE confirmation_status IS NOT NULL AND creation_date <= arrival_date
+)
+SELECT m.arrival_month, m.weeks_before,
+  count(*) FILTER (WHERE o.weeks_before = m.weeks_before) AS new_bookings,
+  count(*) FILTER (WHERE o.weeks_before >= m.weeks_before) AS bookings_so_far,
+  {_rate("count(*) FILTER (WHERE o.weeks_before >= m.weeks_before)", "count(*)")} AS share_so_far
+FROM (SELECT DISTINCT arrival_month, weeks_before FROM made) m JOIN made o USING (arrival_month)
+GROUP BY ALL
+"""
+
 BOOKING_LEAD_TIME_BY_CLUSTER_SQL = TYPED_TABLES_SQL + """
 SELECT cluster_key, count(*) AS matched_bookings,
        CAST(min(arrival_date - creation_date) AS INTEGER) AS min_lead_days,
@@ -530,6 +542,7 @@ REPORT_SQL: dict[str, str] = {
     "demand_insights": DEMAND_INSIGHTS_SQL,
     "demand_tier_counts": DEMAND_TIER_COUNTS_SQL,
     "monthly_demand": MONTHLY_DEMAND_SQL,
+    "booking_pace": BOOKING_PACE_SQL,
     "booking_lead_time_by_cluster": BOOKING_LEAD_TIME_BY_CLUSTER_SQL,
     "price_multipliers": PRICE_MULTIPLIERS_SQL,
     "product_listing": PRODUCT_LISTING_SQL,

@@ -26,6 +26,7 @@ from roomrates.operators import (
 from roomrates.operators.ordering import top_n
 from roomrates.plans import exports
 from roomrates.plans.adhoc import run_sql
+from roomrates.plans.current_bookings import update_current_bookings
 from roomrates.plans.data import RoomData
 from roomrates.plans.demand_job import run_demand_job
 from roomrates.plans.ingest import ingest_parquet
@@ -131,6 +132,12 @@ def monthly_demand(spark: SparkSession, base: str) -> DataFrame:
     return demand.monthly_demand(RoomData(spark, base).demand_counts)
 
 
+def booking_pace(spark: SparkSession, base: str) -> DataFrame:
+    """How far each arrival month was booked at each week before arrival."""
+    d = RoomData(spark, base)
+    return demand.booking_pace(d.products, d.bookings)
+
+
 def booking_lead_time_by_cluster(spark: SparkSession, base: str) -> DataFrame:
     """How many days ahead matched bookings are made, per cluster."""
     return demand.booking_lead_time_by_cluster(RoomData(spark, base).demand_counts)
@@ -272,23 +279,13 @@ def currency_coverage(spark: SparkSession, base: str) -> DataFrame:
 def export_building_groups_json(spark: SparkSession, base: str) -> DataFrame:
     """Writes one JSON document per building group and returns the documents written."""
     docs = exports.building_group_documents(listing.building_groups(RoomData(spark, base).priced))
-    path = f"{run_folder(spark, 'building-groups-json')}/documents"
-    stored = f"{path}-table"
-    write_parquet(docs, stored)
-    written = spark.read.parquet(stored)
-    exports.export_documents(written, path)
-    return written
+    return exports.export_documents(spark, docs, run_folder(spark, "building-groups-json"))
 
 
 def export_multi_currency_json(spark: SparkSession, base: str) -> DataFrame:
     """Writes one JSON document per multi-currency room-night and returns the documents."""
     docs = exports.multi_currency_documents(currency.multi_currency_products(RoomData(spark, base).unrated_listing))
-    path = f"{run_folder(spark, 'multi-currency-json')}/documents"
-    stored = f"{path}-table"
-    write_parquet(docs, stored)
-    written = spark.read.parquet(stored)
-    exports.export_documents(written, path)
-    return written
+    return exports.export_documents(spark, docs, run_folder(spark, "multi-currency-json"))
 
 
 def export_csv_extracts(spark: SparkSession, base: str) -> DataFrame:
@@ -449,10 +446,17 @@ def approx_top_booked_rooms(spark: SparkSession, base: str) -> DataFrame:
 
 # Booking maintenance -------------------------------------------------------------------------
 
+# The last creation day of the first batch that the current bookings are built from.
+FIRST_BATCH_UNTIL = "2025-06-30"
+
 
 def merge_booking_updates(spark: SparkSession, base: str) -> DataFrame:
-    """Merges every booking row into an empty current-bookings table."""
-    return bookings.merge_booking_updates(None, RoomData(spark, base).bookings)
+    """Stores the bookings created up to a day as current bookings, then merges all others in."""
+    folder = run_folder(spark, "current-bookings")
+    rows = RoomData(spark, base).bookings
+    first = F.coalesce(F.col("creation_date") <= F.lit(FIRST_BATCH_UNTIL).cast("date"), F.lit(False))
+    update_current_bookings(spark, rows.where(first), folder)
+    return update_current_bookings(spark, rows.where(~first), folder)
 
 
 def late_booking_report(spark: SparkSession, base: str) -> DataFrame:

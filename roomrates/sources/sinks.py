@@ -69,9 +69,10 @@ def write_csv_extract(df: DataFrame, table: str, path: str, mode: str = "overwri
 
 
 def write_json_documents(df: DataFrame, document: str, path: str, mode: str = "overwrite") -> int:
-    """Write one JSON document per row (a JSON-lines text folder) and return the rows written."""
-    out, obs = _observed(df.select(F.col(document).alias("value")))
-    out.write.mode(mode).text(path)
+    """Write the struct column ``document`` as one JSON object per row, NULL fields included, and
+    return the rows written."""
+    out, obs = _observed(df.select(f"{document}.*"))
+    out.write.mode(mode).option("ignoreNullFields", False).json(path)
     return int(obs.get["rows"])
 
 

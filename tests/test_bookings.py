@@ -9,9 +9,10 @@ import random
 from pyspark.sql import functions as F
 
 from compare import diff, duckdb_rows, spark_rows
-from roomrates.operators import bookings, load
+from roomrates.operators import bookings, demand, load
 from roomrates.operators.ordering import reliable_checkpoint
 from roomrates.plans import report_sql, reports
+from roomrates.plans.current_bookings import read_current_bookings, update_current_bookings
 from roomrates.sources.tables import RAW_COLUMNS, read_raw_parquet
 from roomrates.streaming import bookings as streams
 
@@ -33,6 +34,33 @@ def test_merge_is_order_and_replay_independent(spark, odd_dir):
     assert len(ids) == len(set(ids))
 
 
+def test_stored_bookings_keep_the_best_row_and_ignore_a_replay(spark, scratch):
+    day = dt.date(2025, 3, 1)
+    first = [("B1", "R1", day, "Pending", day), ("B2", "R1", day, None, day), (None, "R1", day, "Pending", day)]
+    second = [("B1", "R1", day, "Cancelled", day), ("B3", "R2", None, "Confirmed", None)]
+    columns = "id string, product_id string, creation_date date, confirmation_status string, arrival_date date"
+    batches = [spark.createDataFrame(rows, columns) for rows in (first, second)]
+    assert read_current_bookings(spark, scratch) is None
+    assert _sorted(update_current_bookings(spark, batches[0], scratch)) == first[:2]
+    expected = [second[0], first[1], second[1]]
+    assert _sorted(update_current_bookings(spark, batches[1], scratch)) == expected
+    for replay in (*batches, batches[0].limit(0)):
+        update_current_bookings(spark, replay, scratch)
+    assert _sorted(read_current_bookings(spark, scratch)) == expected
+
+
+def test_booking_pace_by_hand(spark):
+    day = dt.date(2025, 3, 20)
+    rooms = spark.createDataFrame([("R1", day), ("R1", day), ("R2", day), (None, day)], "id string, arrival_date date")
+    made = [("R1", 0, "Pending"), ("R1", 6, "Odd"), ("R2", 7, "Confirmed"), ("R2", 30, "Cancelled"),
+            ("R2", 30, None), ("R2", -1, "Pending"), ("R9", 8, "Pending"), (None, 8, "Pending")]
+    rows = [(room, day - dt.timedelta(days), status, day) for room, days, status in made]
+    columns = "product_id string, creation_date date, confirmation_status string, arrival_date date"
+    pace = demand.booking_pace(rooms, spark.createDataFrame(rows, columns))
+    got = [(r.arrival_month, r.weeks_before, r.new_bookings, r.bookings_so_far, str(r.share_so_far)) for r in pace.collect()]
+    assert sorted(got) == [("2025-03", 0, 4, 6, "1.000"), ("2025-03", 1, 1, 2, "0.333"), ("2025-03", 4, 1, 1, "0.167")]
+
+
 def _split_into_files(spark, base, folder, pieces):
     raw = read_raw_parquet(spark, base, "bookings").withColumn("_n", F.monotonically_increasing_id())
     raw = raw.withColumn("_piece", F.pmod(F.col("_n"), F.lit(pieces)))
