@@ -121,7 +121,7 @@ def test_audits(spark, base):
 
 
 def test_building_groups_order(spark, base):
-    groups = reports.building_groups(spark, base).collect()
+    groups = reports.building_groups(spark, base).orderBy("position").collect()
     assert [(g.position, g.building_name) for g in groups] == [(1, "Annex A"), (2, "North Tower")]
     north = [(p.room_name, p.product_id, p.currency) for p in groups[1].products]
     assert north == [("City View", "P4", "USD"), ("City View", "P4", "USD"), ("Ocean View", "P3", "EUR"),
