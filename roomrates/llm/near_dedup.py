@@ -3,7 +3,8 @@
 A signature is read in several orders, one for each tree. Documents that agree on the first values
 of an order form a region of that tree. A crowded region is split by further values, so its depth
 adapts to how many documents are alike there. Within a region, signatures tell which pairs may be
-alike, and those are confirmed on their full shingle sets.
+alike, and those are confirmed on their full shingle sets. Documents of a region at the first depth
+that are still apart after that are compared with all others there, however many these are.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomrates.llm.common import stored, whole_text
@@ -25,7 +26,7 @@ TREES = 21
 # with a probability of 1 - (1 - 0.75 ** 3) ** 21 = 0.99999 at the first depth.
 DEPTHS = (3, 6, 12, 24)
 VALUES = TREES * DEPTHS[0]
-# Documents that one region compares; more are split by further values.
+# Documents that are compared at once. Regions with more are split by further values first.
 REGION_SIZE = 2048
 # Equal signature values from which on a pair is confirmed: 4.4 standard deviations under 0.75.
 LEAST_EQUAL = 32
@@ -120,23 +121,25 @@ def _deeper(depth: int):
     return split
 
 
-def _region_members(unique: DataFrame) -> DataFrame:
-    """``doc_id`` and ``region`` for every region of two documents or more, none above the size limit."""
+def _region_members(unique: DataFrame, region_size: int) -> tuple[DataFrame, DataFrame]:
+    """``doc_id`` and ``region`` for every region of two documents or more at the first depth, and
+    for the parts of them that are compared first, none of which is much above the size limit."""
     spread = unique.select("doc_id", F.posexplode("regions").alias("tree", "region"))
-    found = []
+    whole, found = None, []
     for depth in (*DEPTHS[1:], None):
         sizes = spread.groupBy("region").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
         shared = stored(spread.join(sizes, "region").select("doc_id", "tree", "region", "members"), "regions")
-        crowded = shared.where(F.col("members") > REGION_SIZE)
-        found.append(shared.where(F.col("members") <= REGION_SIZE).select("doc_id", "region"))
-        if crowded.isEmpty():
-            break
-        if depth is None:
-            # Documents that agree this far are almost the same. Each tree groups them differently,
-            # so that together the groups connect them all.
-            groups = F.ceil(F.col("members") / (REGION_SIZE // 2))
+        crowded = shared.where(F.col("members") > region_size)
+        found.append(shared.where(F.col("members") <= region_size).select("doc_id", "region"))
+        if whole is None:
+            whole = shared.select("doc_id", "region")
+            # A split leaves some documents alone, and some regions stay crowded at any depth. Each
+            # tree also groups its crowded regions at random, so that together the groups connect
+            # large families.
+            groups = F.ceil(F.col("members") / (region_size // 2))
             group = F.pmod(F.xxhash64("tree", "doc_id"), groups)
             found.append(crowded.select("doc_id", F.xxhash64("region", group).alias("region")))
+        if depth is None or crowded.isEmpty():
             break
         signed = crowded.join(unique.select("doc_id", "signature"), "doc_id").select("doc_id", "tree", "signature")
         kinds = unique.schema["doc_id"].dataType.simpleString()
@@ -144,21 +147,60 @@ def _region_members(unique: DataFrame) -> DataFrame:
     members = found[0]
     for more in found[1:]:
         members = members.unionAll(more)
-    return stored(members, "region-members")
+    return whole, stored(members, "region-members")
+
+
+def _still_apart(regions: DataFrame, labels: DataFrame, region_size: int) -> DataFrame:
+    """Regions whose documents are in several components, cut into cells of bounded size.
+
+    Every document outside a region's largest component meets every other document of the region in
+    some cell: the outer ones are dealt into rows of cells, all documents into columns. ``outer``
+    marks those that a cell compares with all its documents.
+    """
+    named = regions.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    named = named.withColumn("component", F.coalesce("component", "doc_id"))
+    counts = named.groupBy("region", "component").agg(F.count(F.lit(1)).alias("members"))
+    apart = counts.groupBy("region").agg(
+        F.max(F.struct("members", "component")).alias("largest"), F.sum("members").alias("members")
+    ).where("largest.members < members")
+    outer = F.col("component") != F.col("largest.component")
+    n_rows = F.ceil((F.col("members") - F.col("largest.members")) / region_size)
+    n_columns = F.ceil(F.col("members") / region_size)
+    row, column = F.pmod(F.xxhash64("doc_id"), n_rows), F.pmod(F.xxhash64("doc_id", F.lit(1)), n_columns)
+
+    def cell(row: Column, column: Column, outer: Column) -> Column:
+        return F.struct(row.alias("row"), column.alias("column"), outer.alias("outer"))
+
+    zero, one = F.lit(0).cast("long"), F.lit(1).cast("long")
+    down = F.transform(F.sequence(zero, n_rows - one), lambda at: cell(at, column, outer & (at == row)))
+    others = F.filter(F.sequence(zero, n_columns - one), lambda at: outer & (at != column))
+    across = F.transform(others, lambda at: cell(row, at, F.lit(True)))
+    return (
+        named.join(apart, "region")
+        .select("region", "doc_id", "component", F.explode(F.concat(down, across)).alias("cell"))
+        .select(F.xxhash64("region", "cell.row", "cell.column").alias("region"), "doc_id", "component", "cell.outer")
+    )
 
 
 def likely_pairs(
-    groups: np.ndarray, sketches: np.ndarray, profiles: np.ndarray, sizes: np.ndarray, most: int | None, percent: int
+    groups: np.ndarray,
+    sketches: np.ndarray,
+    profiles: np.ndarray,
+    sizes: np.ndarray,
+    most: int | None,
+    percent: int,
+    first: int = 0,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of a region's documents, in different groups, whose signatures agree well enough and
-    whose profiles allow a similarity of ``percent``.
+    whose profiles allow a similarity of ``percent``. Documents before ``first`` are only paired with
+    those from there on.
 
     With ``most``, each document is paired only with so many of those before it, the likeliest and
     of these the first. Every document that is in any pair without it is in one with it, too.
     """
-    left, right = [], []
+    left, right = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
     partner = np.full(len(groups), -1)
-    for start in range(0, len(groups), 64):
+    for start in range(first, len(groups), 64):
         rows = slice(start, start + 64)
         equal = (sketches[rows, None, :] == sketches[None, : start + 64, :]).sum(axis=2, dtype=np.int64)
         earlier = np.arange(equal.shape[1]) < np.arange(start, start + len(equal))[:, None]
@@ -200,10 +242,12 @@ def _compare(most: int | None, percent: int):
             sketches = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(-1, VALUES)
             profiles = np.frombuffer(b"".join(table["profile"].to_pylist()), np.uint64).reshape(len(ids), -1)
             sizes = table["n_shingles"].to_numpy()
+            outer = table["outer"].to_numpy()
             a, b = [ids[:0]], [ids[:0]]
             for start, end in zip(starts.tolist(), ends.tolist()):
                 here = slice(start, end)
-                x, y = likely_pairs(groups[here], sketches[here], profiles[here], sizes[here], most, percent)
+                first = int((~outer[here]).sum())
+                x, y = likely_pairs(groups[here], sketches[here], profiles[here], sizes[here], most, percent, first)
                 a.append(ids[start:end][x])
                 b.append(ids[start:end][y])
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], ["a", "b"])
@@ -230,7 +274,11 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def near_duplicates(
-    documents: DataFrame, percent: int = 75, id_column: str = "doc_id", text_column: str = "text"
+    documents: DataFrame,
+    percent: int = 75,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    region_size: int = REGION_SIZE,
 ) -> DataFrame:
     """Each row's ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -241,6 +289,7 @@ def near_duplicates(
     follow documents with the same set, and stay where there is none.
 
     Documents with equal sets count as one from the start, so copies cost nothing later.
+    ``region_size`` bounds how many documents a task compares at once, not which ones are compared.
     """
     texts = documents.select(
         F.col(id_column).cast("long").alias("doc_id"), whole_text(text_column).cast("binary").alias("_text")
@@ -253,31 +302,28 @@ def near_duplicates(
     unique = stored(unique.dropDuplicates(["doc_id"]), "unique-sets")
     sketches = unique.select("doc_id", "n_shingles", "sketch", "profile")
 
-    members = _region_members(unique)
+    regions, members = _region_members(unique, region_size)
     labels = tried = sets = None
     for most in (FIRST_PARTNERS, None):
-        rows = members.join(sketches, "doc_id")
         if labels is None:
-            rows = rows.withColumn("component", F.col("doc_id"))
+            rows = members.select("region", "doc_id", F.col("doc_id").alias("component"), F.lit(True).alias("outer"))
         else:
-            # Only regions whose documents are still apart need another look.
-            named = members.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-            named = named.withColumn("component", F.coalesce("component", "doc_id"))
-            apart = named.groupBy("region").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-            apart = apart.where("low < high").select("region")
-            rows = named.join(apart, "region").join(sketches, "doc_id")
-        rows = rows.select("region", "doc_id", "component", "n_shingles", "sketch", "profile")
-        rows = rows.repartition("region").sortWithinPartitions("region", "doc_id")
+            rows = _still_apart(regions, labels, region_size)
+        rows = rows.join(sketches, "doc_id").select("region", "doc_id", "component", "outer", "n_shingles", "sketch", "profile")
+        rows = rows.repartition("region").sortWithinPartitions("region", "outer", "doc_id")
         pairs = rows.mapInArrow(_compare(most, percent), "a long, b long")
         pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        if tried is None:
-            tried = pairs = stored(pairs, "pairs")
-            # The sets of every document that has a likely partner; they serve both rounds.
-            wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-            wanted = texts.join(wanted.hint("shuffle_hash"), "doc_id", "left_semi")
-            sets = stored(wanted.mapInArrow(_shingles, "doc_id long, shingles array<long>"), "sets")
-        else:
+        if tried is not None:
             pairs = pairs.join(tried, ["a", "b"], "left_anti")
+        tried = pairs = stored(pairs, "pairs")
+        # The sets of every document that has a likely partner; those of the first round serve both.
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+        if sets is not None:
+            wanted = wanted.join(sets.select("doc_id"), "doc_id", "left_anti")
+        if sets is None or not wanted.isEmpty():
+            wanted = texts.join(wanted.hint("shuffle_hash"), "doc_id", "left_semi")
+            more = stored(wanted.mapInArrow(_shingles, "doc_id long, shingles array<long>"), "sets")
+            sets = more if sets is None else sets.unionAll(more)
         links = _confirmed(pairs, sets, percent)
         if labels is None:
             labels = connected_components(links)
