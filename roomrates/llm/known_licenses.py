@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from importlib import resources
+
 # Names under which notices refer to a licence.
 LICENSE_NAMES = {
     "MIT": ["MIT License"],
@@ -57,12 +60,41 @@ INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS
 AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR
 PERFORMANCE OF THIS SOFTWARE."""
 
-FULL_TEXTS = [
-    ("MIT", _MIT),
-    ("MIT", "MIT License\n\n" + _MIT),
-    ("ISC", _ISC),
-    ("ISC", "ISC License\n\n" + _ISC),
-]
+# Headings over texts that have none of their own.
+HEADINGS = {
+    "MIT": ["MIT License", "The MIT License", "The MIT License (MIT)"],
+    "ISC": ["ISC License", "The ISC License", "ISC License (ISC)", "The ISC License (ISC)"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "The BSD 2-Clause License", "Simplified BSD License", 'BSD 2-Clause "Simplified" License'],
+    "BSD-3-Clause": ["BSD 3-Clause License", "The BSD 3-Clause License", "New BSD License", 'BSD 3-Clause "New" or "Revised" License'],
+}
+
+
+def _usual_copies(license_id: str, text: str) -> list[str]:
+    """The text and the other forms in which whole copies of it are common."""
+    copies = [text]
+    if license_id in HEADINGS:
+        # Conditions are numbered or have bullets.
+        copies.append(re.sub(r"(?m)^\d\. ", "* ", text))
+        return copies + [f"{heading}\n\n{copy}" for heading in HEADINGS[license_id] for copy in copies]
+    # A copy whose holder is filled in has a copyright line in place of the template's.
+    copies.append(re.sub(r"(?m)^ *Copyright \[yyyy\].*$", "", text))
+    # Advice on how to apply the licence is often left out.
+    terms, end, _ = text.partition("END OF TERMS AND CONDITIONS")
+    copies += [terms, terms + end]
+    if license_id.startswith("CC-"):
+        # The licence proper stands between notes of its publisher.
+        copies.append(re.split(r"(?m)^=+$", text)[2])
+    if license_id == "CC0-1.0":
+        copies.append(text.partition("\n")[2])
+    return copies
+
+
+def full_texts() -> list[tuple[str, str]]:
+    """Whole licences, most of them from the files in ``licenses``."""
+    files = sorted(resources.files(__package__).joinpath("licenses").iterdir(), key=lambda file: file.name)
+    texts = [("MIT", _MIT), ("ISC", _ISC)]
+    texts += [(file.name.removesuffix(".txt"), file.read_text("utf-8")) for file in files if file.name.endswith(".txt")]
+    return [(license_id, copy) for license_id, text in texts for copy in dict.fromkeys(_usual_copies(license_id, text))]
 
 
 def known_texts() -> list[tuple[str, str]]:
@@ -73,4 +105,4 @@ def known_texts() -> list[tuple[str, str]]:
         for name in names
         for notice in ["{}", *NOTICES]
     ]
-    return FULL_TEXTS + notices + [(license_id, f"SPDX-License-Identifier: {license_id}") for license_id in LICENSE_NAMES]
+    return full_texts() + notices + [(license_id, f"SPDX-License-Identifier: {license_id}") for license_id in LICENSE_NAMES]
