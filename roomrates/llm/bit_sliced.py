@@ -18,8 +18,6 @@ from roomrates.llm.common import stored
 
 BLOCK_ROWS = 8192
 BLOCK_QUERIES = 128
-# Quantised components are held within this bound, so that scores fit 64 bits.
-LARGEST_COMPONENT = 1 << 20
 
 
 def quantise(vectors: list[np.ndarray], scale: int) -> np.ndarray:
@@ -27,7 +25,9 @@ def quantise(vectors: list[np.ndarray], scale: int) -> np.ndarray:
     out = np.zeros((len(vectors), max(map(len, vectors), default=0)), dtype=np.int64)
     for row, vector in enumerate(vectors):
         values = np.floor(scale * np.asarray(vector, dtype=np.float64))
-        out[row, : len(vector)] = np.clip(values, -LARGEST_COMPONENT, LARGEST_COMPONENT)
+        if (np.abs(values) >= 2.0**63).any():
+            raise OverflowError("A quantised vector component does not fit 64 bits")
+        out[row, : len(vector)] = values
     return out
 
 
@@ -57,7 +57,8 @@ def _add(total: np.ndarray, rows: np.ndarray, slices: np.ndarray, shift: int, mi
 def score_slices(slices: np.ndarray, queries: np.ndarray) -> np.ndarray:
     """Bitmaps of every row's inner product with each query: (query, bit, word)."""
     parts = min(len(slices), queries.shape[1])
-    largest = int(np.abs(queries[:, :parts]).sum(axis=1).max(initial=0)) << (slices.shape[1] - 1)
+    # Sums are as wide as they can get, which may be beyond 64 bits.
+    largest = max(np.abs(queries[:, :parts]).astype(object).sum(axis=1), default=0) << (slices.shape[1] - 1)
     total = np.zeros((len(queries), largest.bit_length() + 1, slices.shape[2]), dtype=np.uint64)
     for part in range(parts):
         weights = queries[:, part]
@@ -97,7 +98,10 @@ def search_block(ids: np.ndarray, slices: np.ndarray, query_ids: np.ndarray, que
     top = select_top(total, np.packbits(rows, axis=1, bitorder="little").view(np.uint64), k)
     query, row = np.nonzero(np.unpackbits(top.view(np.uint8), axis=1, bitorder="little"))
     bits = total[query, :, row // 64] >> (row % 64).astype(np.uint64)[:, None] & np.uint64(1)
-    worth = np.int64(1) << np.arange(total.shape[1], dtype=np.int64)
+    if (bits[:, 63:] != bits[:, -1:]).any():
+        raise OverflowError("A score does not fit 64 bits")
+    bits = bits[:, :64]
+    worth = np.int64(1) << np.arange(bits.shape[1], dtype=np.int64)
     worth[-1] *= -1
     return pd.DataFrame({"query_id": query_ids[query], "vec_id": ids[row], "score": bits.astype(np.int64) @ worth})
 
@@ -137,7 +141,7 @@ def top_products(
 
     ``is_query`` says which rows are queries, by default those whose id is divisible by 20; all
     other rows and the other queries are candidates. Vectors are quantised to floor(scale *
-    component). Ties go to the smaller id. Rows without an id, and vectors that are missing or
+    component); one that does not fit 64 bits, or a resulting score that does not, is an error. Ties go to the smaller id. Rows without an id, and vectors that are missing or
     hold a missing or non-finite component, take no part; a shorter vector counts as filled up
     with 0.
 
