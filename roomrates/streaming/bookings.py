@@ -21,13 +21,19 @@ RAW_BOOKING_COLUMNS = list(RAW_COLUMNS["bookings"])
 def read_booking_stream(
     spark: SparkSession, source: str, file_pattern: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Raw booking rows (all text) from Parquet files landing under ``source``."""
+    """Raw booking rows (all text) from ``source``: a folder that Parquet files land in, a pattern or one file."""
     reader = spark.readStream.schema(raw_schema("bookings"))
     if file_pattern:
         reader = reader.option("pathGlobFilter", file_pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source)
+    return reader.parquet(_as_pattern(source))
+
+
+def _as_pattern(source: str) -> str:
+    """``source`` as a pattern that only it matches: a stream reads a single file through a pattern only."""
+    source = source.rstrip("/")
+    return source if any(sign in source for sign in "*?[{") else f"{source[:-1]}[{source[-1]}]"
 
 
 def _run(writer, trigger_once: bool) -> StreamingQuery:

@@ -9,6 +9,7 @@ import pytest
 from roomrates.operators.listing import building_groups
 from roomrates.plans import reports
 from roomrates.plans.ingest import ingest_parquet
+from roomrates.sources.tables import raw_schema
 from roomrates.streaming import bookings as streams
 
 BOOKING = "id string, product_id string, creation_date string, confirmation_status string, arrival_date string"
@@ -23,13 +24,23 @@ def test_a_load_without_valid_prices_leaves_no_old_ones(spark, scratch):
         assert spark.read.parquet(f"{scratch}/out/prices").count() == expected
 
 
-@pytest.mark.parametrize("files", [1, 3])
-def test_streams_read_a_folder_of_files(spark, scratch, files):
+@pytest.mark.parametrize("files", [None, 1, 3])
+def test_streams_read_a_single_file_and_a_folder_of_files(spark, scratch, files):
     rows = [(f"BK{n}", "RM1", "2025-01-06", "Confirmed", "2025-02-01") for n in range(6)]
-    spark.createDataFrame(rows, BOOKING).repartition(files).write.parquet(f"{scratch}/bookings.parquet")
-    assert reports.stream_load_bookings(spark, scratch).count() == 6
-    daily = reports.stream_daily_bookings(spark, scratch).collect()
-    assert [(r["creation_date"], r["bookings"]) for r in daily] == [(dt.date(2025, 1, 6), 6)]
+    rows.append(("BK9", "RM2", "2025-03-03", "Pending", "2025-04-01"))
+    bookings = spark.createDataFrame(rows, BOOKING)
+    if files:
+        bookings.repartition(files).write.parquet(f"{scratch}/bookings.parquet")
+    else:
+        bookings.toPandas().to_parquet(f"{scratch}/bookings.parquet")
+    room = [("RM1", "Room", "2025-02-01", "2", "Suite", "4", "Yes")]
+    spark.createDataFrame(room, raw_schema("products")).write.parquet(f"{scratch}/products.parquet")
+    assert reports.stream_load_bookings(spark, scratch).count() == 7
+    daily = {r["creation_date"]: r["bookings"] for r in reports.stream_daily_bookings(spark, scratch).collect()}
+    assert daily == {dt.date(2025, 1, 6): 6, dt.date(2025, 3, 3): 1}
+    assert [r["total_bookings"] for r in reports.stream_cluster_metrics(spark, scratch).collect()] == [6]
+    weeks = reports.stream_weekly_bookings_watermarked(spark, scratch).collect()
+    assert [(r["week_start"], r["bookings"]) for r in weeks] == [(dt.date(2025, 1, 6), 6)]
 
 
 @pytest.mark.parametrize("zone", ["UTC", "Europe/Berlin", "America/New_York"])
