@@ -13,10 +13,10 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roomrates.llm.common import ascii_lower, sha256_hex, stored
+from roomrates.llm.common import sha256_hex, stored
 from roomrates.operators.ordering import with_global_position
 
 # Nodes that have one parent, and levels that a block of nodes spans.
@@ -116,16 +116,20 @@ def _prove(rows: pa.Table, above: pa.Table) -> pa.Table:
     """Proofs of a block of rows, and a new version of the tree for each changed row among them."""
     nodes = _in_order(rows)
     levels = climb(nodes["digest"], nodes["size"][0])
-    proofs, copies = [], []
-    for changed, siblings in zip(nodes["changed"], sibling_runs(levels, _above(above))):
+    proofs, folded, copies = [], [], []
+    for leaf, changed, siblings in zip(nodes["digest"], nodes["changed"], sibling_runs(levels, _above(above))):
         proofs.append(digest("".join(run["left"] + run["right"] for run in siblings)))
-        copies.append(None if changed is None else [changed, *copied_path(changed, siblings)])
+        start = leaf if changed is None else changed
+        path = [start, *copied_path(start, siblings)]
+        folded.append(path[-1])
+        copies.append(None if changed is None else path)
     return pa.table(
         {
             "doc_id": rows.sort_by("position").column("doc_id"),
             "tree": nodes["tree"],
             "leaf": nodes["digest"],
             "proof_sha256": proofs,
+            "folded_root": folded,
             "copied": pa.array(copies, pa.list_(pa.string())),
         }
     )
@@ -177,24 +181,28 @@ def build_manifest(documents: DataFrame, changed: Column | None = None) -> Manif
 
     ``changed`` gives the text that a row is suspected to hold now, NULL where there is no such
     suspicion. Each such row makes a version of the tree of its own: ``copied`` lists the new leaf
-    and the ancestors copied for it, the last of which is that version's root; all other nodes are
-    shared. ``copied`` is NULL for the other rows.
+    and the ancestors copied for it, up to that version's root; all other nodes are shared. It is
+    NULL for the other rows. ``folded_root`` is the root that a row's leaf, the new one if there is
+    one, gives with its siblings; a row is as the manifest knows it where that is the ``root``.
 
     Missing values have a leaf text of their own, distinct from empty ones. Rows that repeat an id
     are ordered by their digests and each is a leaf. An empty table has no rows and no root. Other
     columns play no part, whatever their names.
     """
-    rows = documents.select(
+    rows = stored(documents.select(
         F.col("doc_id"),
         F.col("source").cast("string").alias("source"),
         leaf_digest(F.col("text")).alias("digest"),
         (F.lit(None).cast("string") if changed is None else F.when(changed.isNotNull(), leaf_digest(changed))).alias("changed"),
-    )
-    numbered = stored(with_global_position(rows, [F.col("source"), F.col("doc_id"), F.col("digest")], start=0), "manifest-leaves")
+    ), "manifest-rows")
+    numbered = with_global_position(rows, [F.col("source"), F.col("doc_id"), F.col("digest")], start=0)
     spans = numbered.groupBy("source").agg(F.min("position").alias("_first"), F.count(F.lit(1)).alias("size"))
     spans = stored(with_global_position(spans, [F.col("source")], position="tree", start=0), "manifest-sources")
-    leaves = numbered.alias("r").join(spans.alias("s"), F.col("r.source").eqNullSafe(F.col("s.source"))).select(
-        "tree", (F.col("position") - F.col("_first")).alias("position"), "size", "digest", "changed", "doc_id"
+    leaves = stored(
+        numbered.alias("r")
+        .join(spans.alias("s"), F.col("r.source").eqNullSafe(F.col("s.source")))
+        .select("tree", (F.col("position") - F.col("_first")).alias("position"), "size", "digest", "changed", "doc_id"),
+        "manifest-leaves",
     )
 
     # Up: the nodes of each source, then those above the sources.
@@ -206,21 +214,16 @@ def build_manifest(documents: DataFrame, changed: Column | None = None) -> Manif
     root = top["digest"] if top else None
 
     # Down: siblings of the sources' roots, of the nodes below them, and at last of the leaves.
-    none_above = upper[-1].select("tree", "position", F.from_json(F.lit("[]"), SIBLINGS.split(" ", 1)[1]).alias("siblings"))
+    none_above = upper[-1].select("tree", "position", F.array().cast(SIBLINGS.split(" ", 1)[1]).alias("siblings"))
     of_sources = _siblings_of(upper, none_above)
     above = of_sources.select(F.col("position").alias("tree"), F.lit(0).cast("long").alias("position"), "siblings")
     if len(lower) > 1:
         above = _siblings_of(lower[1:], above)
     id_type = documents.schema["doc_id"].dataType.simpleString()
     proven = _join_down(
-        leaves, above, _prove, f"doc_id {id_type}, tree long, leaf string, proof_sha256 string, copied array<string>"
+        leaves, above, _prove, f"doc_id {id_type}, tree long, leaf string, proof_sha256 string, folded_root string, copied array<string>"
     )
     sources = spans.join(subroots.withColumnRenamed("digest", "subroot"), "tree").select("tree", "source", "size", "subroot")
     result = proven.join(sources.select("tree", "subroot"), "tree").drop("tree")
     return Manifest(result, sources.drop("tree"), root)
 
-
-def lower_cased_fifth() -> Column:
-    """A made-up tampering: every fifth text by a checksum of its id, with A to Z in lower case."""
-    chosen = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-    return F.when(chosen, ascii_lower(F.col("text")))

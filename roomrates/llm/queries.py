@@ -11,7 +11,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomrates.llm import bit_sliced, byte_bpe, exact_dedup, license_scan, line_dedup, near_dedup, packing, passage_dedup, quality, secrets
+from roomrates.llm import (
+    bit_sliced,
+    byte_bpe,
+    exact_dedup,
+    lexical,
+    license_scan,
+    line_dedup,
+    mixing,
+    near_dedup,
+    packing,
+    passage_dedup,
+    quality,
+    secrets,
+)
 from roomrates.llm.common import read_table, sha256_hex
 
 # The split pattern that goes with the byte-level rank files.
@@ -108,3 +121,15 @@ def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many words of each document lie in passages that occur earlier, and what is left of it."""
     left = passage_dedup.drop_repeated_passages(read_table(spark, base_dir, "documents"))
     return left.select("doc_id", "n_words", "n_removed", sha256_hex("text").alias("kept_sha256"))
+
+
+def mixed_sources(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many words to take from each document so that the sources' shares follow their weights."""
+    mixed = mixing.mix_sources(read_table(spark, base_dir, "documents"))
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "copies")
+
+
+def ranked_search(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by the words they share."""
+    index = lexical.index_documents(read_table(spark, base_dir, "documents"))
+    return lexical.search(index, read_table(spark, base_dir, "benchmark")).withColumnRenamed("query_id", "item_id")
