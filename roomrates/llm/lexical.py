@@ -1,9 +1,10 @@
 """Ranked search by words: the best documents for each query, exactly, without scoring most of them.
 
-Documents are indexed in parts of a few thousand. For the queries to come, each part also gets lists
-of where two of a query's terms meet, with the most that the two add to one document's score. Such a
-joint maximum is often less than the sum of both terms' own maxima, so a search that adds up joint
-maxima can tell sooner that the terms still to come can't lift a new document into the result.
+Documents are indexed in parts of a few thousand. From each part an extract is drawn for the queries to
+come: their terms' places and impacts, and for pairs of terms the most that the two add to the score
+of one document that holds both. Such a joint maximum is often less than the sum of both terms' own
+maxima, so a search that adds up joint maxima can tell sooner that the terms still to come can't lift
+a new document into the result.
 """
 
 from __future__ import annotations
@@ -13,7 +14,6 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,7 +30,14 @@ PART_TERMS = 4_000_000
 # Queries that search a part together.
 QUERIES_PER_BLOCK = 256
 
-PART_COLUMNS = "part long, size long, documents binary, lengths binary, terms array<string>, counts array<int>, places binary, times binary"
+PART_COLUMNS = "size long, documents binary, lengths binary, terms array<string>, counts array<int>, places binary, times binary"
+# An extract of a part for a block of queries: the documents that hold each term (by their place in the
+# part) and what it adds to their scores, one term after the other up to its end; for each query its
+# terms (by number), the joint maxima of its pairs, and a score that a document of the part reaches.
+EXTRACT_COLUMNS = """
+    block long, documents binary, ends array<int>, places binary, impacts binary,
+    queries array<array<int>>, joint array<array<long>>, reached array<long>
+"""
 
 
 class _Numbers(dict):
@@ -41,14 +48,13 @@ class _Numbers(dict):
         return number
 
 
-def _index_part(number: int, ids: list[int], texts: list[np.ndarray], terms: _Numbers) -> pa.RecordBatch:
+def _index_part(ids: list[int], texts: list[np.ndarray], terms: _Numbers) -> pa.RecordBatch:
     """One part as a row: for each term the documents that hold it, by their place in the part, and how often."""
     lengths = np.array([len(text) for text in texts], dtype=np.int64)
     keys = np.concatenate(texts) * len(ids) + np.repeat(np.arange(len(ids)), lengths)
     keys, times = np.unique(keys, return_counts=True)
     held_by = np.bincount(keys // len(ids), minlength=len(terms))
     values = {
-        "part": pa.array([number], pa.int64()),
         "size": pa.array([int(lengths.sum())], pa.int64()),
         "documents": pa.array([np.array(ids, dtype=np.int64).tobytes()], pa.binary()),
         "lengths": pa.array([lengths.tobytes()], pa.binary()),
@@ -63,8 +69,6 @@ def _index_part(number: int, ids: list[int], texts: list[np.ndarray], terms: _Nu
 def _index(part_documents: int):
     def index(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, texts, terms, size = [], [], _Numbers(), 0
-        # Unique in the index, and the same when a lost task is run again.
-        number = TaskContext.get().partitionId() << 32
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 found = text.as_py().translate(TERM_BYTES).split()
@@ -74,10 +78,10 @@ def _index(part_documents: int):
                 texts.append(np.fromiter(map(terms.__getitem__, found), dtype=np.int64, count=len(found)))
                 size += len(found)
                 if len(ids) == part_documents or size >= PART_TERMS:
-                    yield _index_part(number, ids, texts, terms)
-                    ids, texts, terms, size, number = [], [], _Numbers(), 0, number + 1
+                    yield _index_part(ids, texts, terms)
+                    ids, texts, terms, size = [], [], _Numbers(), 0
         if ids:
-            yield _index_part(number, ids, texts, terms)
+            yield _index_part(ids, texts, terms)
 
     return index
 
@@ -141,21 +145,23 @@ def most_from(maxima: list[int], joint: list[int]) -> list[int]:
     return most
 
 
-def best_in_part(part: Part, terms: list[tuple[str, int]], joint: list[int], floor: int, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Places and scores of the part's ``k`` best documents among those that score ``floor`` or more.
+def best_in_part(
+    documents: np.ndarray, lists: list[tuple[np.ndarray, np.ndarray]], joint: list[int], floor: int, k: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and scores of a part's ``k`` best documents among those that score ``floor`` or more.
 
-    Terms are added from the rarest on. Once those still to come can't lift a new document to the
-    threshold, only documents that can still reach it are looked up.
+    ``lists`` holds the places and impacts of a query's terms, rarest first. Once the terms still to
+    come can't lift a new document to the threshold, only documents that can still reach it are
+    looked up.
     """
-    lists = [part.impacts(*term) for term in terms]
-    most = most_from([int(impact.max()) if len(impact) else 0 for _, impact in lists], joint)
-    scores, alive, threshold = np.zeros(len(part.documents), dtype=np.int64), None, max(floor, 1)
+    most = most_from([int(impact.max(initial=0)) for _, impact in lists], joint)
+    scores, alive, threshold = np.zeros(len(documents), dtype=np.int64), None, max(floor, 1)
 
     def kth(values: np.ndarray) -> int:
         return int(np.partition(values, len(values) - k)[len(values) - k]) if len(values) >= k else 0
 
     if most[0] < threshold:
-        return np.empty(0, dtype=np.int64), scores[:0]
+        return documents[:0], scores[:0]
     for (at, impact), later in zip(lists, most[1:]):
         if alive is None:
             scores[at] += impact
@@ -169,9 +175,9 @@ def best_in_part(part: Part, terms: list[tuple[str, int]], joint: list[int], flo
                 scores[alive] += np.where(at[near] == alive, impact[near], 0)
             threshold = max(threshold, kth(scores[alive]))
             alive = alive[scores[alive] + later >= threshold]
-    # Nothing is still to come after the last term, so the places left are those of the threshold or more.
-    order = alive[np.lexsort((part.documents[alive], -scores[alive]))][:k]
-    return order, scores[order]
+    # After the last term nothing is still to come, so those left have reached the threshold.
+    order = alive[np.lexsort((documents[alive], -scores[alive]))][:k]
+    return documents[order], scores[order]
 
 
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
@@ -180,44 +186,50 @@ def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
             yield batch.slice(at, 1).to_pylist()[0]
 
 
-def _query_terms(query: dict) -> list[tuple[str, int]]:
-    return [(term["term"], term["weight"]) for term in query["terms"]]
-
+def _extract(all_documents: int, all_terms: int):
+    """Draw the extract of a part for a block of queries."""
 
-def _join_pairs(all_documents: int, all_terms: int):
-    """For each part and query: the joint maxima of the query's pairs, and a score that is surely reached."""
-
-    def join(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
-            part, known, joint, reached = Part(row, all_documents, all_terms), {}, [], []
+            part, known, numbers = Part(row, all_documents, all_terms), {}, _Numbers()
+            queries, joint, reached = [], [], []
             for query in row["queries"]:
-                terms = _query_terms(query)
+                terms = [(term["term"], term["weight"]) for term in query["terms"]]
                 pairs = pairs_of(terms)
                 for pair in pairs:
                     if pair not in known:
                         known[pair] = part.meet(*pair)
+                queries.append([numbers[term] for term in terms])
                 joint.append([known[pair] for pair in pairs])
-                alone = (int(part.impacts(*term)[1].max(initial=0)) for term in terms)
-                reached.append(max([*joint[-1], *alone], default=0))
-            values = {"part": [row["part"]], "block": [row["block"]], "joint": [joint], "reached": [reached]}
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(values["part"], pa.int64()), pa.array(values["block"], pa.int64()),
-                 pa.array(values["joint"], pa.list_(pa.list_(pa.int64()))), pa.array(values["reached"], pa.list_(pa.int64()))],
-                list(values),
-            )
-
-    return join
-
-
-def _search(all_documents: int, all_terms: int, k: int):
+                reached.append(max([*joint[-1], *(int(part.impacts(*term)[1].max(initial=0)) for term in terms)]))
+            places, impacts = zip(*(part.impacts(*term) for term in numbers))
+            values = {
+                "block": pa.array([row["block"]], pa.int64()),
+                "documents": pa.array([row["documents"]], pa.binary()),
+                "ends": pa.array([np.cumsum([len(each) for each in places])], pa.list_(pa.int32())),
+                "places": pa.array([np.concatenate(places).tobytes()], pa.binary()),
+                "impacts": pa.array([np.concatenate(impacts).tobytes()], pa.binary()),
+                "queries": pa.array([queries], pa.list_(pa.list_(pa.int32()))),
+                "joint": pa.array([joint], pa.list_(pa.list_(pa.int64()))),
+                "reached": pa.array([reached], pa.list_(pa.int64())),
+            }
+            yield pa.RecordBatch.from_pydict(values)
+
+    return extract
+
+
+def _search(k: int):
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
-            part, found = Part(row, all_documents, all_terms), ([], [], [])
-            for at, (query, joint, floor) in enumerate(zip(row["queries"], row["joint"], row["floors"])):
-                places, scores = best_in_part(part, _query_terms(query), joint, floor, k)
-                for values, more in zip(found, (np.full(len(places), at), part.documents[places], scores)):
-                    values.append(more)
-            columns = [np.concatenate(values) for values in found]
+            documents = np.frombuffer(row["documents"], np.int64)
+            ends = row["ends"][:-1]
+            places = np.split(np.frombuffer(row["places"], np.int32), ends)
+            impacts = np.split(np.frombuffer(row["impacts"], np.int64), ends)
+            found: list[tuple[np.ndarray, ...]] = []
+            for at, (terms, joint, floor) in enumerate(zip(row["queries"], row["joint"], row["floors"])):
+                ids, scores = best_in_part(documents, [(places[term], impacts[term]) for term in terms], joint, floor, k)
+                found.append((np.full(len(ids), at), ids, scores))
+            columns = [np.concatenate(values) for values in zip(*found)]
             columns.insert(0, np.full(len(columns[0]), row["block"]))
             yield pa.RecordBatch.from_arrays([pa.array(values, pa.int64()) for values in columns], ["block", "query", "doc_id", "score"])
 
@@ -258,24 +270,19 @@ def search(
     sizes = index.agg(F.sum(F.octet_length("documents") / 8).cast("long"), F.sum("size")).first()
     all_documents, all_terms = sizes[0] or 0, sizes[1] or 0
     blocks = weighted_queries(index, queries, all_documents, id_column, text_column)
-    pairs = stored(
-        index.crossJoin(blocks).mapInArrow(_join_pairs(all_documents, all_terms), "part long, block long, joint array<array<long>>, reached array<long>"),
-        "lexical-pairs",
-    )
+    extracts = stored(index.crossJoin(blocks).mapInArrow(_extract(all_documents, all_terms), EXTRACT_COLUMNS), "lexical-extracts")
     best = Window.partitionBy("block", "query").orderBy(F.desc("floor"))
-    floors = (
-        pairs.select("block", F.posexplode("reached").alias("query", "floor"))
+    floors = stored(
+        extracts.select("block", F.posexplode("reached").alias("query", "floor"))
         .withColumn("_nth", F.row_number().over(best))
         .where(F.col("_nth") <= k)
         .groupBy("block", "query")
         .agg(F.when(F.count(F.lit(1)) == k, F.min("floor")).otherwise(0).alias("floor"))
         .groupBy("block")
-        .agg(F.transform(F.array_sort(F.collect_list(F.struct("query", "floor"))), lambda x: x["floor"]).alias("floors"))
-    )
-    prepared = index.join(pairs.drop("reached"), "part").join(blocks.join(floors, "block"), "block")
-    found = prepared.mapInArrow(
-        _search(all_documents, all_terms, k), "block long, query long, doc_id long, score long"
+        .agg(F.transform(F.array_sort(F.collect_list(F.struct("query", "floor"))), lambda x: x["floor"]).alias("floors")),
+        "lexical-floors",
     )
+    found = extracts.join(floors, "block").mapInArrow(_search(k), "block long, query long, doc_id long, score long")
     order = Window.partitionBy("block", "query").orderBy(F.desc("score"), "doc_id")
     top = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     names = blocks.select("block", F.posexplode("queries").alias("query", "_query")).select("block", "query", "_query.query_id")
