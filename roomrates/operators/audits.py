@@ -8,7 +8,7 @@ over raw rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomrates.functions.parsing import strict_date, strict_int, strict_price
@@ -197,3 +197,21 @@ def raw_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def column_contents(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
+    """Per column of each table: the table's rows, those not NULL and the characters of all text values."""
+    parts = [spark.createDataFrame([], "table_name string, column_name string, rows_written long, filled_rows long, characters long")]
+    for name, df in tables.items():
+        columns = []
+        for field in df.schema:
+            value = df[f"`{field.name}`"]
+            is_text = field.dataType.simpleString() == "string"
+            characters = F.coalesce(F.sum(F.char_length(value)), F.lit(0)) if is_text else F.lit(None).cast("long")
+            columns.append(F.struct(F.lit(field.name).alias("column_name"), F.count(value).alias("filled_rows"), characters.alias("characters")))
+        contents = df.agg(F.count(F.lit(1)).alias("rows_written"), F.array(*columns).alias("_columns"))
+        parts.append(contents.select(F.lit(name).alias("table_name"), "rows_written", F.inline("_columns")).select(parts[0].columns))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out

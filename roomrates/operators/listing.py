@@ -42,12 +42,13 @@ SUMMARY_FIELDS = (
 
 
 def product_listing(
-    clustered: DataFrame, buildings: DataFrame, prices: DataFrame, rates: DataFrame
+    clustered: DataFrame, buildings: DataFrame, prices: DataFrame, rates: DataFrame, keep_rates: tuple[str, ...] = ()
 ) -> DataFrame:
     """One row per room-night row, matching building link and matching (cleaned) price.
 
     ``rates`` holds ``cluster_key`` and ``booking_rate``, one row per cluster; pass it through
-    :func:`roomrates.operators.sizing.broadcast_if_small` when it is materialised.
+    :func:`roomrates.operators.sizing.broadcast_if_small` when it is materialised. ``keep_rates``
+    names further columns of it to add to the listing.
     A room-night with no building link disappears; one without a price keeps one row with NULL
     price and currency. NULL ids never join.
     """
@@ -67,9 +68,9 @@ def product_listing(
     pr = prices.where(F.col("product_id").isNotNull()).select(
         "product_id", F.col("price").alias("current_price"), "currency"
     )
-    r = rates.select("cluster_key", "booking_rate")
+    r = rates.select("cluster_key", "booking_rate", *keep_rates)
     listed = p.join(r, "cluster_key", "left").join(b, "product_id", "inner").join(pr, "product_id", "left")
-    return listed.select(*LISTING_COLUMNS)
+    return listed.select(*LISTING_COLUMNS, *keep_rates)
 
 
 def recommended_prices(listing: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -75,3 +75,10 @@ def load_buildings(raw: DataFrame, processed_at: dt.datetime | None = None) -> D
 def load_prices(raw: DataFrame, processed_at: dt.datetime | None = None) -> DataFrame:
     """Typed and cleaned prices with the stamp."""
     return clean_prices(type_prices(raw)).select("*", load_stamp(processed_at))
+
+
+def load_untyped(raw: DataFrame, processed_at: dt.datetime | None = None) -> DataFrame:
+    """A table without a known layout, unchanged apart from the stamp."""
+    if "processed_at" in raw.columns:
+        raise ValueError("the extract has a column named processed_at, which the load stamp needs")
+    return raw.select("*", load_stamp(processed_at))

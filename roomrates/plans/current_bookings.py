@@ -1,46 +1,22 @@
 """A stored table of current bookings that batches are merged into.
 
-Each merge writes a whole new version beside the old one and then names it in a small log, so that
-readers see either the table before the batch or the table after it, and a merge that fails leaves
-the old one current. One job at a time may merge. Old versions stay until you remove them.
+Each merge replaces the table as a whole, so that readers see either the table before the batch or
+the table after it, and a merge that fails leaves the old one current.
 """
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from roomrates.operators.bookings import merge_booking_updates
-from roomrates.sources.sinks import write_parquet
-
-LOG_COLUMNS = "step long, name string"
-
-
-def _last_version(spark: SparkSession, folder: str) -> tuple[int, str | None]:
-    try:
-        log = spark.read.schema(LOG_COLUMNS).parquet(f"{folder}/log")
-    except AnalysisException as missing:
-        if missing.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return 0, None
-    last = log.orderBy(log.step.desc()).first()
-    return (last.step, last.name) if last else (0, None)
+from roomrates.sources.versions import read_current, write_version
 
 
 def read_current_bookings(spark: SparkSession, folder: str) -> DataFrame | None:
     """The current bookings stored in ``folder``, or None before the first merge."""
-    _, name = _last_version(spark, folder)
-    return spark.read.parquet(f"{folder}/{name}") if name else None
+    return read_current(spark, folder)
 
 
 def update_current_bookings(spark: SparkSession, batch: DataFrame, folder: str) -> DataFrame:
     """Merge typed booking rows into the table in ``folder`` and return it as it is then."""
-    step, _ = _last_version(spark, folder)
-    merged = merge_booking_updates(read_current_bookings(spark, folder), batch)
-    name = f"bookings-{uuid.uuid4().hex}"
-    write_parquet(merged, f"{folder}/{name}")
-    entry = spark.createDataFrame([(step + 1, name)], LOG_COLUMNS)
-    write_parquet(entry, f"{folder}/log", mode="append", single_file=True)
-    return spark.read.parquet(f"{folder}/{name}")
+    return write_version(merge_booking_updates(read_current(spark, folder), batch), folder)

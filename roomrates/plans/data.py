@@ -17,7 +17,7 @@ from roomrates.operators import demand, listing, load
 from roomrates.operators.ordering import reliable_checkpoint
 from roomrates.operators.sizing import broadcast_if_small
 from roomrates.plans.demand_job import table_paths
-from roomrates.sources.tables import read_raw_parquet, read_request_table
+from roomrates.sources.tables import read_raw_parquet, read_request_table, table_path
 
 # Clusters are bounded by the attribute domains (months x types x beds x grades x pool flags);
 # up to this many rows the cluster rates are broadcast into the listing.
@@ -57,6 +57,11 @@ class RoomData:
     def bookings(self) -> DataFrame:
         return load.type_bookings(self.raw("bookings"))
 
+    @cached_property
+    def landings(self) -> DataFrame:
+        """Raw booking rows with the day their extract landed."""
+        return self.spark.read.parquet(table_path(self.base, "booking_landings"))
+
     @cached_property
     def buildings(self) -> DataFrame:
         return self.raw("buildings")

@@ -2,7 +2,7 @@
 
 Each statement restates what one report in ``reports.py`` returns, independently of Spark, over
 views named after the raw tables (``products``, ``bookings``, ``buildings``, ``prices``,
-``filter_requests``, ``currency_views``). The tests run both and compare rows. Reports whose
+``booking_landings``, ``filter_requests``, ``currency_views``). The tests run both and compare rows. Reports whose
 result is approximate, time-stamped, synthetic or nested as maps have no statement here.
 
 Rates are rounded with integer arithmetic, ``(2000 n + d) // (2 d)`` thousandths, which is exact
@@ -530,6 +530,88 @@ SELECT creation_date, count(*) AS bookings,
 FROM tb GROUP BY creation_date
 """
 
+_STATUS_RANK = "CASE confirmation_status WHEN 'Cancelled' THEN 4 WHEN 'Confirmed' THEN 3 WHEN 'Pending' THEN 2 ELSE 1 END"
+
+# Statuses per booking and landing day, and the periods they make, as a WITH prefix.
+STATUS_PERIODS_SQL = f"""
+WITH landed AS (
+  SELECT id, landed_on, confirmation_status FROM booking_landings
+  QUALIFY row_number() OVER (
+    PARTITION BY id, landed_on ORDER BY confirmation_status IS NULL, {_STATUS_RANK} DESC, confirmation_status DESC) = 1
+),
+begun AS (
+  SELECT id, landed_on AS valid_from, confirmation_status FROM landed
+  WINDOW by_day AS (PARTITION BY id ORDER BY landed_on)
+  QUALIFY row_number() OVER by_day = 1 OR confirmation_status IS DISTINCT FROM lag(confirmation_status) OVER by_day
+),
+periods AS (
+  SELECT id, valid_from, lead(valid_from) OVER (PARTITION BY id ORDER BY valid_from) AS valid_to, confirmation_status
+  FROM begun
+)
+"""
+
+BOOKING_STATUS_HISTORY_SQL = STATUS_PERIODS_SQL + "SELECT * FROM periods"
+
+OVERDUE_PENDING_BOOKINGS_SQL = STATUS_PERIODS_SQL + """
+SELECT id, valid_from AS pending_since, valid_from + 30 AS overdue_on
+FROM periods
+WHERE confirmation_status = 'Pending' AND (valid_to IS NULL OR valid_to > valid_from + 30)
+  AND valid_from + 30 <= (SELECT max(landed_on) FROM booking_landings)
+"""
+
+BOOKINGS_KNOWN_BEFORE_ARRIVAL_SQL = TYPED_TABLES_SQL + f""", nights AS (
+  SELECT DISTINCT id, arrival_date, days_before, arrival_date - days_before AS known_on
+  FROM tp, (SELECT unnest([90, 60, 30]) AS days_before)
+  WHERE id IS NOT NULL AND arrival_date IS NOT NULL
+),
+landed AS (
+  SELECT id AS booking, product_id, {_date('arrival_date')} AS arrival_date, confirmation_status, landed_on FROM booking_landings
+),
+known AS (
+  SELECT n.id, n.arrival_date, days_before, booking, confirmation_status
+  FROM nights n JOIN landed l ON l.product_id = n.id AND l.arrival_date = n.arrival_date AND landed_on <= known_on
+  QUALIFY row_number() OVER (
+    PARTITION BY n.id, n.arrival_date, days_before, booking
+    ORDER BY landed_on DESC, confirmation_status IS NULL, {_STATUS_RANK} DESC) = 1
+)
+SELECT n.id, n.arrival_date, n.days_before, n.known_on, count(booking) AS known_bookings,
+       count(*) FILTER (WHERE confirmation_status = 'Confirmed') AS confirmed,
+       count(*) FILTER (WHERE confirmation_status = 'Pending') AS pending,
+       count(*) FILTER (WHERE confirmation_status = 'Cancelled') AS cancelled
+FROM nights n LEFT JOIN known k ON k.id = n.id AND k.arrival_date = n.arrival_date AND k.days_before = n.days_before
+GROUP BY ALL
+"""
+
+_MULTIPLIER = """CAST(CASE WHEN coalesce({r}, 0.5) >= 0.8 THEN 1.20 WHEN coalesce({r}, 0.5) >= 0.6 THEN 1.10
+     WHEN coalesce({r}, 0.5) >= 0.4 THEN 1.05 ELSE 0.95 END AS DECIMAL(3,2))"""
+
+REFRESH_PRICE_LIST_SQL = TYPED_TABLES_SQL + f""", earlier AS (
+  SELECT cluster_key, {_rate('count(confirmation_status)', 'count(cp.id)')} AS booking_rate
+  FROM cp LEFT JOIN (SELECT * FROM tb WHERE creation_date <= DATE '2025-12-31') b
+    ON b.product_id = cp.id AND b.arrival_date = cp.arrival_date
+  GROUP BY cluster_key
+),
+both_prices AS (
+  SELECT b.building AS building_name, cp.id AS product_id, room_name, currency, price AS current_price,
+         CAST(price * {_MULTIPLIER.format(r='earlier.booking_rate')} AS DECIMAL(14,4)) AS old_price,
+         CAST(price * {_MULTIPLIER.format(r='cm.booking_rate')} AS DECIMAL(14,4)) AS new_price
+  FROM cp JOIN buildings b ON b.product_id = cp.id JOIN tpr ON tpr.product_id = cp.id
+  LEFT JOIN cm USING (cluster_key) LEFT JOIN earlier USING (cluster_key)
+)
+SELECT * FROM both_prices WHERE old_price <> new_price
+"""
+
+SIMILAR_BUILDING_NAMES_SQL = r"""
+WITH names AS (
+  SELECT building AS name, count(*) AS links, lower(regexp_replace(building, '\s+', '', 'g')) AS form
+  FROM buildings WHERE building IS NOT NULL GROUP BY building
+)
+SELECT a.name AS name_a, b.name AS name_b, CAST(levenshtein(a.form, b.form) AS INTEGER) AS changes,
+       a.links AS links_a, b.links AS links_b
+FROM names a JOIN names b ON a.name < b.name
+WHERE levenshtein(a.form, b.form) * 5 <= least(length(a.form), length(b.form))
+"""
+
 # Report name -> reference statement.
 REPORT_SQL: dict[str, str] = {
     "raw_row_counts": RAW_ROW_COUNTS_SQL,
@@ -575,6 +657,11 @@ REPORT_SQL: dict[str, str] = {
     "repeated_currency_prices": REPEATED_CURRENCY_PRICES_SQL,
     "cluster_price_review": CLUSTER_PRICE_REVIEW_SQL,
     "merge_booking_updates": MERGE_BOOKING_UPDATES_SQL,
+    "booking_status_history": BOOKING_STATUS_HISTORY_SQL,
+    "bookings_known_before_arrival": BOOKINGS_KNOWN_BEFORE_ARRIVAL_SQL,
+    "overdue_pending_bookings": OVERDUE_PENDING_BOOKINGS_SQL,
+    "refresh_price_list": REFRESH_PRICE_LIST_SQL,
+    "similar_building_names": SIMILAR_BUILDING_NAMES_SQL,
     "export_csv_extracts": EXPORT_CSV_EXTRACTS_SQL,
     "stream_daily_bookings": STREAM_DAILY_BOOKINGS_SQL,
     "stream_cluster_metrics": CLUSTER_METRICS_SQL,

@@ -8,6 +8,8 @@ wrote, read back.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,22 +19,28 @@ from roomrates.operators import (
     conform,
     currency,
     demand,
+    distinct_rooms,
+    forecast,
     generate,
+    history,
     insights,
     listing,
     load,
+    names,
     requests,
 )
 from roomrates.operators.ordering import top_n
-from roomrates.plans import exports
+from roomrates.plans import exports, price_list
 from roomrates.plans.adhoc import run_sql
 from roomrates.plans.current_bookings import update_current_bookings
 from roomrates.plans.data import RoomData
 from roomrates.plans.demand_job import run_demand_job
 from roomrates.plans.ingest import ingest_parquet
+from roomrates.plans.status_history import update_status_history
 from roomrates.sources.sinks import run_folder, write_parquet
 from roomrates.sources.tables import REQUEST_TABLES, ROOM_TABLES, read_raw_parquet_in_landing_order
 from roomrates.streaming import bookings as booking_streams
+from roomrates.streaming import overdue
 
 TOP = 20
 
@@ -466,6 +474,47 @@ def late_booking_report(spark: SparkSession, base: str) -> DataFrame:
     return bookings.late_booking_report(typed, [F.col("landing_file"), F.col("landing_row")])
 
 
+def booking_status_history(spark: SparkSession, base: str) -> DataFrame:
+    """Merges the landed booking rows into a stored history of statuses and returns it."""
+    return update_status_history(spark, RoomData(spark, base).landings, run_folder(spark, "status-history"))
+
+
+def bookings_known_before_arrival(spark: SparkSession, base: str) -> DataFrame:
+    """What was known of each room-night's bookings 90, 60 and 30 days before arrival."""
+    d = RoomData(spark, base)
+    return history.known_before_arrival(d.products, load.type_bookings(d.landings, keep=("landed_on",)))
+
+
+def distinct_rooms_booked(spark: SparkSession, base: str) -> DataFrame:
+    """Stores one summary per creation day and estimates from them the rooms booked in 7, 28 and 365 days."""
+    sketches = distinct_rooms.add_bookings(spark, RoomData(spark, base).bookings, run_folder(spark, "booked-rooms"))
+    return distinct_rooms.rolling_distinct_rooms(sketches)
+
+
+def similar_building_names(spark: SparkSession, base: str) -> DataFrame:
+    """Pairs of building names that probably mean the same building."""
+    return names.similar_names(RoomData(spark, base).buildings)
+
+
+# Planning ahead ------------------------------------------------------------------------------
+
+# The first arrival day of the season that is still to be sold.
+SEASON_START = dt.date(2026, 1, 1)
+
+
+def predict_booked_rooms(spark: SparkSession, base: str, first_day: dt.date = SEASON_START) -> DataFrame:
+    """How likely each coming room-night is to be booked at all, learned from earlier ones."""
+    d = RoomData(spark, base)
+    return forecast.booking_chances(d.products, d.bookings, first_day)
+
+
+def refresh_price_list(
+    spark: SparkSession, base: str, known_until: dt.date = SEASON_START - dt.timedelta(days=1)
+) -> DataFrame:
+    """Renews the stored price list with the bookings made after a day and returns the changed prices."""
+    return price_list.refresh_price_list(RoomData(spark, base), run_folder(spark, "price-list"), known_until)
+
+
 # Generators sized by the given tables --------------------------------------------------------
 
 SEED = 42
@@ -539,6 +588,14 @@ def stream_cluster_metrics(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def overdue_pending_bookings(spark: SparkSession, base: str) -> DataFrame:
+    """Streams the landed booking rows and reports each booking that stayed pending for 30 days."""
+    folder = run_folder(spark, "overdue-bookings")
+    landings = overdue.read_landing_stream(spark, f"{base.rstrip('/')}/booking_landings.parquet")
+    _finish(overdue.stream_overdue_bookings(landings, f"{folder}/overdue", f"{folder}/checkpoint"))
+    return spark.read.schema(overdue.OVERDUE_COLUMNS).parquet(f"{folder}/overdue")
+
+
 def stream_weekly_bookings_watermarked(spark: SparkSession, base: str) -> DataFrame:
     """Streams the bookings extract into weekly counts closed by a watermark."""
     folder = run_folder(spark, "stream-weekly-bookings")

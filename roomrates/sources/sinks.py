@@ -50,10 +50,11 @@ def write_parquet(
 def write_csv_extract(df: DataFrame, table: str, path: str, mode: str = "overwrite") -> int:
     """Write a raw extract as CSV with its original header line and no index column.
 
-    Values holding a comma, quote or line break are quoted. Returns the rows written.
+    A table without a known layout keeps its own column names. Values holding a comma, quote or line
+    break are quoted, and so is empty text, which tells it from NULL. Returns the rows written.
     """
-    headers = CSV_HEADERS[table]
-    out = df.select(*[F.col(c).alias(h) for c, h in zip(RAW_COLUMNS[table], headers)])
+    columns, headers = RAW_COLUMNS.get(table, df.columns), CSV_HEADERS.get(table, df.columns)
+    out = df.select(*[df[f"`{c}`"].cast("string").alias(h) for c, h in zip(columns, headers)])
     out, obs = _observed(out)
     (
         out.write.mode(mode)

@@ -7,7 +7,7 @@ wrong number of columns fails.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,6 +27,10 @@ CSV_HEADERS: dict[str, tuple[str, ...]] = {
 ROOM_TABLES: tuple[str, ...] = tuple(RAW_COLUMNS)
 REQUEST_TABLES: tuple[str, ...] = ("filter_requests", "currency_views")
 
+# Stands for NULL while a CSV file is read, so that it stays apart from empty text. Unicode reserves
+# this character for such use, so no text holds it.
+NO_VALUE = "\uffff"
+
 
 def raw_schema(table: str) -> T.StructType:
     """All-text schema of a raw extract with the canonical column names."""
@@ -69,29 +73,37 @@ def read_raw_parquet_in_landing_order(spark: SparkSession, base: str, table: str
     )
 
 
-def read_raw_csv(spark: SparkSession, path: str, table: str, multi_line: bool = False) -> DataFrame:
-    """Read one CSV extract with a header row; values stay text, untrimmed.
-
-    The header is skipped and columns bind by position. Quoted values may hold commas and
-    doubled quotes. Rows with a wrong field count fail the read instead of being padded with
-    NULLs. ``multi_line`` allows quoted line breaks, but then each file is read by a single task,
-    so leave it off for large extracts that have none.
-    """
+def _csv_reader(spark: SparkSession, multi_line: bool) -> DataFrameReader:
     return (
         spark.read.option("header", True)
         .option("sep", ",")
         .option("mode", "FAILFAST")
-        .option("enforceSchema", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("multiLine", multi_line)
         .option("quote", '"')
         .option("escape", '"')
-        .schema(raw_schema(table))
-        .csv(path)
+        .option("nullValue", NO_VALUE)
     )
 
 
+def read_raw_csv(spark: SparkSession, path: str, table: str, multi_line: bool = False) -> DataFrame:
+    """Read one CSV extract with a header row; values stay text, untrimmed.
+
+    The header is skipped and columns bind by position. Quoted values may hold commas and
+    doubled quotes. Nothing between two commas is NULL, a pair of quotes is empty text. Rows with a
+    wrong field count fail the read instead of being padded with NULLs. ``multi_line`` allows quoted
+    line breaks, but then each file is read by a single task, so leave it off for large extracts
+    that have none.
+    """
+    return _csv_reader(spark, multi_line).option("enforceSchema", True).schema(raw_schema(table)).csv(path)
+
+
+def read_headed_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """Read a CSV extract without a known layout: its header gives the column names, every value is text."""
+    return _csv_reader(spark, multi_line).csv(path)
+
+
 def read_request_table(spark: SparkSession, base: str, table: str) -> DataFrame:
     """Read a saved-request table (filter requests or currency views) as stored."""
     return spark.read.parquet(table_path(base, table))

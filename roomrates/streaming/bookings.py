@@ -27,10 +27,10 @@ def read_booking_stream(
         reader = reader.option("pathGlobFilter", file_pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(_as_pattern(source))
+    return reader.parquet(as_pattern(source))
 
 
-def _as_pattern(source: str) -> str:
+def as_pattern(source: str) -> str:
     """``source`` as a pattern that only it matches: a stream reads a single file through a pattern only."""
     source = source.rstrip("/")
     return source if any(sign in source for sign in "*?[{") else f"{source[:-1]}[{source[-1]}]"

@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-RAW_TABLES = ("products", "bookings", "buildings", "prices", "filter_requests", "currency_views")
+RAW_TABLES = ("products", "bookings", "booking_landings", "buildings", "prices", "filter_requests", "currency_views")
 
 
 def duckdb_rows(base: str, sql: str) -> tuple[list[str], list[tuple]]:
