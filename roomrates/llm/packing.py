@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+import os
 import struct
 import zlib
 from collections.abc import Iterable, Iterator
@@ -10,6 +12,8 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
+import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -17,28 +21,90 @@ from tokenizers import Tokenizer
 from roomrates.llm.common import stored, whole_text
 from roomrates.llm.configurations import pack_lengths
 
-# Distinct words whose ids a task remembers; beyond that it starts anew.
+# Distinct words, and distinct pieces of words, whose ids a task remembers; beyond that it starts anew.
 REMEMBERED_WORDS = 1_000_000
+REMEMBERED_PIECES = 500_000
+TEXTS_AT_A_TIME = 1000
+# Pieces that the tokenizer gets as one text.
+PIECES_PER_TEXT = 100
+# Words with a character other than visible ones up to the Latin letters. Those have had one lower case
+# and one composed form since long ago, so Python and the tokenizer agree on them.
+WITH_ODD_LETTER = regex.compile(r"[^\n]*[^\n\x21-\x7E\xA1-\xAC\xAE-\u024F][^\n]*")
+# Stands for a line end among ids; no vocabulary is as large.
+LINE_END = b"\xff\xff\xff\xff"
+
 
 
 class WordTokenizer:
-    """Ids of whole texts by a tokenizer that drops white space, each distinct word encoded once."""
+    """Ids of whole texts by a lower-casing tokenizer that drops white space and marks the ends of pieces.
+
+    Each distinct word is looked up once. It is cut into pieces as the tokenizer cuts it, so words
+    that differ in case or in signs around them share their pieces, and only new pieces are encoded.
+    """
 
     def __init__(self, definition: str):
+        # Tasks already keep all cores busy.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
-        self.words: dict[bytes, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
+        self.words: dict[str, bytes] = {}
+        self.pieces: dict[str, bytes] = {}
+        parts = json.loads(definition)
+        cut = next(part["pattern"]["Regex"] for part in parts["pre_tokenizer"]["pretokenizers"] if part["type"] == "Split")
+        self.cut = regex.compile(cut + r"|\n")
+        ends = parts["model"]["end_of_word_suffix"]
+        self.ends_piece = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
+        self.ends_piece[[number for token, number in self.tokenizer.get_vocab(False).items() if token.endswith(ends)]] = True
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
-        words = [text.encode().split() for text in texts]
         if len(self.words) > REMEMBERED_WORDS:
             self.words.clear()
-        new = list(set().union(*words).difference(self.words))
-        encoded = self.tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)
-        for word, found in zip(new, encoded):
-            self.words[word] = struct.pack(f"<{len(found.ids)}I", *found.ids)
-        return [b"".join(map(self.words.__getitem__, each)) for each in words]
+        split = pc.ascii_split_whitespace(texts)
+        words = split.flatten().dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        self._learn_words([word for word in distinct if word not in self.words])
+        # Arrow puts the ids of all words one after the other.
+        ids = pa.array(map(self.words.__getitem__, distinct), pa.large_binary()).take(words.indices)
+        _, offsets, joined = ids.buffers()
+        word_ends = np.frombuffer(offsets, np.int64)[: len(ids) + 1]
+        text_ends = word_ends[split.offsets.to_numpy() - split.offsets[0].as_py()].tolist()
+        joined = joined.to_pybytes() if joined else b""
+        return [joined[start:end] for start, end in zip(text_ends, text_ends[1:])]
+
+    def _learn_words(self, words: list[str]) -> None:
+        odd = set(WITH_ODD_LETTER.findall("\n".join(words)))
+        if odd:
+            words = [word for word in words if word not in odd]
+            self.words.update(zip(odd, self._encode(list(odd))))
+        # An empty text may count as an empty word.
+        self.words[""] = b""
+        words = [word for word in words if word]
+        if not words:
+            return
+        # One pass cuts all words; line ends keep them apart, and so does their id.
+        pieces = self.cut.findall("\n".join(words).lower())
+        if len(self.pieces) > REMEMBERED_PIECES:
+            self.pieces = {}
+        self.pieces["\n"] = LINE_END
+        self._learn_pieces(list(set(pieces).difference(self.pieces)))
+        ids = b"".join(map(self.pieces.__getitem__, pieces))
+        ends = 4 * np.flatnonzero(np.frombuffer(ids, "<u4") == np.frombuffer(LINE_END, "<u4"))
+        starts, ends = [0, *(ends + 4).tolist()], [*ends.tolist(), len(ids)]
+        self.words.update(zip(words, map(ids.__getitem__, map(slice, starts, ends))))
+
+    def _learn_pieces(self, pieces: list[str]) -> None:
+        texts = [" ".join(pieces[at : at + PIECES_PER_TEXT]) for at in range(0, len(pieces), PIECES_PER_TEXT)]
+        ids = b"".join(self._encode(texts))
+        ends = (4 * (np.flatnonzero(self.ends_piece[np.frombuffer(ids, "<u4")]) + 1)).tolist()
+        if len(ends) == len(pieces):
+            self.pieces.update(zip(pieces, map(ids.__getitem__, map(slice, [0, *ends], ends))))
+        else:  # a piece without ids of its own leaves no end
+            self.pieces.update(zip(pieces, self._encode(pieces)))
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [struct.pack(f"<{len(each.ids)}I", *each.ids) for each in found]
 
 
 @lru_cache(maxsize=2)
@@ -69,10 +135,10 @@ def token_pieces(
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = _tokenizer(shared.value)
         for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                part = batch.slice(start, 500)
+            for start in range(0, batch.num_rows, TEXTS_AT_A_TIME):
+                part = batch.slice(start, TEXTS_AT_A_TIME)
                 rows, pieces = [], []
-                for row, ids in enumerate(own.encode(part.column(1).to_pylist())):
+                for row, ids in enumerate(own.encode(part.column(1))):
                     ids += end
                     for piece, at in enumerate(range(0, len(ids), width)):
                         rows.append((row, piece, at // 4))
