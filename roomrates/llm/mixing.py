@@ -104,8 +104,8 @@ def round_copies(rated: DataFrame, most_copies: int) -> DataFrame:
     the largest documents that fit into it, until none does.
     """
     down = Window.partitionBy("source_key").orderBy(F.desc("size"))
-    total = F.sum(F.col("rate") * F.col("documents")).over(down)
-    cut = F.floor(F.col("_total") + 0.5)
+    total = F.sum((F.col("rate").cast("decimal(12,9)") * F.col("documents")).cast("decimal(28,9)")).over(down)
+    cut = F.round("_total").cast("long")
     copies = F.least(cut - F.coalesce(F.lag(cut).over(down), F.lit(0)), F.col("documents") * most_copies)
     sizes = stored(rated.withColumn("_total", total).withColumn("copies", copies.cast("long")).drop("_total"), "mix-copies")
     while True:
@@ -151,8 +151,9 @@ def mix_sources(documents: DataFrame, weights: Sequence[float] = (5, 2, 1), most
     sizes = stored(rows.groupBy("source_key", "size").agg(F.count(F.lit(1)).alias("documents")), "mix-sizes")
     sources = sizes.groupBy("source_key").agg(F.sum(F.col("size") * F.col("documents")).alias("source_size"))
     sources = stored(source_targets(sources, weights, most_copies), "mix-sources")
-    tilts = solve_tilts(sizes, sources, most_copies)
-    rate = F.when((F.col("size") > 0) & F.col("tilt").isNotNull(), _rate(most_copies)).otherwise(0.0)
+    # Sums of doubles vary in their last digits from run to run; rounding keeps that out of the copies.
+    tilts = solve_tilts(sizes, sources, most_copies).withColumn("tilt", F.round("tilt", 12))
+    rate = F.when((F.col("size") > 0) & F.col("tilt").isNotNull(), F.round(_rate(most_copies), 9)).otherwise(0.0)
     rated = sizes.join(sources, "source_key").join(tilts, "source_key", "left").withColumn("rate", rate).drop("tilt")
     mixed = round_copies(rated, most_copies)
 
