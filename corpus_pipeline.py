@@ -34,11 +34,13 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop long lines that five documents or more hold."""
+    others = [name for name in docs.columns if name not in ("doc_id", "text")]
+    if not others:
+        return line_dedup.drop_repeated_lines(docs).select(*docs.columns)
     # The other columns travel as one, so that none clashes with the counts of lines.
-    others = F.struct(*[F.col(f"`{name}`") for name in docs.columns])
-    left = line_dedup.drop_repeated_lines(docs.withColumn("_others", others), keep=("_others",))
-    columns = [F.col("doc_id"), F.col("text"), *[F.col(f"_others.`{name}`") for name in docs.columns if name not in ("doc_id", "text")]]
-    return _with_text(left.select(*columns), docs.columns)
+    packed = docs.select("doc_id", "text", F.struct(*[F.col(f"`{name}`") for name in others]).alias("_others"))
+    left = line_dedup.drop_repeated_lines(packed, keep=("_others",))
+    return _with_text(left.select("doc_id", "text", "_others.*"), docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
