@@ -23,6 +23,8 @@ STANDARD_CURRENCIES = ("USD", "EUR", "GBP", "AED", "CHF", "JPY")
 DESCENDING = "desc"
 # Neighbouring positions that are matched with pages together.
 POSITIONS_PER_BLOCK = 10_000
+# Pages that end within so many positions need no complete order of the rooms.
+NEAR_POSITIONS = 100_000
 
 
 def multi_currency_products(listing: DataFrame) -> DataFrame:
@@ -110,27 +112,38 @@ def _page_requests(products: DataFrame, views: DataFrame) -> DataFrame:
     )
 
 
-def multi_currency_pages(products: DataFrame, views: DataFrame) -> DataFrame:
-    """For each saved view, its page of room-nights ordered by the price in its sort currency.
-
-    Rooms holding the key come first, by price (descending only for exactly ``desc``), then
-    the rest; ties and the tail go by product_id. Positions are 0-based. A negative page or
-    size, size 0 or a page past the end yields no rows.
-    """
-    # The view is read for codes, positions and names; materialise it once.
-    products = reliable_checkpoint(products)
-    asked = reliable_checkpoint(_page_requests(products, views))
+def _keyed(products: DataFrame, asked: DataFrame) -> DataFrame:
+    """One row per room-night and ordering in use, with the values that it sorts by."""
     orderings = asked.agg(F.collect_set("ordering")).scalar()
     code = F.when(F.col("ordering") != "", F.expr("substring(ordering, 2)"))
     price = F.try_element_at("prices", code)
-    keyed = products.select("product_id", "prices", F.explode(orderings).alias("ordering")).select(
+    return products.select("product_id", "prices", F.explode(orderings).alias("ordering")).select(
         "ordering",
         price.isNull().alias("_tail"),
         F.when(F.col("ordering").startswith("-"), -price).otherwise(price).alias("_signed"),
         "product_id",
     )
-    order = [F.col("ordering"), F.col("_tail"), F.col("_signed").asc_nulls_last(), F.col("product_id")]
-    positioned = with_global_position(keyed, order, position="_global", start=0)
+
+
+_SORTED = ("_tail", "_signed", "product_id")
+
+
+def _first_pages(products: DataFrame, asked: DataFrame) -> DataFrame:
+    """Rooms on pages near the start: each task keeps no more rows of an ordering than the last page needs."""
+    last = asked.agg(F.max("_last")).first()[0]
+    ranked = _keyed(products, asked).withColumn("_rank", F.row_number().over(Window.partitionBy("ordering").orderBy(*_SORTED)))
+    return (
+        ranked.where(F.col("_rank") <= last + 1)
+        .join(asked, "ordering")
+        .withColumn("position", F.col("_rank").cast("long") - 1)
+        .where(F.col("position").between(F.col("_first"), F.col("_last")))
+        .select("view_id", "position", "product_id")
+    )
+
+
+def _deep_pages(products: DataFrame, asked: DataFrame) -> DataFrame:
+    """Rooms on pages far from the start: every room gets its position in each ordering asked for."""
+    positioned = with_global_position(_keyed(products, asked), [F.col("ordering"), *map(F.col, _SORTED)], position="_global", start=0)
     starts = positioned.groupBy("ordering").agg(F.min("_global").alias("_start"))
     # Pages meet positions by blocks, so that no ordering is gathered in one task.
     blocks = (
@@ -145,9 +158,28 @@ def multi_currency_pages(products: DataFrame, views: DataFrame) -> DataFrame:
         & (F.col("_ordering") == F.col("ordering"))
         & F.col("_global").between(F.col("_from"), F.col("_to"))
     )
-    chosen = positioned.join(blocks, on_page).select(
+    return positioned.join(blocks, on_page).select(
         "view_id", (F.col("_global") - F.col("_start")).alias("position"), "product_id"
     )
+
+
+def multi_currency_pages(products: DataFrame, views: DataFrame, near: int = NEAR_POSITIONS) -> DataFrame:
+    """For each saved view, its page of room-nights ordered by the price in its sort currency.
+
+    Rooms holding the key come first, by price (descending only for exactly ``desc``), then
+    the rest; ties and the tail go by product_id. Positions are 0-based. A negative page or
+    size, size 0 or a page past the end yields no rows. Only pages that end beyond the first
+    ``near`` positions need all rooms in order.
+    """
+    # The view is read for codes, positions and names; materialise it once.
+    products = reliable_checkpoint(products)
+    asked = reliable_checkpoint(_page_requests(products, views).where(F.col("_first") < products.count()))
+    is_near = F.col("_last") < near
+    parts = [pages(products, asked.where(part)) for pages, part in ((_first_pages, is_near), (_deep_pages, ~is_near))
+             if not asked.where(part).isEmpty()]
+    if not parts:
+        parts = [asked.select("view_id", F.col("_first").alias("position"), F.lit("").alias("product_id"))]
+    chosen = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     return chosen.join(products, "product_id").select("view_id", "position", *products.columns)
 
 

@@ -1,17 +1,18 @@
-"""Chances that coming room-nights get booked, learned from earlier ones.
+"""What to expect of coming room-nights, learned from earlier ones: chances of being booked, and prices.
 
-The model is a logistic regression on the season and the attributes of a room-night. It learns from
-counts of booked and unbooked room-nights per combination of these, so fitting takes the same time
-however many room-nights there are.
+The models are regressions on the season and the attributes of a room-night. They learn from one
+summary per combination of these, so fitting takes the same time however many room-nights there are.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import RFormula
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +22,8 @@ from roomrates.sources.sinks import run_folder
 
 # Keeps weights of rare values small.
 REGULARISATION = 0.01
+# The currencies that opening prices are suggested in.
+CURRENCIES = ("USD", "EUR", "GBP", "AED", "CHF", "JPY")
 
 
 def _text(value: Column) -> Column:
@@ -28,6 +31,11 @@ def _text(value: Column) -> Column:
     return F.coalesce(F.nullif(F.lower(trimmed(value.cast("string"))), F.lit("")), F.lit("none"))
 
 
+def _encoder(features: Iterable[str]) -> RFormula:
+    """Turns each value of the features into a number of its own; unseen values count as none in particular."""
+    return RFormula(formula="label ~ " + " + ".join(features), handleInvalid="keep", featuresCol="_vector", labelCol="_label")
+
+
 def demand_features() -> dict[str, Column]:
     """What a room-night's chance depends on; never the id, so alike room-nights get the same chance."""
     return {
@@ -64,8 +72,7 @@ def booking_chances(rooms: DataFrame, bookings: DataFrame, first_day: dt.date) -
         *[F.coalesce(F.sum(F.when(F.col("label") == label, F.col("weight"))), F.lit(0.0)) for label in (1, 0)]
     ).first()
     if booked and unbooked:
-        formula = RFormula(formula="label ~ " + " + ".join(features), handleInvalid="keep", featuresCol="_vector", labelCol="_label")
-        encoder = formula.fit(seen)
+        encoder = _encoder(features).fit(seen)
         regression = LogisticRegression(
             featuresCol="_vector", labelCol="_label", weightCol="weight", probabilityCol="_chances", regParam=REGULARISATION
         )
@@ -77,3 +84,35 @@ def booking_chances(rooms: DataFrame, bookings: DataFrame, first_day: dt.date) -
     else:
         chance = F.lit((booked + 1) / (booked + unbooked + 2))
     return coming.select("id", "arrival_date", "booked", chance.alias("chance"))
+
+
+def opening_prices(rooms: DataFrame, prices: DataFrame, first_day: dt.date) -> DataFrame:
+    """A ``suggested_price`` for each room-night arriving from ``first_day`` on, in each currency seen before.
+
+    ``rooms`` are typed and ``prices`` cleaned. The model knows the logarithms of the prices of
+    room-nights that arrive earlier, except those whose id arrives later too. Repeated rows stay.
+    ``current_price`` is the id's lowest price in the currency, NULL without one.
+    """
+    features = demand_features()
+    named = rooms.where("id is not null and arrival_date is not null").withColumns(features)
+    is_coming = F.col("arrival_date") >= F.lit(first_day)
+    coming = named.where(is_coming)
+    priced = prices.where(F.col("currency").isin(*CURRENCIES)).withColumnRenamed("product_id", "id")
+    earlier = named.where(~is_coming).join(coming.select("id").distinct(), "id", "left_anti").join(priced, "id")
+    features = [*features, "currency"]
+    seen = reliable_checkpoint(
+        earlier.groupBy(*features).agg(F.avg(F.log(F.col("price").cast("double"))).alias("label"), F.count(F.lit(1)).cast("double").alias("weight"))
+    )
+    known = [row["currency"] for row in seen.select("currency").distinct().collect()]
+    lowest = priced.groupBy("id", "currency").agg(F.min("price").alias("current_price"))
+    asked = coming.withColumn("currency", F.explode(F.array(*map(F.lit, known)).cast("array<string>"))).join(lowest, ["id", "currency"], "left")
+    if known:
+        encoder = _encoder(features).fit(seen)
+        regression = LinearRegression(featuresCol="_vector", labelCol="_label", weightCol="weight", predictionCol="_log", regParam=REGULARISATION / 10)
+        folder = run_folder(rooms.sparkSession, "price-model")
+        regression.fit(encoder.transform(seen)).save(folder)
+        asked = LinearRegressionModel.load(folder).transform(encoder.transform(asked))
+    else:
+        asked = asked.withColumn("_log", F.lit(0.0))
+    suggested = F.least(F.greatest(F.exp("_log"), F.lit(0.01)), F.lit(99_999_999.0)).cast("decimal(10,2)")
+    return asked.select("id", "arrival_date", "currency", "current_price", suggested.alias("suggested_price"))

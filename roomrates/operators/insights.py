@@ -11,18 +11,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomrates.functions.rates import demand_label, price_multiplier, rate_3dp
-from roomrates.operators.ordering import top_n
+from roomrates.operators.ordering import reliable_checkpoint, top_n
 
 TOP = 20
 
 
 def top_booked_rooms(bookings: DataFrame, n: int = TOP) -> DataFrame:
-    """The room-night ids with the most booking rows, with their distinct booking ids."""
-    counts = bookings.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(
-        F.count(F.lit(1)).alias("booking_rows"),
-        F.countDistinct("id").alias("distinct_bookings"),
-    )
-    return top_n(counts, [F.col("booking_rows").desc(), F.col("product_id").asc()], n)
+    """The room-night ids with the most booking rows, with their distinct booking ids.
+
+    The rooms are found by their counts alone; booking ids are compared for these rooms only.
+    """
+    counts = bookings.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(F.count(F.lit(1)).alias("booking_rows"))
+    top = reliable_checkpoint(top_n(counts, [F.col("booking_rows").desc(), F.col("product_id").asc()], n))
+    # At most n rows.
+    ids = bookings.join(F.broadcast(top.select("product_id")), "product_id").groupBy("product_id")
+    return top.join(ids.agg(F.countDistinct("id").alias("distinct_bookings")), "product_id").select(*top.columns, "distinct_bookings")
 
 
 def _links(buildings: DataFrame) -> DataFrame:
@@ -143,16 +146,14 @@ def approx_price_quantiles(prices: DataFrame, accuracy: int = 10_000) -> DataFra
 def approx_top_booked_rooms(bookings: DataFrame, share: float = 0.01) -> DataFrame:
     """Room-night ids holding at least ``share`` of all booking rows with a room-night id.
 
-    Counts come from one partial aggregation (the hot id collapses inside each task). The
-    total is a scalar aggregate read back as one number and applied as a literal threshold.
+    Counts come from one partial aggregation (the hot id collapses inside each task), and their sum
+    is the total, so the bookings are read once.
     """
     rows = bookings.where(F.col("product_id").isNotNull())
     counts = rows.groupBy("product_id").agg(F.count(F.lit(1)).alias("approx_bookings"))
-    total = rows.agg(F.count(F.lit(1)).alias("n")).first()["n"]
-    threshold = share * total
-    return counts.where(F.col("approx_bookings") >= F.lit(threshold)).select(
-        "product_id", F.col("approx_bookings").cast("long").alias("approx_bookings")
-    )
+    total = counts.agg(F.sum("approx_bookings").alias("_total"))
+    # One row.
+    return counts.join(F.broadcast(total), F.col("approx_bookings") >= share * F.col("_total")).drop("_total")
 
 
 def cluster_price_review(clustered: DataFrame, prices: DataFrame, metrics: DataFrame) -> DataFrame:

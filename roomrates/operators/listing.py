@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from roomrates.functions.rates import price_multiplier, recommended_price
 from roomrates.functions.text import decimal_text
-from roomrates.operators.ordering import with_global_position
+from roomrates.operators.ordering import reliable_checkpoint, with_global_position
 
 LISTING_COLUMNS = (
     "building_name",
@@ -210,13 +210,14 @@ def building_groups(priced: DataFrame, group_keys: tuple[str, ...] = ()) -> Data
     Each array holds one building's rows, so its size follows the largest building: use the
     flat listing for unbounded outputs and this shape for filtered views and exports.
     """
-    grouped = priced.groupBy(*group_keys, "building_name").agg(
-        F.sort_array(F.collect_list(_summary_struct())).alias("_sorted")
+    # Stored once: the groups are read for their names and again for their arrays.
+    grouped = reliable_checkpoint(
+        priced.groupBy(*group_keys, "building_name").agg(F.sort_array(F.collect_list(_summary_struct())).alias("_sorted"))
     )
-    # Only the distinct names are numbered together; the arrays stay where they were built.
+    # Only the names are numbered together; the arrays stay where they were built.
     w = Window.partitionBy(*group_keys).orderBy(F.col("building_name").asc_nulls_last())
     keys = [*group_keys, "building_name"]
-    names = priced.select(*keys).distinct().withColumn("_position", F.row_number().over(w).cast("int"))
+    names = grouped.select(*keys).withColumn("_position", F.row_number().over(w).cast("int"))
     names = names.select("_position", *[F.col(k).alias(f"_name_{k}") for k in keys])
     same = [F.col(k).eqNullSafe(F.col(f"_name_{k}")) for k in keys]
     return grouped.join(names, same).select(

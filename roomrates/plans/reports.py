@@ -36,6 +36,7 @@ from roomrates.plans.current_bookings import update_current_bookings
 from roomrates.plans.data import RoomData
 from roomrates.plans.demand_job import run_demand_job
 from roomrates.plans.ingest import ingest_parquet
+from roomrates.plans.repair import repair_tables
 from roomrates.plans.status_history import update_status_history
 from roomrates.sources.sinks import run_folder, write_parquet
 from roomrates.sources.tables import REQUEST_TABLES, ROOM_TABLES, read_raw_parquet_in_landing_order
@@ -328,6 +329,12 @@ def ingest_room_tables(spark: SparkSession, base: str) -> DataFrame:
     return ingest_parquet(spark, base, run_folder(spark, "ingest"))
 
 
+def repair_room_tables(spark: SparkSession, base: str) -> DataFrame:
+    """Stores the raw tables with values of certain meaning repaired and reports every repair."""
+    d = RoomData(spark, base)
+    return repair_tables(spark, {t: d.raw(t) for t in ROOM_TABLES}, run_folder(spark, "repaired"))
+
+
 # Audits --------------------------------------------------------------------------------------
 
 
@@ -508,6 +515,12 @@ def predict_booked_rooms(spark: SparkSession, base: str, first_day: dt.date = SE
     return forecast.booking_chances(d.products, d.bookings, first_day)
 
 
+def price_next_season(spark: SparkSession, base: str, first_day: dt.date = SEASON_START) -> DataFrame:
+    """Opening prices for coming room-nights in each currency, learned from what comparable ones cost."""
+    d = RoomData(spark, base)
+    return forecast.opening_prices(d.products, d.prices, first_day)
+
+
 def refresh_price_list(
     spark: SparkSession, base: str, known_until: dt.date = SEASON_START - dt.timedelta(days=1)
 ) -> DataFrame:
