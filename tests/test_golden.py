@@ -127,3 +127,95 @@ def test_building_groups_order(spark, base):
     assert north == [("City View", "P4", "USD"), ("City View", "P4", "USD"), ("Ocean View", "P3", "EUR"),
                      ("Penthouse", "P5", "GBP"), ("Room A", "P1", "EUR"), ("Room A", "P1", "USD"),
                      (None, "P6", None)]
+
+
+JAN, FEB, MAR = "Jan-2024_Suite_2-beds_5-stars_Yes", "Feb-2024_Single_1-beds_3-stars_No", "Mar-2024_Double Room_4-beds_4-stars_No"
+DEC, NO_MONTH = "Dec-2024_Deluxe_6-beds_7-stars_Yes", "Suite_beds_stars"
+
+# Report: the columns compared, and their values worked out by hand.
+WORKED_OUT = {
+    "top_clusters_by_size": ("position cluster_key product_count", [(1, FEB, 2), (2, JAN, 2), (3, DEC, 1), (4, MAR, 1), (5, NO_MONTH, 1)]),
+    "top_clusters_by_booking_rate": (
+        "position cluster_key booking_rate",
+        [(1, MAR, "1.000"), (2, JAN, "0.667"), (3, FEB, "0.500"), (4, DEC, "0.000"), (5, NO_MONTH, "0.000")],
+    ),
+    # January has two rows of P1 with bookings and one of P2 without.
+    "monthly_demand": (
+        "arrival_month instances total_bookings cancelled_bookings booking_rate cancellation_rate",
+        [("2024-01", 3, 2, 1, "0.667", "0.500"), ("2024-02", 2, 1, 0, "0.500", "0.000"), ("2024-03", 1, 1, 0, "1.000", "0.000"),
+         ("2024-12", 1, 0, 0, "0.000", "0.000"), (None, 1, 0, 0, "0.000", "0.000")],
+    ),
+    "booking_lead_time_by_cluster": (
+        "cluster_key matched_bookings min_lead_days max_lead_days avg_lead_days",
+        [(JAN, 2, 13, 14, "13.5"), (FEB, 1, 28, 28, "28.0"), (MAR, 1, 29, 29, "29.0"), (DEC, 1, 46, 46, "46.0")],
+    ),
+    "price_report": (
+        "product_id building_name room_label pool_tag current_text recommended_text change_text",
+        [("P1", building, "Suite (2 beds)", "Pool", *texts) for building in ("Annex A", "North Tower")
+         for texts in (("90.00 EUR", "99.0000 EUR", "↗ 10.0%"), ("100.00 USD", "110.0000 USD", "↗ 10.0%"))]
+        + [("P2", "Annex A", "Suite (2 beds)", "Pool", "99.99 USD", "109.9890 USD", "↗ 10.0%"),
+           ("P3", "North Tower", "Single (1 bed)", None, "200.00 EUR", "210.0000 EUR", "↗ 5.0%"),
+           ("P4", "North Tower", "Double Room (4 beds)", None, "50.00 USD", "60.0000 USD", "↗ 20.0%"),
+           ("P4", "North Tower", "Double Room (4 beds)", None, "60.00 USD", "72.0000 USD", "↗ 20.0%"),
+           ("P5", "North Tower", "Suite (0 beds)", None, "500.00 GBP", "475.0000 GBP", "↘ 5.0%"),
+           ("P6", "North Tower", "Single (1 bed)", None, "0.00", "0.0000", None)],
+    ),
+    "price_uplift_by_building": (
+        "building_name currency listing_rows total_current total_recommended uplift",
+        [("Annex A", "EUR", 1, "90.00", "99.0000", "9.0000"), ("Annex A", "USD", 2, "199.99", "219.9890", "19.9990"),
+         ("North Tower", "EUR", 2, "290.00", "309.0000", "19.0000"), ("North Tower", "GBP", 1, "500.00", "475.0000", "-25.0000"),
+         ("North Tower", "USD", 3, "210.00", "242.0000", "32.0000")],
+    ),
+    "distinct_currencies": ("position currency", [(1, "EUR"), (2, "GBP"), (3, "USD")]),
+    "currency_coverage": ("products priced_products currencies", [(6, 5, 3)]),
+    "booking_date_audit": ("problem booking_rows", [("missing_date", 1)]),
+    "raw_value_audit": ("raw_value", []),
+    "key_audit": ("key_value", []),
+    "conformed_products": (
+        "id private_pool building_name",
+        [("P1", True, "Annex A"), ("P2", True, "Annex A"), *[(p, False, "North Tower") for p in ("P3", "P4", "P6")],
+         ("P5", None, "North Tower"), ("P7", True, None)],
+    ),
+    "conformed_prices": (
+        "product_id currency price recommended_price",
+        [("P1", "EUR", "90.00", "99.00"), ("P1", "USD", "100.00", "110.00"), ("P2", "USD", "99.99", "109.99"), ("P3", "EUR", "200.00", "210.00"),
+         ("P4", "USD", "50.00", "60.00"), ("P4", "USD", "60.00", "72.00"), ("P5", "GBP", "500.00", "475.00"), ("P7", "USD", "300.00", "285.00")],
+    ),
+    "building_dimension": ("building_id name", [(1, "Annex A"), (2, "North Tower")]),
+    "building_monthly_demand": (
+        "building arrival_month instances total_bookings booking_rate",
+        [("Annex A", "2024-01", 3, 2, "0.667"), ("North Tower", "2024-01", 2, 2, "1.000"), ("North Tower", "2024-02", 2, 1, "0.500"),
+         ("North Tower", "2024-03", 1, 1, "1.000"), ("North Tower", None, 1, 0, "0.000")],
+    ),
+    # P5 has neither a grade nor a pool flag.
+    "pool_premium": (
+        "grade currency pool_rows no_pool_rows pool_avg no_pool_avg",
+        [(3, "EUR", 0, 1, None, "200.0"), (4, "USD", 0, 2, None, "55.0"), (5, "EUR", 1, 0, "90.0", None), (5, "USD", 2, 0, "99.995", None),
+         (7, "USD", 1, 0, "300.0", None)],
+    ),
+    "price_spread_by_cluster": (
+        "cluster_key currency price_rows min_price max_price avg_price",
+        [(JAN, "EUR", 1, "90.00", "90.00", "90.0"), (JAN, "USD", 2, "99.99", "100.00", "99.995"), (FEB, "EUR", 1, "200.00", "200.00", "200.0"),
+         (MAR, "USD", 2, "50.00", "60.00", "55.0"), (DEC, "USD", 1, "300.00", "300.00", "300.0"), (NO_MONTH, "GBP", 1, "500.00", "500.00", "500.0")],
+    ),
+    "cluster_price_review": (
+        "cluster_key currency price_multiplier avg_current_price avg_recommended_price",
+        [(JAN, "EUR", "1.10", "90.0", "99.0"), (JAN, "USD", "1.10", "99.995", "109.9945"), (FEB, "EUR", "1.05", "200.0", "210.0"),
+         (MAR, "USD", "1.20", "55.0", "66.0"), (DEC, "USD", "0.95", "300.0", "285.0"), (NO_MONTH, "GBP", "0.95", "500.0", "475.0")],
+    ),
+    "repeated_currency_prices": ("product_id currency price_rows distinct_prices min_price max_price", [("P4", "USD", 2, 2, "50.00", "60.00")]),
+    "building_booking_status": (
+        "building bookings confirmed pending cancelled other_status no_status",
+        [("Annex A", 2, 1, 0, 1, 0, 0), ("North Tower", 4, 2, 1, 1, 0, 0)],
+    ),
+}
+
+
+@pytest.mark.parametrize("name", WORKED_OUT)
+def test_report_by_hand(spark, base, name):
+    columns, expected = WORKED_OUT[name]
+
+    def plain(rows):
+        return sorted((tuple(None if value is None else str(value) for value in row) for row in rows), key=repr)
+
+    assert plain(getattr(reports, name)(spark, base).select(*columns.split()).collect()) == plain(expected)
