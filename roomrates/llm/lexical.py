@@ -238,16 +238,14 @@ def _search(k: int):
 
 def weighted_queries(index: DataFrame, queries: DataFrame, all_documents: int, id_column: str, text_column: str) -> DataFrame:
     """Blocks of queries with their terms, rarest first, and the terms' weights; terms of no document are left out."""
-    terms = queries.select(
-        F.col(id_column).alias("query_id"), F.explode(F.regexp_extract_all(ascii_lower(whole_text(text_column)), F.lit(TERM), F.lit(0))).alias("term")
-    ).distinct()
+    found = F.regexp_extract_all(ascii_lower(whole_text(text_column)), F.lit(TERM), F.lit(0))
+    terms = queries.select(F.col(id_column).alias("query_id"), F.explode(found).alias("term")).distinct()
     held = index.select(F.explode(F.arrays_zip("terms", "counts")).alias("_held")).select(F.col("_held.terms").alias("term"), "_held.counts")
     held = held.join(terms.select("term").distinct(), "term").groupBy("term").agg(F.sum("counts").alias("_documents"))
     weight = F.floor(1000 * F.log((2.0 * all_documents + 2) / (2.0 * F.col("_documents") + 1)))
     ranked = terms.join(held.select("term", weight.alias("weight")), "term")
-    by_query = ranked.groupBy("query_id").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct((-F.col("weight")).alias("_order"), "term", "weight"))), lambda x: F.struct(x["term"], x["weight"])).alias("terms")
-    )
+    rarest_first = F.array_sort(F.collect_list(F.struct((-F.col("weight")).alias("_order"), "term", "weight")))
+    by_query = ranked.groupBy("query_id").agg(F.transform(rarest_first, lambda x: F.struct(x["term"], x["weight"])).alias("terms"))
     by_query = stored(by_query, "lexical-queries")
     blocks = -(-by_query.count() // QUERIES_PER_BLOCK) or 1
     block = F.pmod(F.xxhash64("query_id"), F.lit(blocks)).alias("block")

@@ -9,7 +9,7 @@ time, so no task ever holds more of a source than one block, however large the s
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -48,7 +48,7 @@ def leaf_digest(text: Column) -> Column:
 
 
 def _levels(size: int) -> int:
-    """Levels of a block that has a tree of ``size`` nodes above it or in it."""
+    """Levels that a block of a tree spans, where the tree has ``size`` nodes on the block's lowest level."""
     levels = 0
     while size > 1 and levels < BLOCK_LEVELS:
         size, levels = -(-size // FAN_OUT), levels + 1
@@ -144,12 +144,13 @@ def _stages(nodes: DataFrame) -> Iterator[DataFrame]:
     yield nodes
     largest = nodes.agg(F.max("size")).first()[0] or 0
     while largest > 1:
-        nodes = stored(nodes.select("tree", "position", "size", "digest").groupBy("tree", _block()).applyInArrow(_block_root, NODES), "manifest-nodes")
+        blocks = nodes.select("tree", "position", "size", "digest").groupBy("tree", _block())
+        nodes = stored(blocks.applyInArrow(_block_root, NODES), "manifest-nodes")
         largest = -(-largest // BLOCK)
         yield nodes
 
 
-def _join_down(nodes: DataFrame, above: DataFrame, apply, schema: str) -> DataFrame:
+def _join_down(nodes: DataFrame, above: DataFrame, apply: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
     """Apply a function to each block of nodes and the row of ``above`` for the block's root."""
     upper = above.select("tree", F.col("position").alias("block"), "siblings")
     return nodes.groupBy("tree", _block()).cogroup(upper.groupBy("tree", "block")).applyInArrow(apply, schema)
@@ -189,12 +190,11 @@ def build_manifest(documents: DataFrame, changed: Column | None = None) -> Manif
     are ordered by their digests and each is a leaf. An empty table has no rows and no root. Other
     columns play no part, whatever their names.
     """
-    rows = stored(documents.select(
-        F.col("doc_id"),
-        F.col("source").cast("string").alias("source"),
-        leaf_digest(F.col("text")).alias("digest"),
-        (F.lit(None).cast("string") if changed is None else F.when(changed.isNotNull(), leaf_digest(changed))).alias("changed"),
-    ), "manifest-rows")
+    new = F.lit(None).cast("string") if changed is None else F.when(changed.isNotNull(), leaf_digest(changed))
+    source = F.col("source").cast("string").alias("source")
+    rows = stored(
+        documents.select("doc_id", source, leaf_digest(F.col("text")).alias("digest"), new.alias("changed")), "manifest-rows"
+    )
     numbered = with_global_position(rows, [F.col("source"), F.col("doc_id"), F.col("digest")], start=0)
     spans = numbered.groupBy("source").agg(F.min("position").alias("_first"), F.count(F.lit(1)).alias("size"))
     spans = stored(with_global_position(spans, [F.col("source")], position="tree", start=0), "manifest-sources")
@@ -209,7 +209,8 @@ def build_manifest(documents: DataFrame, changed: Column | None = None) -> Manif
     lower = list(_stages(leaves))
     subroots = lower[-1].select("tree", "digest")
     count = spans.count()
-    upper = list(_stages(subroots.select(F.lit(0).cast("long").alias("tree"), F.col("tree").alias("position"), F.lit(count).cast("long").alias("size"), "digest")))
+    one_tree = [F.lit(0).cast("long").alias("tree"), F.col("tree").alias("position"), F.lit(count).cast("long").alias("size")]
+    upper = list(_stages(subroots.select(*one_tree, "digest")))
     top = upper[-1].first()
     root = top["digest"] if top else None
 

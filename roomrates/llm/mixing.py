@@ -115,11 +115,9 @@ def round_copies(rated: DataFrame, most_copies: int) -> DataFrame:
         room = F.when(F.col("_missing") > 0, F.col("documents") * most_copies - F.col("copies")).otherwise(F.col("copies"))
         fits = (F.col("size") > 0) & (F.col("size") <= F.abs("_missing")) & (room > 0)
         change = F.least(room, F.floor(F.abs("_missing") / F.col("size"))).cast("long") * F.signum("_missing").cast("long")
-        steps = stored(
-            sizes.join(missing, "source_key").where(fits).groupBy("source_key").agg(F.max_by(F.struct("size", change.alias("_change")), "size").alias("_step"))
-            .select("source_key", "_step.*"),
-            "mix-steps",
-        )
+        largest = F.max_by(F.struct("size", change.alias("_change")), "size").alias("_step")
+        fitting = sizes.join(missing, "source_key").where(fits).groupBy("source_key").agg(largest)
+        steps = stored(fitting.select("source_key", "_step.*"), "mix-steps")
         if steps.isEmpty():
             return sizes
         changed = sizes.join(steps, ["source_key", "size"], "left")
