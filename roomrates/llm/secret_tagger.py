@@ -20,11 +20,13 @@ CONTEXT_WORDS = 400
 FILE_KINDS = 8
 REMEMBERED_TOKENS = 1_000_000
 
-_SHAPES = 7 * 3 * 2**4
+_SHAPES = 7 * 3 * 2**5
+# Where letters, capitals and digits follow one another within a token.
+CHANGE = re.compile(r"[a-z](?=[A-Z0-9])|[A-Z](?=[0-9])|[0-9](?=[A-Za-z])")
 
 
 def token_shape(token: str) -> int:
-    """Length class, whether none, some or all are digits, kinds of characters, and whether it could be hexadecimal."""
+    """Length class, whether none, some or all are digits, kinds of characters, whether it could be hexadecimal, and whether they often change."""
     length = sum(len(token) >= bound for bound in (4, 8, 12, 16, 24, 40))
     digits = sum(map(str.isdigit, token))
     share = 0 if not digits else 1 if digits < len(token) else 2
@@ -33,8 +35,9 @@ def token_shape(token: str) -> int:
         token != token.upper(),
         not token.isalnum(),
         not token.strip("0123456789abcdef"),
+        share == 1 and 8 * len(CHANGE.findall(token)) >= len(token),
     )
-    return (length * 3 + share) * 16 + sum(flag << at for at, flag in enumerate(flags))
+    return (length * 3 + share) * 32 + sum(flag << at for at, flag in enumerate(flags))
 
 
 @dataclass

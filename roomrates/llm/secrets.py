@@ -21,10 +21,17 @@ SAMPLE = 20_000
 WINDOWS = 900
 REACH_CHARACTERS = 40  # on either side of a window's middle
 
-# Words that name a credential, and alphabets that credentials are written in. The examples are
-# varied by them, so that the tagger knows more credentials than the documents happen to hold.
-CUES = ("password", "passwd", "pwd", "secret", "token", "apikey", "api_key", "bearer", "credential", "auth")
-ALPHABETS = (string.hexdigits.lower(), string.ascii_letters + string.digits, string.ascii_uppercase + string.digits)
+# Words that name a credential, signs between the name and its value, and alphabets that credentials
+# are written in. Examples are made of them, so that the tagger knows more credentials than the
+# documents happen to hold.
+CUES = ("password", "passwd", "pwd", "secret", "token", "apikey", "api_key", "bearer", "credential", "auth", "key", "login")
+LINKS = ((), ("=",), (":",), ("is",), ("->",), (">",), ('="',), ('":', '"'), ("(",), (",",))
+ALPHABETS = (
+    string.hexdigits.lower(),
+    string.ascii_letters + string.digits,
+    string.ascii_uppercase + string.digits,
+    string.ascii_letters + string.digits + "+/_-",
+)
 LONG_NUMBER = re.compile(r"\d{5,}")
 
 # Kinds in the order in which spans with the same start are listed. An assignment's value has 12
@@ -118,13 +125,29 @@ def _windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
 
 
+def _made_value(rng: random.Random) -> str:
+    """A random credential with at least one digit."""
+    value = "".join(rng.choices(rng.choice(ALPHABETS), k=rng.choice((16, 20, 24, 32, 40))))
+    at = rng.randrange(1, len(value))
+    return value[:at] + rng.choice(string.digits) + value[at + 1 :]
+
+
+def _planted(tokens: list[str], rng: random.Random) -> Iterator[tuple[list[str], list[int]]]:
+    """Ordinary tokens with a made credential among them, and with an ordinary token named like one."""
+    at = rng.randrange(len(tokens) + 1)
+    # Half of the credentials have no name that is known, only their own shape.
+    name = (rng.choice(CUES), *rng.choice(LINKS)) if rng.random() < 0.5 else ()
+    for value, tag in ((_made_value(rng), BEGIN), (rng.choice(tokens), 0)):
+        added = [*name, value]
+        yield tokens[:at] + added + tokens[at:], [0] * (at + len(name)) + [tag] + [0] * (len(tokens) - at)
+
+
 def _varied(tokens: list[str], tags: list[int], rng: random.Random) -> tuple[list[str], list[int]]:
     """The same window with its secrets drawn anew, another word naming them and fewer signs around."""
     out = []
     for token, tag in zip(tokens, tags):
         if tag:
-            alphabet = rng.choice(ALPHABETS)
-            token = "".join(rng.choice(alphabet) for _ in range(rng.choice((20, 24, 32, 40))))
+            token = _made_value(rng)
         elif token.lower() in CUES:
             token = rng.choice(CUES)
         elif not token[0].isalnum() and rng.random() < 0.6:
@@ -134,7 +157,11 @@ def _varied(tokens: list[str], tags: list[int], rng: random.Random) -> tuple[lis
 
 
 def fit_tagger(documents: DataFrame, sample: int = SAMPLE, windows: int = WINDOWS) -> SecretTagger:
-    """Fit the tagger on at most ``sample`` documents, with the patterns' findings as examples."""
+    """Fit the tagger on at most ``sample`` documents and ``windows`` runs of tokens in them.
+
+    Examples are what the patterns find, the same with other names and values, and made credentials
+    put among ordinary words. Up to three long numbers of each document serve as counterexamples.
+    """
     number = F.xxhash64(F.col("doc_id").cast("string"))
     chosen = documents.select(number.alias("_hash")).where("_hash is not null").orderBy("_hash").limit(sample)
     texts = documents.select(number.alias("_hash"), whole_text("text").alias("_text"))
@@ -144,7 +171,9 @@ def fit_tagger(documents: DataFrame, sample: int = SAMPLE, windows: int = WINDOW
     half = [found.where(only).orderBy(*order).limit(windows // 2) for only in ("secret", "not secret")]
     rows = [(row["tokens"], row["tags"], row["kind"]) for row in half[0].unionAll(half[1]).collect()]
     rng = random.Random(0)
-    return fit(rows + [(*_varied(tokens, tags, rng), kind) for tokens, tags, kind in rows if any(tags)])
+    varied = [(*_varied(tokens, tags, rng), kind) for tokens, tags, kind in rows if any(tags)]
+    ordinary = [(tokens, kind) for tokens, tags, kind in rows if tokens and not any(tags)]
+    return fit(rows + varied + [(*made, kind) for tokens, kind in ordinary for made in _planted(tokens, rng)])
 
 
 def _scan(batches: Iterable[pa.RecordBatch], shared, with_text: bool) -> Iterator[pa.RecordBatch]:
