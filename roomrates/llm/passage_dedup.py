@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +19,8 @@ from roomrates.llm.shingles import WordHashes, windows
 
 # Places per output batch.
 BATCH_PLACES = 1_000_000
+# Bytes of text whose runs of words are compared at once. More text makes more buckets, not larger ones.
+BUCKET_BYTES = 32 << 20
 # A second, independent hash of each word: its hash, turned over.
 _TURN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -51,13 +54,18 @@ def whole_windows(words: np.ndarray, window: int, repeated: np.ndarray | None) -
     return np.stack([windows(words, window)[places], windows(words ^ _TURN, window)[places]], axis=1), places
 
 
-def sort_runs(places: Places) -> tuple[Places, np.ndarray, np.ndarray]:
-    """Places by hash, document and position; whether each is its hash's first, and whether its only one."""
+def sort_runs(places: Places) -> tuple[Places, np.ndarray, np.ndarray, np.ndarray]:
+    """Places by hash, document and position; whether each is its hash's first, its only one, or a later one.
+
+    A place that is given twice, as a repeated row gives it, is not later than itself.
+    """
     hashes, ids, starts = places
     order = np.lexsort((starts, ids, *hashes.T))
     hashes, ids, starts = hashes[order], ids[order], starts[order]
     first = np.append(True, (hashes[1:] != hashes[:-1]).any(axis=1))[: len(ids)]
-    return (hashes, ids, starts), first, first & np.append(first[1:], True)[: len(ids)]
+    earliest = np.maximum.accumulate(np.where(first, np.arange(len(ids)), 0))
+    later = (ids != ids[earliest]) | (starts != starts[earliest])
+    return (hashes, ids, starts), first, first & np.append(first[1:], True)[: len(ids)], later
 
 
 def _spread(level: Callable, window: int, buckets: int, keep_first: bool):
@@ -81,9 +89,9 @@ def _spread(level: Callable, window: int, buckets: int, keep_first: bool):
                         found.append((hashes, np.full(len(places), doc_id), places))
                 if not found:
                     continue
-                places, first, single = sort_runs(tuple(map(np.concatenate, zip(*found))))
+                places, first, single, later = sort_runs(tuple(map(np.concatenate, zip(*found))))
                 bucket = (places[0][:, 0] % np.uint64(buckets)).astype(np.int64)
-                yield _packed(places, ~first if keep_first else ~single, bucket[:1].repeat(len(bucket)), True)
+                yield _packed(places, later if keep_first else ~single, bucket[:1].repeat(len(bucket)), True)
                 yield _packed(places, first, bucket, False)
 
     return spread
@@ -104,42 +112,52 @@ def _packed(places: Places, chosen: np.ndarray, bucket: np.ndarray, settled: boo
 
 
 def _gather(width: int, keep_first: bool):
-    """Find the repeated runs among those dealt to one task."""
+    """Find the repeated runs among those dealt to one task, which come bucket by bucket."""
 
     def gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kinds = np.uint64, np.int64, np.int32
-        open_rows: list[list[bytes]] = [[], [], []]
+        rest = None
         for batch in batches:
-            settled = batch.column(1).to_numpy(zero_copy_only=False).astype(bool)
-            for keep, mask in ((False, settled), (True, ~settled)):
-                rows = batch.filter(pa.array(mask))
-                columns = [rows.column(at).to_pylist() for at in (2, 3, 4)]
-                if keep:
-                    for rest, more in zip(open_rows, columns):
-                        rest += more
-                else:
-                    yield from _starts(*(np.frombuffer(b"".join(x), kind) for x, kind in zip(columns[1:], kinds[1:])))
-        hashes, ids, starts = (np.frombuffer(b"".join(rows), kind) for rows, kind in zip(open_rows, kinds))
-        places, first, single = sort_runs((hashes.reshape(-1, width), ids, starts))
-        chosen = ~first if keep_first else ~single
-        yield from _starts(places[1][chosen], places[2][chosen])
+            settled = batch.column("settled")
+            yield from _starts(*_places(batch.filter(settled), width)[1:])
+            rows = pa.Table.from_batches([batch.filter(pc.invert(settled))])
+            rows = rows if rest is None else pa.concat_tables([rest, rows])
+            buckets = rows["bucket"].to_numpy()
+            # The last bucket may go on in the next batch.
+            whole = int(np.searchsorted(buckets, buckets[-1])) if len(buckets) else 0
+            yield from repeated(rows.slice(0, whole))
+            rest = rows.slice(whole)
+        if rest is not None:
+            yield from repeated(rest)
+
+    def repeated(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+        if rows.num_rows:
+            places, _, single, later = sort_runs(_places(rows, width))
+            chosen = later if keep_first else ~single
+            yield from _starts(places[1][chosen], places[2][chosen])
 
     return gather
 
 
+def _places(rows: pa.RecordBatch | pa.Table, width: int) -> Places:
+    hashes, ids, starts = (b"".join(rows.column(name).to_pylist()) for name in ("hashes", "ids", "starts"))
+    return np.frombuffer(hashes, np.uint64).reshape(-1, width), np.frombuffer(ids, np.int64), np.frombuffer(starts, np.int32)
+
+
 def _starts(ids: np.ndarray, starts: np.ndarray) -> Iterator[pa.RecordBatch]:
     for at in range(0, len(ids), BATCH_PLACES):
         part = slice(at, at + BATCH_PLACES)
         yield pa.RecordBatch.from_arrays([pa.array(ids[part]), pa.array(starts[part])], ["doc_id", "start"])
 
 
-def _repeated(texts: DataFrame, level: Callable, window: int, width: int, keep_first: bool) -> DataFrame:
+def _repeated(texts: DataFrame, level: Callable, window: int, width: int, keep_first: bool, least_buckets: int) -> DataFrame:
     """``doc_id`` and the sorted positions of its runs that are repeated (or only those that are not the first)."""
     tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    buckets = -(-least_buckets // tasks) * tasks
     dealt = texts.mapInArrow(
-        _spread(level, window, tasks, keep_first), "bucket long, settled boolean, hashes binary, ids binary, starts binary"
+        _spread(level, window, buckets, keep_first), "bucket long, settled boolean, hashes binary, ids binary, starts binary"
     )
-    found = dealt.repartitionById(tasks, F.col("bucket").cast("int")).mapInArrow(_gather(width, keep_first), "doc_id long, start int")
+    dealt = dealt.repartitionById(tasks, (F.col("bucket") % tasks).cast("int")).sortWithinPartitions("bucket")
+    found = dealt.mapInArrow(_gather(width, keep_first), "doc_id long, start int")
     return found.groupBy("doc_id").agg(F.collect_set("start").alias("starts"))
 
 
@@ -174,15 +192,18 @@ def drop_repeated_passages(
     Earlier means in a document with a smaller id, or before in the same one; windows are judged on
     the input, not on what is left of it. Returns ``doc_id``, ``text`` (the words left, joined by
     blanks), ``n_words`` (before) and ``n_removed``. Words end at white space and count as they
-    are. A missing or empty text has no words. Ids are unique integers; rows without an id keep
-    their words and are compared with nothing.
+    are. A missing or empty text has no words. Ids are unique integers; a row that is there several
+    times counts once and gives the same result each time. Rows without an id keep their words and
+    are compared with nothing.
     """
     texts = documents.select(
         F.col(id_column).cast("long").alias("doc_id"), whole_text(text_column).cast("binary").alias("_text")
     )
     named = texts.where("doc_id is not null")
-    halves = _repeated(named, half_windows, window, 1, keep_first=False)
+    size = named.agg(F.sum(F.octet_length("_text"))).first()[0] or 0
+    buckets = 1 + size // BUCKET_BYTES
+    halves = _repeated(named, half_windows, window, 1, False, buckets)
     candidates = named.join(halves.hint("shuffle_hash"), "doc_id").select("doc_id", "_text", "starts")
-    later = stored(_repeated(candidates, whole_windows, window, 2, keep_first=True), "repeated-windows")
+    later = stored(_repeated(candidates, whole_windows, window, 2, True, buckets), "repeated-windows")
     marked = texts.join(later.hint("shuffle_hash"), "doc_id", "left").select("doc_id", "_text", "starts")
     return marked.mapInArrow(_without(window), "doc_id long, text string, n_words long, n_removed long")
