@@ -1,15 +1,17 @@
 """Near duplicates by an LSH forest over MinHash signatures.
 
-A signature is read in several orders, one for each tree. Documents that agree on the first values
-of an order form a region of that tree. A crowded region is split by further values, so its depth
-adapts to how many documents are alike there. Within a region, signatures tell which pairs may be
-alike, and those are confirmed on their full shingle sets. Documents of a region at the first depth
-that are still apart after that are compared with all others there, however many these are.
+A signature is read in several orders, one for each tree, and each tree keeps the documents sorted by
+it. Documents that agree on the first values of an order form a region of that tree. The neighbours of
+a document in a sorted order share the longest prefix with it, a short one in a sparse region and a
+long one in a crowded region, so these are its candidates; they are confirmed on their full shingle
+sets. Documents of a region that are still apart after that are compared with all others there,
+however many these are.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,10 +25,12 @@ from roomrates.llm.shingles import WordHashes, mix, shingle_set
 SHINGLE_WORDS = 5
 TREES = 21
 # Values that two documents of a region share. At a similarity of 0.75 a pair meets in some tree
-# with a probability of 1 - (1 - 0.75 ** 3) ** 21 = 0.99999 at the first depth.
-DEPTHS = (3, 6, 12, 24)
-VALUES = TREES * DEPTHS[0]
-# Documents that are compared at once. Regions with more are split by further values first.
+# with a probability of 1 - (1 - 0.75 ** 3) ** 21 = 0.99999.
+DEPTH = 3
+VALUES = TREES * DEPTH
+# Places in a sorted order within which a document looks for candidates at first.
+REACH = 64
+# Documents on either side of what a task compares at once.
 REGION_SIZE = 2048
 # Equal signature values from which on a pair is confirmed: 4.4 standard deviations under 0.75.
 LEAST_EQUAL = 32
@@ -69,17 +73,16 @@ def may_be_alike(
     return 100 * shared >= percent * (sizes[a] + sizes[b] - shared)
 
 
-def regions(signatures: np.ndarray, depth: int) -> np.ndarray:
-    """The region of each signature (row) in each tree (column) at some depth."""
-    out = np.broadcast_to(mix(np.arange(1, TREES + 1, dtype=np.uint64) * np.uint64(depth + 1)), (len(signatures), TREES))
-    for place in range(depth):
-        at = (np.arange(TREES) * DEPTHS[0] + place) % VALUES
-        out = mix(out * np.uint64(3) + signatures[:, at])
+def regions(signatures: np.ndarray) -> np.ndarray:
+    """The region of each signature (row) in each tree (column)."""
+    out = np.broadcast_to(mix(np.arange(1, TREES + 1, dtype=np.uint64)), (len(signatures), TREES))
+    for place in range(DEPTH):
+        out = mix(out * np.uint64(3) + signatures[:, place::DEPTH])
     return out.view(np.int64)
 
 
 def _describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Size, digest, signature, profile and first regions of each text's shingle set."""
+    """Size, digest, shortened signature, profile and first regions of each text's shingle set."""
     words = WordHashes()
     for batch in batches:
         for start in range(0, batch.num_rows, 1000):
@@ -90,12 +93,11 @@ def _describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 part.column(0),
                 pa.array([len(each) for each in sets], pa.int64()),
                 pa.array([each.tobytes() and np.array([each.sum(), mix(each).sum()]).tobytes() for each in sets], pa.binary()),
-                pa.array([row.tobytes() for row in signed], pa.binary()),
                 pa.array([row.tobytes() for row in signed.astype(np.uint8)], pa.binary()),  # enough to compare
                 pa.array([profile(each).tobytes() for each in sets], pa.binary()),
-                pa.array(list(regions(signed, DEPTHS[0])), pa.list_(pa.int64())),
+                pa.array(list(regions(signed)), pa.list_(pa.int64())),
             ]
-            names = ["doc_id", "n_shingles", "digest", "signature", "sketch", "profile", "regions"]
+            names = ["doc_id", "n_shingles", "digest", "sketch", "profile", "regions"]
             yield pa.RecordBatch.from_arrays(columns, names)
 
 
@@ -108,46 +110,75 @@ def _shingles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sets, pa.list_(pa.int64()))], ["doc_id", "shingles"])
 
 
-def _deeper(depth: int):
-    """Split crowded regions by further signature values."""
+def _shared_regions(unique: DataFrame) -> DataFrame:
+    """``doc_id``, ``tree`` and ``region`` for every region of two documents or more."""
+    spread = unique.select("doc_id", F.posexplode("regions").alias("tree", "region"))
+    shared = spread.groupBy("region").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
+    return stored(spread.join(shared.select("region"), "region").select("doc_id", "tree", "region"), "regions")
+
+
+def nearest_in_order(
+    ids: np.ndarray, regions: np.ndarray, sketches: np.ndarray, profiles: np.ndarray, sizes: np.ndarray, percent: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs of sorted documents of the same region, at most ``REACH`` places apart, that may be alike,
+    and how many signature values are equal. Of each document's partners with a smaller id, only the
+    ``FIRST_PARTNERS`` likeliest stay."""
+    left, right, same = [ids[:0]], [ids[:0]], [ids[:0]]
+    at = np.arange(len(ids))
+    for lag in range(1, REACH + 1):
+        at = at[at + lag < len(ids)]
+        at = at[regions[at] == regions[at + lag]]
+        if not len(at):
+            break
+        equal = (sketches[at] == sketches[at + lag]).sum(axis=1)
+        likely = np.flatnonzero((equal >= LEAST_EQUAL) & (ids[at] != ids[at + lag]))
+        likely = likely[may_be_alike(profiles, sizes, at[likely], at[likely] + lag, percent)]
+        one, other = ids[at[likely]], ids[at[likely] + lag]
+        left.append(np.maximum(one, other))
+        right.append(np.minimum(one, other))
+        same.append(equal[likely])
+    a, b, equal = map(np.concatenate, (left, right, same))
+    order = np.lexsort((b, -equal, a))
+    a, b, equal = a[order], b[order], equal[order]
+    best = np.append(np.ones(min(len(a), FIRST_PARTNERS), bool), a[FIRST_PARTNERS:] != a[:-FIRST_PARTNERS])
+    return a[best], b[best], equal[best]
+
+
+def _neighbours(percent: int):
+    """Read sorted orders and pair each document with the likeliest of its neighbours."""
 
-    def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            signed = np.stack([np.frombuffer(row, np.uint32) for row in batch.column(2).to_pylist()])
-            tree = batch.column(1).to_numpy()
-            found = regions(signed, depth)[np.arange(len(signed)), tree]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found)], ["doc_id", "tree", "region"])
+    def pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        before = None
+        for table in _as_tables(batches):
+            table = table if before is None else pa.concat_tables([before, table])
+            before = table.slice(max(0, table.num_rows - REACH))
+            found = nearest_in_order(table["doc_id"].to_numpy(), table["region"].to_numpy(), *_features(table), percent)
+            yield pa.RecordBatch.from_arrays([pa.array(each, pa.int64()) for each in found], ["a", "b", "equal"])
 
-    return split
+    return pairs
 
 
-def _region_members(unique: DataFrame, region_size: int) -> tuple[DataFrame, DataFrame]:
-    """``doc_id`` and ``region`` for every region of two documents or more at the first depth, and
-    for the parts of them that are compared first, none of which is much above the size limit."""
-    spread = unique.select("doc_id", F.posexplode("regions").alias("tree", "region"))
-    whole, found = None, []
-    for depth in (*DEPTHS[1:], None):
-        sizes = spread.groupBy("region").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
-        shared = stored(spread.join(sizes, "region").select("doc_id", "tree", "region", "members"), "regions")
-        crowded = shared.where(F.col("members") > region_size)
-        found.append(shared.where(F.col("members") <= region_size).select("doc_id", "region"))
-        if whole is None:
-            whole = shared.select("doc_id", "region")
-            # A split leaves some documents alone, and some regions stay crowded at any depth. Each
-            # tree also groups its crowded regions at random, so that together the groups connect
-            # large families.
-            groups = F.ceil(F.col("members") / (region_size // 2))
-            group = F.pmod(F.xxhash64("tree", "doc_id"), groups)
-            found.append(crowded.select("doc_id", F.xxhash64("region", group).alias("region")))
-        if depth is None or crowded.isEmpty():
-            break
-        signed = crowded.join(unique.select("doc_id", "signature"), "doc_id").select("doc_id", "tree", "signature")
-        kinds = unique.schema["doc_id"].dataType.simpleString()
-        spread = signed.mapInArrow(_deeper(depth), f"doc_id {kinds}, tree int, region long")
-    members = found[0]
-    for more in found[1:]:
-        members = members.unionAll(more)
-    return whole, stored(members, "region-members")
+def _features(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Shortened signatures, profiles and sizes."""
+    sketches = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(-1, VALUES)
+    profiles = np.frombuffer(b"".join(table["profile"].to_pylist()), np.uint64).reshape(len(sketches), -1)
+    return sketches, profiles, table["n_shingles"].to_numpy()
+
+
+def _first_pairs(regions: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """Each document with its likeliest neighbours over all trees.
+
+    A tree's order starts at its own place in the signature and goes round. Ranges of the order are
+    dealt to tasks, so a crowded region takes several; a pair that a boundary parts is not lost, as
+    documents that stay apart are compared later.
+    """
+    turned = F.expr(f"concat(substring(sketch, {DEPTH} * tree + 1), substring(sketch, 1, {DEPTH} * tree))")
+    rows = regions.join(sketches, "doc_id").select("region", turned.alias("sketch"), "doc_id", "n_shingles", "profile")
+    rows = rows.repartitionByRange("region", "sketch").sortWithinPartitions("region", "sketch", "doc_id")
+    pairs = rows.mapInArrow(_neighbours(percent), "a long, b long, equal long")
+    likeliest = F.sort_array(F.collect_set(F.struct((-F.col("equal")).alias("unequal"), "b")))
+    best = pairs.groupBy("a").agg(F.slice(likeliest, 1, FIRST_PARTNERS).alias("best"))
+    return best.select("a", F.explode("best").alias("best")).select("a", "best.b")
 
 
 def _still_apart(regions: DataFrame, labels: DataFrame, region_size: int) -> DataFrame:
@@ -178,79 +209,53 @@ def _still_apart(regions: DataFrame, labels: DataFrame, region_size: int) -> Dat
     return (
         named.join(apart, "region")
         .select("region", "doc_id", "component", F.explode(F.concat(down, across)).alias("cell"))
-        .select(F.xxhash64("region", "cell.row", "cell.column").alias("region"), "doc_id", "component", "cell.outer")
+        .select(F.xxhash64("region", "cell.row", "cell.column").alias("cell"), "doc_id", "component", "cell.outer")
     )
 
 
 def likely_pairs(
-    groups: np.ndarray,
-    sketches: np.ndarray,
-    profiles: np.ndarray,
-    sizes: np.ndarray,
-    most: int | None,
-    percent: int,
-    first: int = 0,
+    groups: np.ndarray, sketches: np.ndarray, profiles: np.ndarray, sizes: np.ndarray, percent: int, first: int = 0
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of a region's documents, in different groups, whose signatures agree well enough and
+    """All pairs of a cell's documents, in different groups, whose signatures agree well enough and
     whose profiles allow a similarity of ``percent``. Documents before ``first`` are only paired with
-    those from there on.
-
-    With ``most``, each document is paired only with so many of those before it, the likeliest and
-    of these the first. Every document that is in any pair without it is in one with it, too.
-    """
+    those from there on."""
     left, right = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-    partner = np.full(len(groups), -1)
     for start in range(first, len(groups), 64):
         rows = slice(start, start + 64)
         equal = (sketches[rows, None, :] == sketches[None, : start + 64, :]).sum(axis=2, dtype=np.int64)
         earlier = np.arange(equal.shape[1]) < np.arange(start, start + len(equal))[:, None]
-        equal[~earlier | (groups[rows, None] == groups[None, : start + 64])] = 0
-        a, b = np.nonzero(equal >= LEAST_EQUAL)
+        a, b = np.nonzero((equal >= LEAST_EQUAL) & earlier & (groups[rows, None] != groups[None, : start + 64]))
         alike = may_be_alike(profiles, sizes, a + start, b, percent)
-        equal[a[~alike], b[~alike]] = 0
-        a, b = a[alike], b[alike]
-        if most is not None and equal.shape[1] > most:
-            partner[b] = a + start
-            rank = equal * len(groups) - np.arange(equal.shape[1])
-            best = np.argpartition(-rank, most - 1, axis=1)[:, :most]
-            a, at = np.nonzero(np.take_along_axis(equal, best, axis=1) >= LEAST_EQUAL)
-            b = best[a, at]
-        left.append(a + start)
-        right.append(b)
-    a, b = np.concatenate(left), np.concatenate(right)
-    partner[a] = partner[b] = -1
-    missed = np.flatnonzero(partner >= 0)
-    return np.append(a, partner[missed]), np.append(b, missed)
-
-
-def _compare(most: int | None, percent: int):
-    """Read regions in order and pair their documents; a region may go on in the next batch."""
+        left.append(a[alike] + start)
+        right.append(b[alike])
+    return np.concatenate(left), np.concatenate(right)
+
+
+def _compare(percent: int):
+    """Read cells in order and pair their documents; a cell may go on in the next batch."""
 
     def pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = None
-        for batch in (*_as_tables(batches), None):
+        for batch in chain(_as_tables(batches), [None]):
             table = rest if batch is None else batch if rest is None else pa.concat_tables([rest, batch])
             if table is None or not table.num_rows:
                 continue
-            region = table["region"].to_numpy()
-            starts = np.flatnonzero(np.append(True, region[1:] != region[:-1]))
-            ends = np.append(starts[1:], len(region))
+            cell = table["cell"].to_numpy()
+            starts = np.flatnonzero(np.append(True, cell[1:] != cell[:-1]))
+            ends = np.append(starts[1:], len(cell))
             if batch is not None:
                 rest = table.slice(int(starts[-1]))
                 starts, ends = starts[:-1], ends[:-1]
-            ids, groups = table["doc_id"].to_numpy(), table["component"].to_numpy()
-            sketches = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(-1, VALUES)
-            profiles = np.frombuffer(b"".join(table["profile"].to_pylist()), np.uint64).reshape(len(ids), -1)
-            sizes = table["n_shingles"].to_numpy()
-            outer = table["outer"].to_numpy()
+            ids, groups, outer = (table[name].to_numpy() for name in ("doc_id", "component", "outer"))
+            features = _features(table)
             a, b = [ids[:0]], [ids[:0]]
             for start, end in zip(starts.tolist(), ends.tolist()):
                 here = slice(start, end)
-                first = int((~outer[here]).sum())
-                x, y = likely_pairs(groups[here], sketches[here], profiles[here], sizes[here], most, percent, first)
-                a.append(ids[start:end][x])
-                b.append(ids[start:end][y])
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], ["a", "b"])
+                x, y = likely_pairs(groups[here], *(each[here] for each in features), percent, int((~outer[here]).sum()))
+                a.append(ids[here][x])
+                b.append(ids[here][y])
+            a, b = np.concatenate(a), np.concatenate(b)
+            yield pa.RecordBatch.from_arrays([pa.array(np.maximum(a, b)), pa.array(np.minimum(a, b))], ["a", "b"])
 
     return pairs
 
@@ -260,6 +265,18 @@ def _as_tables(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches([batch])
 
 
+def _sets(texts: DataFrame, pairs: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """The shingle sets of all documents in ``pairs``, those in ``known`` among them."""
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    if known is not None:
+        wanted = wanted.join(known.select("doc_id"), "doc_id", "left_anti")
+        if wanted.isEmpty():
+            return known
+    wanted = texts.join(wanted.hint("shuffle_hash"), "doc_id", "left_semi")
+    sets = stored(wanted.mapInArrow(_shingles, "doc_id long, shingles array<long>"), "sets")
+    return sets if known is None else known.unionAll(sets)
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full shingle sets are alike enough."""
     side = {name: sets.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"of_{name}")) for name in "ab"}
@@ -273,6 +290,17 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """The components that ``labels`` become once ``links`` join them."""
+    ends = [labels.select(F.col("node").alias(name), F.col("component").alias(f"of_{name}")) for name in "ab"]
+    joined = links.join(ends[0], "a", "left").join(ends[1], "b", "left")
+    merged = connected_components(joined.select(F.coalesce("of_a", "a").alias("a"), F.coalesce("of_b", "b").alias("b")))
+    merged = merged.select("node", F.col("component").alias("merged"))
+    earlier = labels.join(merged.withColumnRenamed("node", "component"), "component", "left")
+    alone = merged.join(labels, "node", "left_anti").select("node", F.col("merged").alias("component"))
+    return earlier.select("node", F.coalesce("merged", "component").alias("component")).unionAll(alone)
+
+
 def near_duplicates(
     documents: DataFrame,
     percent: int = 75,
@@ -294,7 +322,7 @@ def near_duplicates(
     texts = documents.select(
         F.col(id_column).cast("long").alias("doc_id"), whole_text(text_column).cast("binary").alias("_text")
     )
-    columns = "doc_id long, n_shingles long, digest binary, signature binary, sketch binary, profile binary, regions array<long>"
+    columns = "doc_id long, n_shingles long, digest binary, sketch binary, profile binary, regions array<long>"
     described = stored(texts.mapInArrow(_describe, columns), "signatures")
     first = described.where("n_shingles > 0").groupBy("n_shingles", "digest").agg(F.min("doc_id").alias("first_id"))
     first = stored(first, "equal-sets")
@@ -302,39 +330,17 @@ def near_duplicates(
     unique = stored(unique.dropDuplicates(["doc_id"]), "unique-sets")
     sketches = unique.select("doc_id", "n_shingles", "sketch", "profile")
 
-    regions, members = _region_members(unique, region_size)
-    labels = tried = sets = None
-    for most in (FIRST_PARTNERS, None):
-        if labels is None:
-            rows = members.select("region", "doc_id", F.col("doc_id").alias("component"), F.lit(True).alias("outer"))
-        else:
-            rows = _still_apart(regions, labels, region_size)
-        rows = rows.join(sketches, "doc_id").select("region", "doc_id", "component", "outer", "n_shingles", "sketch", "profile")
-        rows = rows.repartition("region").sortWithinPartitions("region", "outer", "doc_id")
-        pairs = rows.mapInArrow(_compare(most, percent), "a long, b long")
-        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        if tried is not None:
-            pairs = pairs.join(tried, ["a", "b"], "left_anti")
-        tried = pairs = stored(pairs, "pairs")
-        # The sets of every document that has a likely partner; those of the first round serve both.
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-        if sets is not None:
-            wanted = wanted.join(sets.select("doc_id"), "doc_id", "left_anti")
-        if sets is None or not wanted.isEmpty():
-            wanted = texts.join(wanted.hint("shuffle_hash"), "doc_id", "left_semi")
-            more = stored(wanted.mapInArrow(_shingles, "doc_id long, shingles array<long>"), "sets")
-            sets = more if sets is None else sets.unionAll(more)
-        links = _confirmed(pairs, sets, percent)
-        if labels is None:
-            labels = connected_components(links)
-        else:
-            ends = [labels.select(F.col("node").alias(name), F.col("component").alias(f"of_{name}")) for name in "ab"]
-            joined = links.join(ends[0], "a", "left").join(ends[1], "b", "left")
-            merged = connected_components(joined.select(F.coalesce("of_a", "a").alias("a"), F.coalesce("of_b", "b").alias("b")))
-            merged = merged.select("node", F.col("component").alias("merged"))
-            earlier = labels.join(merged.withColumnRenamed("node", "component"), "component", "left")
-            alone = merged.join(labels, "node", "left_anti").select("node", F.col("merged").alias("component"))
-            labels = earlier.select("node", F.coalesce("merged", "component").alias("component")).unionAll(alone)
+    regions = _shared_regions(unique)
+    near = stored(_first_pairs(regions, sketches, percent), "neighbours")
+    sets = _sets(texts, near)
+    labels = connected_components(_confirmed(near, sets, percent))
+
+    rows = _still_apart(regions, labels, region_size).join(sketches, "doc_id")
+    rows = rows.select("cell", "doc_id", "component", "outer", "n_shingles", "sketch", "profile")
+    rows = rows.repartition("cell").sortWithinPartitions("cell", "outer", "doc_id")
+    rest = rows.mapInArrow(_compare(percent), "a long, b long").distinct()
+    rest = stored(rest.join(near, ["a", "b"], "left_anti"), "pairs")
+    labels = _merged(labels, _confirmed(rest, _sets(texts, rest, sets), percent))
     return (
         described.select("doc_id", "n_shingles", "digest")
         .join(first, ["n_shingles", "digest"], "left")
