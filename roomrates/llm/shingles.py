@@ -32,11 +32,6 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def join_runs(runs: np.ndarray, length: int) -> np.ndarray:
-    """Hashes of runs of twice the length, from those of the runs that start at each word."""
-    return mix(runs[:-length] * np.uint64(3) + mix(runs[length:])) if len(runs) > length else runs[:0]
-
-
 def windows(words: np.ndarray, length: int) -> np.ndarray:
     """The hash of the run of ``length`` words that starts at each word."""
     if len(words) < length:
