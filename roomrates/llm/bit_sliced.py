@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roomrates.llm.common import stored
+from roomrates.llm.common import ids_repeat, stored
 
 BLOCK_ROWS = 8192
 BLOCK_QUERIES = 128
@@ -141,7 +141,9 @@ def top_products(
 
     ``is_query`` says which rows are queries, by default those whose id is divisible by 20; all
     other rows and the other queries are candidates. Vectors are quantised to floor(scale *
-    component); one that does not fit 64 bits, or a resulting score that does not, is an error. Ties go to the smaller id. Rows without an id, and vectors that are missing or
+    component); one that does not fit 64 bits, or a resulting score that does not, is an error. Ties
+    go to the smaller id. Rows that repeat an id count once, with the vector that sorts last. Rows
+    without an id, and vectors that are missing or
     hold a missing or non-finite component, take no part; a shorter vector counts as filled up
     with 0.
 
@@ -153,6 +155,8 @@ def top_products(
     rows = vectors.select(
         F.col(id_column).cast("long").alias("vec_id"), F.col(vector_column).cast("array<double>").alias("embedding")
     ).where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & finite)
+    if ids_repeat(vectors, id_column):
+        rows = rows.groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
     query = is_query if is_query is not None else F.col("vec_id") % 20 == 0
     block = "ids binary, shape array<int>, data binary"
     index = stored(rows.mapInPandas(_blocks(scale, BLOCK_ROWS, True), block), "bit-slices")

@@ -28,6 +28,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def ids_repeat(rows: DataFrame, id_column: str = "doc_id") -> bool:
+    """Whether several rows share an id. Only ids are read, and each moves once per task."""
+    times = rows.where(F.col(id_column).isNotNull()).groupBy(id_column).agg(F.count(F.lit(1)).alias("_times"))
+    return (times.agg(F.max("_times")).first()[0] or 0) > 1
+
+
 def share_package_path(spark: SparkSession) -> None:
     """Let Python workers import this package from where the calling process has it.
 

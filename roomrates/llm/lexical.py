@@ -89,7 +89,10 @@ def _index(part_documents: int):
 def index_documents(
     documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", part_documents: int = PART_DOCUMENTS
 ) -> DataFrame:
-    """Index whole texts for ``search``; stored, one row per part. Texts without terms are left out."""
+    """Index whole texts for ``search``; stored, one row per part.
+
+    Texts without terms are left out. Rows that repeat an id count and rank one by one.
+    """
     texts = documents.where(F.col(id_column).isNotNull()).select(
         F.col(id_column).cast("long").alias("doc_id"), whole_text(text_column).cast("binary").alias("text")
     )

@@ -316,6 +316,9 @@ def near_duplicates(
     missing or empty one has none and is linked with nothing. Ids are integers. Rows without an id
     follow documents with the same set, and stay where there is none.
 
+    Rows that repeat an id and its set share a result. An id that stands over different sets names no
+    single document, so its rows stay and are linked with nothing.
+
     Documents with equal sets count as one from the start, so copies cost nothing later.
     ``region_size`` bounds how many documents a task compares at once, not which ones are compared.
     """
@@ -324,7 +327,10 @@ def near_duplicates(
     )
     columns = "doc_id long, n_shingles long, digest binary, sketch binary, profile binary, regions array<long>"
     described = stored(texts.mapInArrow(_describe, columns), "signatures")
-    first = described.where("n_shingles > 0").groupBy("n_shingles", "digest").agg(F.min("doc_id").alias("first_id"))
+    content = F.struct("n_shingles", "digest")
+    versions = described.groupBy("doc_id").agg(F.min(content).alias("one"), F.max(content).alias("other"))
+    unclear = stored(versions.where("one != other").select("doc_id"), "unclear-ids")
+    first = described.join(unclear, "doc_id", "left_anti").where("n_shingles > 0").groupBy("n_shingles", "digest").agg(F.min("doc_id").alias("first_id"))
     first = stored(first, "equal-sets")
     unique = described.join(first.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
     unique = stored(unique.dropDuplicates(["doc_id"]), "unique-sets")
@@ -345,7 +351,9 @@ def near_duplicates(
         described.select("doc_id", "n_shingles", "digest")
         .join(first, ["n_shingles", "digest"], "left")
         .join(labels.withColumnRenamed("node", "first_id"), "first_id", "left")
-        .select("doc_id", "n_shingles", F.coalesce("component", "first_id", "doc_id").alias("component_id"))
+        .join(unclear.withColumn("unclear", F.lit(True)), "doc_id", "left")
+        .withColumn("component", F.when(F.col("unclear").isNull(), F.coalesce("component", "first_id")))
+        .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
         .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
     )
 

@@ -220,5 +220,8 @@ def pack(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
 
 
 def pack_documents(documents: DataFrame, definition: str, end_id: int = 1, capacity: int = 4096) -> DataFrame:
-    """Tokenise, cut and pack whole documents; one row per piece."""
+    """Tokenise, cut and pack whole documents; one row per piece.
+
+    Rows that repeat an id are packed one by one.
+    """
     return pack(stored(token_pieces(documents, definition, end_id, capacity), "token-pieces"), capacity)

@@ -95,9 +95,36 @@ def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.where(length > 0, length, 1)
 
 
-def fit(counts: np.ndarray, labels: np.ndarray) -> QualityModel:
+def inverse_frequency(holders: np.ndarray, documents: int) -> np.ndarray:
+    """The weight of each bucket that ``holders`` of all ``documents`` have terms in."""
+    return np.log((1 + documents) / (1 + holders)).astype(np.float32) + 1
+
+
+def document_frequency(documents: DataFrame) -> tuple[np.ndarray, int]:
+    """In how many documents each bucket has terms, and how many documents there are.
+
+    Each task counts its own documents, so at most one row per bucket and task moves.
+    """
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        terms, holders = _Terms(), np.zeros(BUCKETS + 1, dtype=np.int64)
+        for batch in batches:
+            for start in range(0, batch.num_rows, 500):
+                texts = batch.column(0).slice(start, 500).to_pylist()
+                holders[:BUCKETS] += np.count_nonzero(term_counts(texts, terms), axis=0)
+                holders[BUCKETS] += len(texts)
+        used = np.flatnonzero(holders)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(holders[used])], ["bucket", "holders"])
+
+    rows = documents.select(whole_text("text").alias("_text")).mapInArrow(count, "bucket long, holders long")
+    holders = np.zeros(BUCKETS + 1, dtype=np.int64)
+    for row in rows.groupBy("bucket").agg(F.sum("holders").alias("holders")).collect():
+        holders[row["bucket"]] = row["holders"]
+    return holders[:BUCKETS], int(holders[BUCKETS])
+
+
+def fit(counts: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> QualityModel:
     """Latent-semantic vectors of the labelled texts: the leading singular vectors of their tf-idf table."""
-    weights = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1
     table = _unit(np.log1p(counts) * weights)
     basis = np.random.default_rng(0).standard_normal((BUCKETS, DIMENSIONS + 16)).astype(np.float32)
     for _ in range(5):
@@ -112,6 +139,7 @@ def fit_quality(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE) -
     """Fit on at most ``sample`` labelled documents, those with the smallest hash of their id.
 
     ``documents`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and ``quality`` (0 or 1).
+    How much a word weighs follows from all documents, labelled or not.
     """
     chosen = (
         labels.where(F.col("doc_id").isNotNull() & F.col("quality").isin(0, 1))
@@ -143,7 +171,8 @@ def fit_quality(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE) -
     counts = np.zeros((len(collected), BUCKETS), dtype=np.float32)
     for at, row in enumerate(collected):
         counts[at, row["bucket"]] = row["count"]
-    return fit(counts, np.array([row["quality"] for row in collected], dtype=float))
+    weights = inverse_frequency(*document_frequency(documents))
+    return fit(counts, np.array([row["quality"] for row in collected], dtype=float), weights)
 
 
 def score_quality(documents: DataFrame, model: QualityModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
