@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomrates.llm import line_dedup, near_dedup, packing, quality, secrets
-from roomrates.llm.common import read_table, share_package_path, stored
+from roomrates.llm.common import ids_repeat, read_table, share_package_path, stored
 from roomrates.llm.queries import GOOD_QUALITY, held_out, vocabulary_file
 
 
@@ -44,9 +44,10 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
+    """Keep one document of each group of near duplicates, and one of rows that repeat id and text."""
     repeated = near_dedup.near_duplicates(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(repeated, "doc_id", "left_anti").select(*docs.columns)
+    left = docs.join(repeated, "doc_id", "left_anti").select(*docs.columns)
+    return left.dropDuplicates(["doc_id", "text"]) if ids_repeat(docs) else left
 
 
 def mask_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
