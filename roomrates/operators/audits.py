@@ -1,9 +1,9 @@
 """Data-quality audits over the raw extracts.
 
-Audits return the violating values or keys; they never filter the main jobs. Every audit counts
-with a partial aggregation first, so a value or key held by a large share of rows collapses
-inside each task before any shuffle, and anti joins run over those compact counts rather than
-over raw rows.
+Audits return the violating values or keys; they never filter the main jobs. Audits of values count
+with a partial aggregation first, so a value held by a large share of rows collapses inside each
+task before any shuffle. Audits of ids, most of which differ, deal them into parts of bounded size,
+so that a task's memory doesn't grow with the table.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomrates.functions.parsing import strict_date, strict_int, strict_price
+from roomrates.operators.sizing import spread_by_key
 
 # Longest text, in characters, each raw text column may hold.
 MAX_LENGTHS: dict[tuple[str, str], int] = {
@@ -120,18 +121,20 @@ def key_audit(products: DataFrame, bookings: DataFrame, buildings: DataFrame) ->
     )
 
 
-def _orphans(df: DataFrame, table: str, product_ids: DataFrame) -> DataFrame:
-    counts = df.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(
-        F.count(F.lit(1)).alias("row_count")
-    )
-    missing = counts.join(product_ids, counts["product_id"] == product_ids["_pid"], "left_anti")
-    return missing.select(F.lit(table).alias("table_name"), "product_id", "row_count")
-
-
 def foreign_key_audit(products: DataFrame, bookings: DataFrame, prices: DataFrame) -> DataFrame:
-    """Bookings and raw prices naming a non-NULL room-night id absent from products."""
-    ids = products.where(F.col("id").isNotNull()).select(F.col("id").alias("_pid")).distinct()
-    return _orphans(bookings, "bookings", ids).unionByName(_orphans(prices, "prices", ids))
+    """Bookings and raw prices naming a non-NULL room-night id absent from products.
+
+    The ids of all three tables are counted together, so that each is held once and no join is needed.
+    """
+    named = [
+        df.where(F.col(key).isNotNull()).select(F.col(key).alias("product_id"), F.lit(table).alias("_table"))
+        for table, df, key in (("products", products, "id"), ("bookings", bookings, "product_id"), ("prices", prices, "product_id"))
+    ]
+    ids = spread_by_key(named[0].unionByName(named[1]).unionByName(named[2]), "product_id")
+    counts = ids.groupBy("product_id").agg(*[F.count_if(F.col("_table") == t).alias(t) for t in ("products", "bookings", "prices")])
+    per_table = F.array(*[F.struct(F.lit(t).alias("table_name"), F.col(t).alias("row_count")) for t in ("bookings", "prices")])
+    orphans = counts.where(F.col("products") == 0).select("product_id", F.inline(per_table))
+    return orphans.where(F.col("row_count") > 0).select("table_name", "product_id", "row_count")
 
 
 def building_link_audit(products: DataFrame, buildings: DataFrame) -> DataFrame:

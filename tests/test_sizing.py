@@ -1,7 +1,9 @@
-"""Broadcast only after a size check, with a shuffle join beyond the bound."""
+"""Broadcast only after a size check, with a shuffle join beyond the bound; ids counted in parts of bounded size."""
 
 from __future__ import annotations
 
+from roomrates.operators import sizing
+from roomrates.operators.audits import foreign_key_audit
 from roomrates.operators.sizing import broadcast_if_small
 
 
@@ -17,3 +19,11 @@ def test_small_side_is_broadcast_and_large_side_is_not(spark):
     joined = spark.range(5000).join(broadcast_if_small(small, max_rows=10), "id")
     assert "BroadcastHashJoin" in joined._jdf.queryExecution().executedPlan().toString()
     assert joined.count() == 10
+
+
+def test_room_ids_are_compared_in_parts_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "ROWS_PER_PART", 100)
+    ids = spark.range(900).selectExpr("concat('RM', id) id", "concat('RM', id + 1) product_id")
+    found = foreign_key_audit(ids, ids.union(ids), ids.where("id != 'RM0'").selectExpr("lower(product_id) product_id").limit(2))
+    assert found.rdd.getNumPartitions() > 9
+    assert sorted(tuple(r) for r in found.collect()) == [("bookings", "RM900", 2), ("prices", "rm2", 1), ("prices", "rm3", 1)]
