@@ -102,12 +102,14 @@ def raw_value_audit(raw_tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def _key_problems(df: DataFrame, table: str, key: str, repeated: bool) -> DataFrame:
-    counts = df.groupBy(F.col(key).alias("key_value")).agg(F.count(F.lit(1)).alias("row_count"))
-    problem = F.when(F.col("key_value").isNull(), F.lit("null")).otherwise(F.lit("repeated"))
-    keep = F.col("key_value").isNull()
+    keys = df.select(F.col(key).alias("key_value"))
     if repeated:
-        keep = keep | (F.col("row_count") > 1)
-    return counts.where(keep).select(
+        keys = spread_by_key(keys, "key_value")
+    else:
+        keys = keys.where(F.col("key_value").isNull())
+    counts = keys.groupBy("key_value").agg(F.count(F.lit(1)).alias("row_count"))
+    problem = F.when(F.col("key_value").isNull(), F.lit("null")).otherwise(F.lit("repeated"))
+    return counts.where(F.col("key_value").isNull() | (F.col("row_count") > 1)).select(
         F.lit(table).alias("table_name"), problem.alias("problem"), "key_value", "row_count"
     )
 

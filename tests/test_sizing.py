@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from roomrates.operators import sizing
-from roomrates.operators.audits import foreign_key_audit
+from roomrates.operators.audits import foreign_key_audit, key_audit
 from roomrates.operators.sizing import broadcast_if_small
 
 
@@ -27,3 +27,12 @@ def test_room_ids_are_compared_in_parts_of_bounded_size(spark, monkeypatch):
     found = foreign_key_audit(ids, ids.union(ids), ids.where("id != 'RM0'").selectExpr("lower(product_id) product_id").limit(2))
     assert found.rdd.getNumPartitions() > 9
     assert sorted(tuple(r) for r in found.collect()) == [("bookings", "RM900", 2), ("prices", "rm2", 1), ("prices", "rm3", 1)]
+
+
+def test_repeated_ids_are_counted_in_parts_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "ROWS_PER_PART", 100)
+    rows = spark.range(900).selectExpr("if(id < 3, null, concat('K', id div if(id < 6, 3, 1))) id", "if(id < 2, null, 'North') building")
+    found = key_audit(rows, rows, rows)
+    assert found.rdd.getNumPartitions() > 18
+    ids = [(t, problem, key, 3) for t in ("bookings", "products") for problem, key in (("null", None), ("repeated", "K1"))]
+    assert sorted((tuple(r) for r in found.collect()), key=repr) == sorted([*ids, ("buildings", "null", None, 2)], key=repr)
