@@ -1,8 +1,9 @@
 """Bookings left pending too long, reported once each while booking extracts keep landing.
 
-Every booking keeps a small state with a timer. The timer is set for the day its pending status is
-overdue, and the stream's clock is the latest landing, so a report is due with the first landing on
-or after that day, whether or not it has rows of that booking. State and timers are in the
+Bookings are followed in groups, as calling Python once per booking would take most of the time. A
+group keeps a small state of each booking that is pending, and a timer, set for the day the next of
+them is overdue. The stream's clock is the latest landing, so a report is due with the first landing
+on or after that day, whether or not it has rows of that booking. State and timers are in the
 checkpoint: a restarted stream neither loses nor repeats a report.
 """
 
@@ -25,11 +26,14 @@ LANDING_COLUMNS = (
     "id string, product_id string, creation_date string, confirmation_status string, arrival_date string, landed_on date"
 )
 OVERDUE_COLUMNS = "id string, pending_since date, overdue_on date"
-# The latest landing day with rows of the booking and the precedence of its status on that day, since
-# when it was pending before that day, and the start of the pending period reported last. Days count
-# from 1970-01-01; missing ones are -1.
-STATE_COLUMNS = "day int, rank int, since int, reported int"
+# For each booking of a group: the latest landing day with rows of it and the precedence of its status on
+# that day, since when it was pending before that day, and the start of the pending period reported last.
+# Days count from 1970-01-01; missing ones are -1.
+STATE_COLUMNS = "id array<string>, day array<int>, rank array<int>, since array<int>, reported array<int>"
 NONE = -1
+UNSEEN = (NONE, NONE, NONE, NONE)
+# Groups of bookings: enough to keep each small for hundreds of millions of bookings.
+GROUPS = 2048
 DAY_MS = 86_400_000
 EPOCH = dt.date(1970, 1, 1)
 
@@ -71,30 +75,40 @@ def pending_since(state: tuple[int, int, int, int], pending: int) -> int:
 
 
 def _report(pending: int, days: int):
-    def report(key: tuple[str], batches: Iterable[pd.DataFrame], kept: GroupState) -> Iterator[pd.DataFrame]:
-        state, overdue = kept.get if kept.exists else (NONE, NONE, NONE, NONE), []
-        if kept.hasTimedOut:
-            overdue = [pending_since(state, pending)]
-        else:
-            landed: dict[int, int] = {}
+    def report(key: tuple[int], batches: Iterable[pd.DataFrame], kept: GroupState) -> Iterator[pd.DataFrame]:
+        states, landed, overdue = {}, {}, []
+        if kept.exists:
+            ids, *columns = kept.get
+            states = dict(zip(ids, zip(*columns)))
+        if not kept.hasTimedOut:
             for rows in batches:
-                for day, rank in zip(rows["day"].tolist(), rows["rank"].tolist()):
-                    landed[day] = max(rank, landed.get(day, NONE))
-            state, overdue = follow_booking(state, landed, pending, days)
+                for booking, day, rank in zip(rows["id"].tolist(), rows["day"].tolist(), rows["rank"].tolist()):
+                    of_booking = landed.setdefault(booking, {})
+                    of_booking[day] = max(rank, of_booking.get(day, NONE))
+        for booking, of_booking in landed.items():
+            states[booking], starts = follow_booking(states.get(booking, UNSEEN), of_booking, pending, days)
+            overdue += [(booking, since) for since in starts]
+        clock, followed, timers = kept.getCurrentWatermarkMs(), [], []
+        for booking, state in states.items():
             since = pending_since(state, pending)
             if since not in (NONE, state[3]):
                 # A timer goes off once the clock is past it: here when the day itself has landed.
                 due = (since + days) * DAY_MS - 1
-                if due < kept.getCurrentWatermarkMs():
-                    overdue.append(since)
+                if due < clock:
+                    overdue.append((booking, since))
+                    state = (*state[:3], since)
                 else:
-                    kept.setTimeoutTimestamp(due)
+                    timers.append(due)
+            # Other bookings matter only while more of their latest landing may come.
+            if since != NONE or state[0] * DAY_MS >= clock:
+                followed.append((booking, *state))
+        kept.update(tuple(map(list, zip(*followed))) if followed else ([], [], [], [], []))
+        if timers:
+            kept.setTimeoutTimestamp(min(timers))
         if overdue:
-            state = (*state[:3], overdue[-1])
-            starts = [EPOCH + dt.timedelta(days=since) for since in overdue]
+            starts = [EPOCH + dt.timedelta(days=since) for _, since in overdue]
             ends = [start + dt.timedelta(days=days) for start in starts]
-            yield pd.DataFrame({"id": [key[0]] * len(starts), "pending_since": starts, "overdue_on": ends})
-        kept.update(state)
+            yield pd.DataFrame({"id": [booking for booking, _ in overdue], "pending_since": starts, "overdue_on": ends})
 
     return report
 
@@ -109,13 +123,14 @@ def stream_overdue_bookings(
     after another status does. Rows without an id are left out.
     """
     moment = F.timestamp_seconds(F.unix_date("landed_on").cast("long") * 86400)
+    group = F.pmod(F.xxhash64("id"), F.lit(GROUPS)).cast("int")
     rows = (
         landings.where("id is not null")
-        .select("id", F.unix_date("landed_on").alias("day"), status_rank(F.col("confirmation_status")).alias("rank"), moment.alias("landed_at"))
+        .select(group.alias("group"), "id", F.unix_date("landed_on").alias("day"), status_rank(F.col("confirmation_status")).alias("rank"), moment.alias("landed_at"))
         .withWatermark("landed_at", "0 seconds")
     )
     pending = landings.sparkSession.range(1).select(status_rank(F.lit(PENDING))).first()[0]
-    overdue = rows.groupBy("id").applyInPandasWithState(
+    overdue = rows.groupBy("group").applyInPandasWithState(
         _report(pending, days), OVERDUE_COLUMNS, STATE_COLUMNS, "append", GroupStateTimeout.EventTimeTimeout
     )
     writer = overdue.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)

@@ -113,6 +113,15 @@ def test_overdue_bookings_are_reported_once_also_after_a_restart(spark, scratch,
     assert "in time" not in {row[0] for row in found} and "late" in {row[0] for row in found}
 
 
+def test_overdue_bookings_are_followed_in_groups(spark, scratch, monkeypatch):
+    monkeypatch.setattr(overdue, "GROUPS", 8)
+    landings(spark, [(f"B{n}", n % 3 * 6, "Pending") for n in range(90)]).coalesce(1).write.parquet(f"{scratch}/in")
+    query = overdue.stream_overdue_bookings(overdue.read_landing_stream(spark, f"{scratch}/in"), f"{scratch}/out", f"{scratch}/checkpoint")
+    query.awaitTermination()
+    assert 0 < query.recentProgress[-1]["stateOperators"][0]["numRowsTotal"] <= 8
+    assert {row["id"] for row in spark.read.parquet(f"{scratch}/out").collect()} == {f"B{n}" for n in range(90) if n % 3 < 2}
+
+
 def test_any_range_of_days_is_estimated_from_stored_summaries(spark, scratch):
     rng = random.Random(4)
     made = [(f"RM{int(rng.expovariate(1 / 800))}", MONDAY + dt.timedelta(days=rng.randrange(60))) for _ in range(9000)]
