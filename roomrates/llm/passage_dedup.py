@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roomrates.llm.common import stored, whole_text
+from roomrates.llm.common import whole_text
 from roomrates.llm.shingles import WordHashes, windows
 
 # Places per output batch.
@@ -98,9 +98,9 @@ def _spread(level: Callable, window: int, buckets: int, keep_first: bool):
 
 
 def _packed(places: Places, chosen: np.ndarray, bucket: np.ndarray, settled: bool) -> pa.RecordBatch:
-    """The chosen places as one row of arrays for each bucket."""
+    """The chosen places as one row of arrays for each bucket, in the order of ids, which then compress well."""
     at = np.flatnonzero(chosen)
-    at = at[np.argsort(bucket[at], kind="stable")]
+    at = at[np.lexsort((places[1][at], bucket[at]))]
     numbers, starts = np.unique(bucket[at], return_index=True)
     parts = np.split(at, starts[1:]) if len(at) else []
     columns = [
@@ -204,6 +204,8 @@ def drop_repeated_passages(
     buckets = 1 + size // BUCKET_BYTES
     halves = _repeated(named, half_windows, window, 1, False, buckets)
     candidates = named.join(halves.hint("shuffle_hash"), "doc_id").select("doc_id", "_text", "starts")
-    later = stored(_repeated(candidates, whole_windows, window, 2, True, buckets), "repeated-windows")
-    marked = texts.join(later.hint("shuffle_hash"), "doc_id", "left").select("doc_id", "_text", "starts")
-    return marked.mapInArrow(_without(window), "doc_id long, text string, n_words long, n_removed long")
+    later = _repeated(candidates, whole_windows, window, 2, True, buckets)
+    # Both joins take the same texts by id, so Spark shuffles them once and reads them twice.
+    marked = named.join(later.hint("shuffle_hash"), "doc_id", "left").select("doc_id", "_text", "starts")
+    nameless = texts.where("doc_id is null").withColumn("starts", F.lit(None).cast("array<int>"))
+    return nameless.unionByName(marked).mapInArrow(_without(window), "doc_id long, text string, n_words long, n_removed long")
