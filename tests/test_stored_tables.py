@@ -80,3 +80,25 @@ def test_building_groups_are_numbered_by_name_within_each_request(spark):
         (1, 3, None, ["d"]),
         (2, 1, "North", ["e"]),
     ]
+
+
+def test_building_groups_keep_all_rows_in_order_without_collecting_them_as_objects(spark):
+    rows = spark.range(1000).selectExpr(
+        "if(id % 10 < 7, 'North', if(id % 10 = 7, null, concat('Annex ', id % 3))) building_name",
+        "cast(id as string) product_id", "if(id % 50 = 0, null, lpad((id * 37) % 1000, 4, '0')) room_name", "1 beds",
+        "'Suite' room_type", "'No' private_pool", "cast(id as decimal(10,2)) current_price",
+        "cast(id as decimal(14,4)) recommended_price", "'EUR' currency",
+    )
+    usual = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    try:
+        # Few rows a batch, so that buildings span several.
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "16")
+        groups = building_groups(rows)
+        assert "collect_list" not in groups._jdf.queryExecution().optimizedPlan().toString()
+        found = {g["building_name"]: [(p["room_name"], p["product_id"]) for p in g["products"]] for g in groups.collect()}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", usual)
+    expected = {}
+    for r in rows.collect():
+        expected.setdefault(r["building_name"], []).append((r["room_name"], r["product_id"]))
+    assert found == {name: sorted(ps, key=lambda p: (p[0] is None, p[0] or "", p[1])) for name, ps in expected.items()}
