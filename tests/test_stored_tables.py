@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 
 from roomrates.operators.listing import building_groups
+from roomrates.operators.nesting import deal_groups
 from roomrates.plans import reports
 from roomrates.plans.ingest import ingest_parquet
 from roomrates.sources.tables import raw_schema
@@ -102,3 +103,12 @@ def test_building_groups_keep_all_rows_in_order_without_collecting_them_as_objec
     for r in rows.collect():
         expected.setdefault(r["building_name"], []).append((r["room_name"], r["product_id"]))
     assert found == {name: sorted(ps, key=lambda p: (p[0] is None, p[0] or "", p[1])) for name, ps in expected.items()}
+
+
+def test_large_arrays_are_made_one_after_the_other_in_few_tasks(spark):
+    sizes = [5_000_000, 4_000_000, 3_000_000, *[1_000_000] * 20, 10]
+    groups = spark.createDataFrame([(n,) for n in sizes], "n long")
+    dealt = [(r["_task"], r["n"]) for r in deal_groups(groups, "n").orderBy("_group").collect()]
+    assert [n for _, n in dealt] == sorted(sizes)
+    assert [n for task, n in dealt if task == 0] == [*[1_000_000] * 8, 3_000_000, 4_000_000, 5_000_000]
+    assert {task for task, _ in dealt} == {0, 1}
