multi_currency_pages: sort only the rooms that near pages can hold

Symptom: multi_currency_pages spilled to disk, and its sort took more memory and time as rooms were added.
Evidence: On 10 times the sf0.1 tables, every room was copied for each of 14 orderings, 20.7 million rows (222 MB) shuffled and sorted in one task per ordering to fill pages of 1,601 rows; 24 MB spilled.
Fix: Rooms are counted by currency and whole price first, so only rooms up to the price that the last page reaches are ranked; rooms without a price are taken by lowest id. The few rows on pages are broadcast to look up names instead of shuffling all rooms.
Effect: at 1 GB of input CPU 1083 -> 655 s, shuffle 3.55 -> 0.96 GB, spill 1.49 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 40 -> 21 s, peak JVM execution memory of a task 940 -> 470 MB; at 6 GB of input CPU 6449 -> 3158 s, shuffle 28.29 -> 10.97 GB, spill 15.70 -> 0.00 GB, read 1.14 -> 1.14 GB, longest task 332 -> 16 s, peak JVM execution memory of a task 2684 -> 369 MB; with hot keys, at 1 GB of input CPU 1003 -> 642 s, shuffle 3.54 -> 0.96 GB, spill 1.60 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 41 -> 20 s, peak JVM execution memory of a task 940 -> 470 MB.

@@ -4,10 +4,11 @@ Prices in different currencies are independent amounts; nothing converts between
 
 Scale: the listing is already hash-partitioned by room-night id after its joins, so folding it
 to one row per room-night adds no shuffle, and each room-night's map holds only its own few
-prices. Pages of the view are cut from exact global positions computed by a distributed sort
-(see ``ordering.with_global_position``) of ids and prices alone; names and maps are looked up for
-the rooms on a page. A page far down the order never funnels the whole view through one task, and
-a page past the end is simply empty.
+prices. Pages near the start sort only the rooms that can be on them: counts of rooms by whole price
+tell up to which price a page reaches. Pages further down are cut from exact global positions computed
+by a distributed sort (see ``ordering.with_global_position``) of ids and prices alone. Names and maps
+are looked up for the rooms on a page. A page far down the order never funnels the whole view through
+one task, and a page past the end is simply empty.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomrates.operators.ordering import reliable_checkpoint, with_global_position
+from roomrates.operators.sizing import DEFAULT_BROADCAST_ROWS
 
 # The six standard currency codes given their own pivot columns.
 STANDARD_CURRENCIES = ("USD", "EUR", "GBP", "AED", "CHF", "JPY")
@@ -91,13 +93,19 @@ def currency_coverage(products: DataFrame) -> DataFrame:
     )
 
 
-def _page_requests(products: DataFrame, views: DataFrame) -> DataFrame:
+def _price_steps(products: DataFrame) -> DataFrame:
+    """How many rooms have a price in each currency, by whole price."""
+    priced = products.select(F.explode("prices").alias("_code", "_price"))
+    return priced.groupBy("_code", F.floor("_price").alias("_whole")).agg(F.count("_price").alias("_rooms"))
+
+
+def _page_requests(steps: DataFrame, views: DataFrame) -> DataFrame:
     """Each view that can have rows, with its ordering and the first and last position of its page.
 
     An ordering is a currency code that some room holds after ``+`` or, for descending prices,
     ``-``. Any other sort key orders all rooms by id, which is the empty ordering.
     """
-    codes = products.select(F.explode(F.map_keys("prices")).alias("_code")).distinct()
+    codes = steps.select("_code").distinct()
     sign = F.when(F.col("sort_direction") == DESCENDING, "-").otherwise("+")
     first = F.col("page").cast("long") * F.col("size")
     return (
@@ -112,28 +120,73 @@ def _page_requests(products: DataFrame, views: DataFrame) -> DataFrame:
     )
 
 
+def _code() -> Column:
+    """The currency code of an ordering, NULL for the one by id."""
+    return F.when(F.col("ordering") != "", F.expr("substring(ordering, 2)"))
+
+
+def _signed(price: Column) -> Column:
+    """The price, or its negative in orderings that descend."""
+    return F.when(F.col("ordering").startswith("-"), -price).otherwise(price)
+
+
 def _keyed(products: DataFrame, asked: DataFrame) -> DataFrame:
     """One row per room-night and ordering in use, with the values that it sorts by."""
     orderings = asked.agg(F.collect_set("ordering")).scalar()
-    code = F.when(F.col("ordering") != "", F.expr("substring(ordering, 2)"))
-    price = F.try_element_at("prices", code)
+    price = F.try_element_at("prices", _code())
     return products.select("product_id", "prices", F.explode(orderings).alias("ordering")).select(
-        "ordering",
-        price.isNull().alias("_tail"),
-        F.when(F.col("ordering").startswith("-"), -price).otherwise(price).alias("_signed"),
-        "product_id",
+        "ordering", price.isNull().alias("_tail"), _signed(price).alias("_signed"), "product_id"
     )
 
 
 _SORTED = ("_tail", "_signed", "product_id")
 
 
-def _first_pages(products: DataFrame, asked: DataFrame) -> DataFrame:
-    """Rooms on pages near the start: each task keeps no more rows of an ordering than the last page needs."""
-    last = asked.agg(F.max("_last")).first()[0]
-    ranked = _keyed(products, asked).withColumn("_rank", F.row_number().over(Window.partitionBy("ordering").orderBy(*_SORTED)))
+def _reach(asked: DataFrame, steps: DataFrame) -> DataFrame:
+    """For each ordering in use, the last position asked for and the whole price that lies there.
+
+    ``_furthest`` is that price, signed as the ordering sorts it; ``_priced`` is the number of rooms
+    with a price, which all come before those without one.
+    """
+    last = asked.groupBy("ordering").agg(F.max("_last").alias("_last")).withColumn("_code", _code())
+    stepped = last.join(steps, "_code", "left").withColumn("_step", _signed(F.col("_whole")))
+    before = F.sum("_rooms").over(Window.partitionBy("ordering").orderBy("_step")) - F.col("_rooms")
+    return stepped.withColumn("_before", before).groupBy("ordering", "_code", "_last").agg(
+        F.max(F.when(F.col("_before") <= F.col("_last"), F.col("_step"))).alias("_furthest"),
+        F.coalesce(F.sum("_rooms"), F.lit(0)).alias("_priced"),
+    )
+
+
+def rooms_near_start(products: DataFrame, asked: DataFrame, steps: DataFrame) -> DataFrame:
+    """As :func:`_keyed`, without most of the rooms that come after the last page of an ordering."""
+    reach = reliable_checkpoint(_reach(asked, steps))
+    priced = (
+        products.select("product_id", F.explode("prices").alias("_code", "_price"))
+        .join(F.broadcast(reach), "_code")
+        .where(_signed(F.floor("_price")) <= F.col("_furthest"))
+        .select("ordering", F.lit(False).alias("_tail"), _signed(F.col("_price")).alias("_signed"), "product_id")
+    )
+    # Rooms without a price go by id: a page that ends at position n takes its own from the n + 1 lowest ids.
+    by_id = reach.where(F.col("_last") >= F.col("_priced"))
+    last = by_id.agg(F.max("_last")).first()[0]
+    if last is None:
+        return priced
+    last_id = products.select("product_id").orderBy("product_id").limit(last + 1).agg(F.max("product_id")).first()[0]
+    unpriced = (
+        products.where(F.col("product_id").isNull() | (F.col("product_id") <= F.lit(last_id)))
+        .crossJoin(F.broadcast(by_id))
+        .where(F.try_element_at("prices", F.col("_code")).isNull())
+        .select("ordering", F.lit(True).alias("_tail"), F.lit(None).alias("_signed"), "product_id")
+    )
+    return priced.unionByName(unpriced)
+
+
+def _first_pages(products: DataFrame, asked: DataFrame, steps: DataFrame) -> DataFrame:
+    """Rooms on pages near the start, ranked among the rooms that can be on them."""
+    rank = F.row_number().over(Window.partitionBy("ordering").orderBy(*_SORTED))
     return (
-        ranked.where(F.col("_rank") <= last + 1)
+        rooms_near_start(products, asked, steps)
+        .withColumn("_rank", rank)
         .join(asked, "ordering")
         .withColumn("position", F.col("_rank").cast("long") - 1)
         .where(F.col("position").between(F.col("_first"), F.col("_last")))
@@ -173,13 +226,22 @@ def multi_currency_pages(products: DataFrame, views: DataFrame, near: int = NEAR
     """
     # The view is read for codes, positions and names; materialise it once.
     products = reliable_checkpoint(products)
-    asked = reliable_checkpoint(_page_requests(products, views).where(F.col("_first") < products.count()))
+    steps = reliable_checkpoint(_price_steps(products))
+    asked = reliable_checkpoint(_page_requests(steps, views).where(F.col("_first") < products.count()))
     is_near = F.col("_last") < near
-    parts = [pages(products, asked.where(part)) for pages, part in ((_first_pages, is_near), (_deep_pages, ~is_near))
-             if not asked.where(part).isEmpty()]
+    near_pages, deep_pages = asked.where(is_near), asked.where(~is_near)
+    parts = []
+    if not near_pages.isEmpty():
+        parts.append(_first_pages(products, near_pages, steps))
+    if not deep_pages.isEmpty():
+        parts.append(_deep_pages(products, deep_pages))
     if not parts:
         parts = [asked.select("view_id", F.col("_first").alias("position"), F.lit("").alias("product_id"))]
     chosen = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    # The sizes of the pages bound the rooms on them, however many rooms there are.
+    page_rows = asked.agg(F.sum(F.col("_last") - F.col("_first") + 1)).first()[0] or 0
+    if page_rows <= DEFAULT_BROADCAST_ROWS:
+        chosen = F.broadcast(chosen)
     return chosen.join(products, "product_id").select("view_id", "position", *products.columns)
 
 

@@ -92,6 +92,30 @@ def test_pages_near_and_far_from_the_start_are_alike(spark, near):
     assert {tuple(row) for row in found.collect()} == expected
 
 
+def test_near_pages_sort_only_rooms_that_they_can_hold(spark):
+    rooms = spark.range(3000).select(
+        F.format_string("R%04d", "id").alias("product_id"),
+        F.expr("IF(id % 3 = 0, map(), map('USD', CAST(id AS DECIMAL(10,2)) / 2))").alias("prices"),
+    )
+    asked = spark.createDataFrame([("+USD", 9), ("-USD", 19), ("", 4)], "ordering string, _last long")
+    found = currency.rooms_near_start(rooms, asked, currency._price_steps(rooms)).groupBy("ordering").count()
+    counts = dict(map(tuple, found.collect()))
+    assert 10 <= counts["+USD"] <= 12 and 20 <= counts["-USD"] <= 22 and counts[""] == 5
+
+
+@pytest.mark.parametrize("near", [0, 10_000])
+def test_pages_with_empty_prices_and_missing_ids(spark, near):
+    rooms = [(None, {"USD": 3}), ("R1", {"USD": None}), ("R2", None), ("R3", {"USD": 3}), ("R4", {"USD": -2}), ("R5", {})]
+    products = spark.createDataFrame(rooms, "product_id string, prices map<string, int>")
+    asked = [(1, "USD", "asc", 0, 9), (2, "USD", "desc", 1, 3), (3, None, "asc", 0, 3)]
+    views = spark.createDataFrame(asked, "view_id int, sort_by string, sort_direction string, page int, size int")
+    found = currency.multi_currency_pages(products, views, near).select("view_id", "position", "product_id")
+    # A room without an id takes its place in the order, but is on no page.
+    assert sorted(map(tuple, found.collect())) == [
+        (1, 0, "R4"), (1, 2, "R3"), (1, 3, "R1"), (1, 4, "R2"), (1, 5, "R5"), (2, 3, "R1"), (2, 4, "R2"), (2, 5, "R5"), (3, 1, "R1"), (3, 2, "R2"),
+    ]
+
+
 def test_most_booked_rooms_by_hand(spark):
     rows = [("B1", "R1"), ("B1", "R1"), ("B2", "R1"), (None, "R1"), ("B3", "R2"), ("B4", "R2"), ("B5", "R3"), ("B6", None)]
     bookings = spark.createDataFrame(rows, "id string, product_id string")
